@@ -1,0 +1,29 @@
+"""Totals over delivered rows: row counts, sums of numeric fields, frequent categories."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_per_group(
+    counts: DataFrame, group: Sequence[str], value: str, n_col: str, k: int
+) -> DataFrame:
+    """Per group, an array of the ``k`` (value, count) pairs with the largest counts,
+    ties by smaller value; the input holds one row per (group, value)."""
+    rank = F.row_number().over(
+        Window.partitionBy(*group).orderBy(F.col(n_col).desc(), F.col(value).asc_nulls_last())
+    )
+    ranked = counts.withColumn("_rank", rank).where(F.col("_rank") <= k)
+    entries = F.array_sort(F.collect_list(F.struct("_rank", value, n_col)))
+    return ranked.groupBy(*group).agg(
+        F.transform(entries, lambda e: F.struct(e[value].alias(value), e[n_col].alias("n"))).alias(
+            "top_categories"
+        )
+    )
+
+
+def empty_top_list() -> Column:
+    return F.array().cast("array<struct<string_col_0:string,n:bigint>>")
