@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.functions.parsing import INTEGER_PATTERN
+from scorelens.operators.clean import clean
 from scorelens.operators.totals import empty_top_list, top_per_group
+from scorelens.plans.cleaning import PARSED_TIME_SQL
 from scorelens.sources import delimited, inventory
 from scorelens.tables import FEED_FILES, FEED_LINES, read_table
 
@@ -197,3 +199,43 @@ SELECT a.feed_file, COALESCE(r.total_rows, 0) AS total_rows, COALESCE(s.numeric_
        COALESCE(t.top_categories, []) AS top_categories
 FROM arch a LEFT JOIN nrows r USING (feed_file) LEFT JOIN sums s USING (feed_file) LEFT JOIN top t USING (feed_file)
 """
+
+
+def cleaned_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive member rows cleaned with the time fill running across each archive's
+    members (member name, then line order)."""
+    return clean(delimited.archive_rows(lines(spark, folder)), scope=("feed_file",), order=("member", "line_no"))
+
+
+def cleaned_rows_sql(source: str, partition: str, order: str) -> str:
+    """Reference text cleaning the scanned rows of ``source`` (a CTE or view name)."""
+    return f"""
+, c_kept AS (
+  SELECT * FROM {source}
+  WHERE COALESCE(CAST(SCORE AS VARCHAR), string_col_0, CAST(EVENT_VALUE AS VARCHAR), is_fraud, EVENT_TIME,
+                 string_col_2, CAST(numeric_col_3 AS VARCHAR), string_col_3, CAST(numeric_col_4 AS VARCHAR),
+                 string_col_4, CAST(numeric_col_5 AS VARCHAR), hit_rule, CAST(is_correct_label AS VARCHAR))
+        IS NOT NULL),
+c_parsed AS (
+  SELECT feed_file, member, line_no, COALESCE(SCORE, 0) AS SCORE, COALESCE(string_col_0, 'unknown') AS string_col_0,
+         COALESCE(EVENT_VALUE, 0) AS EVENT_VALUE, COALESCE(is_fraud IN ('True', '1'), false) AS is_fraud,
+         {PARSED_TIME_SQL} AS EVENT_TIME, COALESCE(string_col_2, 'unknown') AS string_col_2, numeric_col_3,
+         COALESCE(string_col_3, 'unknown') AS string_col_3, numeric_col_4,
+         COALESCE(string_col_4, 'unknown') AS string_col_4, numeric_col_5,
+         CASE WHEN hit_rule IS NULL OR hit_rule = '' THEN 'unknown' ELSE hit_rule END AS hit_rule, is_correct_label
+  FROM c_kept),
+c_filled AS (
+  SELECT * REPLACE (last_value(EVENT_TIME IGNORE NULLS) OVER (PARTITION BY {partition} ORDER BY {order}
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS EVENT_TIME)
+  FROM c_parsed)
+SELECT *, CASE WHEN SCORE < 500 THEN 'low' WHEN SCORE < 1500 THEN 'mid' ELSE 'high' END AS score_level,
+       CAST(date_trunc('month', EVENT_TIME) AS DATE) AS event_month
+FROM c_filled
+"""
+
+
+CLEANED_ARCHIVES_SQL = (
+    SCANNED_LINES_SQL
+    + ", archive_rows AS (SELECT * FROM scanned WHERE member IS NOT NULL)"
+    + cleaned_rows_sql("archive_rows", "feed_file", "member, line_no")
+)
