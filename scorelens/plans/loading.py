@@ -47,7 +47,7 @@ from scorelens.sources.files import (
     readable_lines,
 )
 from scorelens.sources.inventory import inventory, list_landing
-from scorelens.workspace import join
+from scorelens.workspace import join, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -108,14 +108,6 @@ def _append_log(spark: SparkSession, output_root: str, rows: list[tuple]) -> Non
     ).parquet(_log_path(output_root))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _spread(df: DataFrame, key: str) -> DataFrame:
     """Repartition so one task writes a bounded slice of one input's rows."""
     return df.repartition(key, F.floor(F.col("line_no") / ROWS_PER_WRITE_TASK))

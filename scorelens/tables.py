@@ -69,3 +69,11 @@ def numeric_attribute_columns(df: DataFrame) -> list[str]:
 def text_attribute_columns(df: DataFrame) -> list[str]:
     """Free-text attribute columns (``string_col_*``)."""
     return [c for c in df.columns if c.startswith("string_col_")]
+
+
+# Schema of the raw feed, for reading it as a stream (streams need a fixed schema).
+TXN_FEED_SCHEMA = (
+    "feed_file string, line_no bigint, SCORE bigint, string_col_0 string, EVENT_VALUE bigint, "
+    "is_fraud string, EVENT_TIME string, string_col_2 string, numeric_col_3 bigint, string_col_3 string, "
+    "numeric_col_4 bigint, string_col_4 string, hit_rule string, is_correct_label boolean"
+)
