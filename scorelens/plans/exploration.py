@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.operators import explore, filters
+from scorelens.operators import explore, filters, sketches
 from scorelens.operators.clean import rebanded
 from scorelens.operators.discovery import column_roles
 from scorelens.plans.cleaning import CLEANED_FEED_CTE, cleaned_feed, feed
@@ -327,3 +327,8 @@ PARQUET_PREVIEW_SQL = CLEANED_FEED_CTE + """
 SELECT feed_file, line_no, SCORE, string_col_0, EVENT_VALUE, is_fraud, EVENT_TIME FROM cleaned
 WHERE score_level = 'high'
 """
+
+
+def approx_category_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated five most frequent raw categories, in bounded memory per task."""
+    return sketches.approx_top(feed(spark, folder), "string_col_0", 5)

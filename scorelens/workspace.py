@@ -48,3 +48,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(spark: SparkSession, df, purpose: str):
+    """Write ``df`` once as Parquet under a fresh run folder and read it back.
+
+    Cuts the lineage of an expensive intermediate that several results read,
+    without holding it in executor memory; the copy lives on shared storage, so
+    a lost executor costs a re-read, not a recomputation.
+    """
+    path = join(run_folder(spark, purpose), "data")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
