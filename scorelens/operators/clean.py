@@ -180,9 +180,10 @@ def _fill_event_time_batched(
     split = gaps.where(
         (F.col("_in_first") < F.col("_copies")) & F.col(_FILLED).isNotNull()
     )
-    reps = untimed.join(split.select(*key), on=key, how="left_semi").groupBy(*key).agg(
-        *[F.first(c).alias(c) for c in untimed.columns if c not in key]
-    )
+    others = [c for c in untimed.columns if c not in key]
+    chosen = untimed.join(split.select(*key), on=key, how="left_semi")
+    # Copies are identical, so any one of them stands for the line.
+    reps = chosen.groupBy(*key).agg(*[F.first(c).alias(c) for c in others]) if others else chosen.distinct()
     parts = split.select(
         *key,
         F.explode(

@@ -421,10 +421,12 @@ def load_archives_to_table(
 
 
 def _register_table(spark: SparkSession, name: str, location: str) -> None:
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
+    """Create the archive's table over its folder on first load; afterwards pick up
+    the member partitions later loads added."""
+    if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=location, source="parquet")
+    spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
 
 
 def read_tables(spark: SparkSession, output_root: str) -> DataFrame:

@@ -37,7 +37,8 @@ def relative_to(root: str) -> str:
 
 def read_plain_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """Lines of plain text files (paths relative to ``root``), split on '\\n' only,
-    so a carriage return stays at the end of its line."""
+    so a carriage return stays at the end of its line. The text source drops a
+    leading UTF-8 byte-order mark."""
     if not paths:
         return spark.createDataFrame([], LINE_SCHEMA)
     base = root.rstrip("/")
