@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorelens.operators import rules
 from scorelens.plans.cleaning import PARSED_TIME_SQL, feed
+from scorelens.sources.tsv_report import read_tsv, write_tsv
 from scorelens.tables import RULE_BOOK, read_table
 
 
@@ -42,6 +43,16 @@ def rule_report_wide(spark: SparkSession, folder: str) -> DataFrame:
     return rules.report_wide(rules.hourly_rates(feed(spark, folder), codes), codes)
 
 
+def export_rule_report(spark: SparkSession, folder: str, output_path: str) -> None:
+    """Write the wide hourly report as tab-separated text (header line, hours in order)."""
+    write_tsv(rule_report_wide(spark, folder).orderBy("time_hour"), output_path)
+
+
+def read_rule_report(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Read an exported wide report back with its typed columns (from the rule book)."""
+    return read_tsv(spark, path, rule_report_wide(spark, folder).schema)
+
+
 def rule_flag_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with one 0/1 column per rule-book rule."""
     codes = rule_codes(spark, folder)
