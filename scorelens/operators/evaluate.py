@@ -1,14 +1,15 @@
 """Judging the fraud score against the fraud flag.
 
 A row is predicted positive when ``SCORE + adj >= threshold``. Confusion counts
-are four conditional counts in one aggregation; the threshold sweep bins scores
-once into steps of 50 and turns per-step counts into suffix sums, so its cost
-does not grow with the number of thresholds times the rows.
+are four conditional counts in one aggregation; the threshold sweep counts rows
+once per distinct score, bins those counts into steps of 50 and turns per-step
+counts into suffix sums, so its cost does not grow with the number of thresholds
+times the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.operators.fill import running_total
@@ -71,48 +72,50 @@ def metrics(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, adj: int = 0) ->
 def threshold_sweep(spark: SparkSession, df: DataFrame, step: int = SWEEP_STEP) -> DataFrame:
     """Confusion counts and metrics at t = min + step*k for every t <= max score.
 
-    Scores are counted once per step; the counts at threshold k are the rows in
-    steps >= k, taken from exclusive prefix sums over the (small) step table.
+    The input is read once: rows are counted per distinct score (partial counts
+    combine map-side). That table has at most ``step`` rows per threshold of the
+    output, so the range, the steps and the suffix sums (counts at threshold k are
+    the rows in steps >= k) run on it with windows over one small partition.
+    Rows with no score count nowhere.
     """
-    scores = df.select("SCORE", "is_fraud")
-    # One scalar subquery for all four figures, so the input is scanned once for them.
-    stats = scores.agg(
-        F.struct(
-            F.min("SCORE").alias("lo"),
-            F.max("SCORE").alias("hi"),
-            F.count_if(F.col("is_fraud")).alias("fraud"),
-            F.count_if(~F.col("is_fraud")).alias("normal"),
-        )
-    ).scalar()
-    lo, hi, all_fraud, all_normal = stats["lo"], stats["hi"], stats["fraud"], stats["normal"]
-    per_step = (
-        scores.withColumn("_lo", lo)
-        .groupBy(F.expr(f"(SCORE - _lo) div {step}").alias("k"))
-        .agg(
-            F.count_if(F.col("is_fraud")).alias("fraud"),
-            F.count_if(~F.col("is_fraud")).alias("normal"),
-        )
+    fraud = F.col("is_fraud")
+    per_score = (
+        df.where(F.col("SCORE").isNotNull())
+        .groupBy("SCORE")
+        .agg(F.count_if(fraud).alias("fraud"), F.count_if(~fraud).alias("normal"))
+        .withColumn("_scope", F.lit(0))
+    )
+    whole = Window.partitionBy("_scope")
+    ranged = per_score.select(
+        "_scope",
+        "SCORE",
+        "fraud",
+        "normal",
+        F.min("SCORE").over(whole).alias("_lo"),
+        F.max("SCORE").over(whole).alias("_hi"),
+        F.sum("fraud").over(whole).alias("_all_fraud"),
+        F.sum("normal").over(whole).alias("_all_normal"),
+    )
+    totals = ["_scope", "_lo", "_all_fraud", "_all_normal"]
+    per_step = ranged.groupBy(*totals, F.expr(f"(SCORE - _lo) div {step}").alias("k")).agg(
+        F.sum("fraud").alias("fraud"), F.sum("normal").alias("normal")
     )
-    last_step = F.expr(f"(_hi - _lo) div {step}")
-    steps = (
-        spark.range(1)
-        .withColumn("_lo", lo)
-        .withColumn("_hi", hi)
-        .where(F.col("_lo").isNotNull())
-        .select(F.explode(F.sequence(F.lit(0).cast("bigint"), last_step)).alias("k"))
+    # Every step from 0 to the last, generated from the single lowest-score row.
+    steps = ranged.where(F.col("SCORE") == F.col("_lo")).select(
+        *totals, F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_hi - _lo) div {step}"))).alias("k")
     )
-    filled = steps.join(per_step, on="k", how="left").select(
+    filled = steps.join(per_step, on=[*totals, "k"], how="left").select(
+        *totals,
         "k",
-        F.lit(0).alias("_scope"),
         F.coalesce("fraud", F.lit(0)).alias("fraud"),
         F.coalesce("normal", F.lit(0)).alias("normal"),
     )
     below = running_total(filled, "fraud", ["_scope"], ["k"], "fraud_below")
     below = running_total(below, "normal", ["_scope"], ["k"], "normal_below")
     counts = below.select(
-        (lo + F.col("k") * step).cast("bigint").alias("threshold"),
-        (all_fraud - F.col("fraud_below")).alias("tp"),
-        (all_normal - F.col("normal_below")).alias("fp"),
+        (F.col("_lo") + F.col("k") * step).cast("bigint").alias("threshold"),
+        (F.col("_all_fraud") - F.col("fraud_below")).alias("tp"),
+        (F.col("_all_normal") - F.col("normal_below")).alias("fp"),
         F.col("normal_below").alias("tn"),
         F.col("fraud_below").alias("fn"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.functions.timeparts import iso_weekday, truncate_time, weekday_name
@@ -57,8 +57,6 @@ def ranked_top_values(df: DataFrame, key: str, n: int, out: str = "n") -> DataFr
 
 
 def _single_partition_order(*cols: Column):
-    from pyspark.sql import Window
-
     # Only ever applied to an already limited list of at most a few dozen rows.
     return Window.orderBy(*cols)
 
@@ -110,7 +108,12 @@ def fraud_rate_top(df: DataFrame, key: str = "string_col_0", n: int = 10) -> Dat
 
 
 def fixed_bins(
-    spark: SparkSession, df: DataFrame, value: Column, bins: int = 100, flag: str = "is_fraud"
+    spark: SparkSession,
+    df: DataFrame,
+    value: Column,
+    bins: int = 100,
+    flag: str = "is_fraud",
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equal-width histogram over the observed range, split by a boolean flag.
 
@@ -118,28 +121,41 @@ def fixed_bins(
     bin (so hi lands there); with lo = hi every row is in the last bin. Always
     ``bins`` rows, empty bins zero. lo and hi are scalar subqueries, evaluated
     once; integer inputs use integer division so bin edges are exact.
+
+    ``bounds_from`` is a cheaper plan holding the same values of ``value`` (for
+    instance the rows before an order-dependent step that does not touch it); lo
+    and hi are then taken from it, so ``df`` itself is computed only once.
     """
     x = df.select(value.alias("_x"), F.col(flag).alias("_flag")).where(F.col("_x").isNotNull())
-    bounds = x.agg(F.struct(F.min("_x").alias("lo"), F.max("_x").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
+    bx = x if bounds_from is None else bounds_from.select(value.alias("_x")).where(F.col("_x").isNotNull())
+    # lo and hi enter the plan once, as one struct, and then travel as columns.
+    bounds = bx.agg(F.struct(F.min("_x").alias("lo"), F.max("_x").alias("hi"))).scalar()
     integral = dict(x.dtypes)["_x"] in ("tinyint", "smallint", "int", "bigint")
     ratio = "(_x - _lo) * {b} div (_hi - _lo)" if integral else "floor((_x - _lo) * {b} / (_hi - _lo))"
     raw_bin = F.when(F.col("_hi") == F.col("_lo"), F.lit(bins - 1)).otherwise(
         F.least(F.expr(ratio.format(b=bins)), F.lit(bins - 1))
     )
-    counted = (
-        x.withColumn("_lo", lo)
-        .withColumn("_hi", hi)
-        .groupBy(raw_bin.cast("int").alias("bin"))
-        .agg(
-            F.count_if(~F.col("_flag")).alias("normal_count"),
-            F.count_if(F.col("_flag")).alias("fraud_count"),
-        )
+    staged = x.withColumn("_b", bounds).select(
+        "_x", "_flag", F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi")
+    )
+    counted = staged.groupBy(raw_bin.cast("int").alias("bin"), "_lo", "_hi").agg(
+        F.count_if(~F.col("_flag")).alias("normal_count"),
+        F.count_if(F.col("_flag")).alias("fraud_count"),
+    )
+    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"), F.lit(0).alias("_scope"))
+    # At most ``bins`` counted rows: a bounded broadcast; empty bins take the
+    # range from the other bins through a window over those ``bins`` rows.
+    whole = Window.partitionBy("_scope")
+    joined = all_bins.join(F.broadcast(counted), on="bin", how="left").select(
+        "bin",
+        F.max("_lo").over(whole).alias("_lo"),
+        F.max("_hi").over(whole).alias("_hi"),
+        "normal_count",
+        "fraud_count",
     )
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    lo, hi = F.col("_lo"), F.col("_hi")
     centre = lo + (F.col("bin") + F.lit(0.5)) * (hi - lo) / F.lit(bins)
-    # At most ``bins`` counted rows: a bounded broadcast.
-    return all_bins.join(F.broadcast(counted), on="bin", how="left").select(
+    return joined.select(
         "bin",
         centre.cast("double").alias("bin_center"),
         F.coalesce("normal_count", F.lit(0)).cast("bigint").alias("normal_count"),

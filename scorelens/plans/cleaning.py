@@ -29,6 +29,15 @@ def cleaned_feed(
     return cleaning.clean(feed(spark, folder), thresholds)
 
 
+def cleaned_feed_unfilled(
+    spark: SparkSession, folder: str, thresholds: Sequence[int] = LOAD_THRESHOLDS
+) -> DataFrame:
+    """The cleaned rows before the time fill: same rows and same values in every
+    column but EVENT_TIME, from one scan with no shuffle. Figures that do not look
+    at the time (score and amount ranges, flag totals) are taken from it."""
+    return cleaning.clean(feed(spark, folder), thresholds, fill="none")
+
+
 def cleaned_feed_batches(
     spark: SparkSession, folder: str, batch_rows: int = cleaning.BATCH_ROWS
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.operators import evaluate, explore
-from scorelens.plans.cleaning import CLEANED_FEED_CTE, cleaned_feed
+from scorelens.plans.cleaning import CLEANED_FEED_CTE, cleaned_feed, cleaned_feed_unfilled
 from scorelens.plans.exploration import histogram_sql
 
 
@@ -22,7 +22,10 @@ def score_metrics(spark: SparkSession, folder: str, threshold: int = 1500, adj:
 
 def score_histogram(spark: SparkSession, folder: str, adj: int = 0, bins: int = 100) -> DataFrame:
     """Adjusted scores in equal-width bins over their range, by fraud flag."""
-    return explore.fixed_bins(spark, cleaned_feed(spark, folder), F.col("SCORE") + F.lit(adj), bins)
+    return explore.fixed_bins(
+        spark, cleaned_feed(spark, folder), F.col("SCORE") + F.lit(adj), bins,
+        bounds_from=cleaned_feed_unfilled(spark, folder),
+    )
 
 
 def misclassified_rows(spark: SparkSession, folder: str, threshold: int = 1500) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorelens.operators import explore, filters, sketches
 from scorelens.operators.clean import rebanded
 from scorelens.operators.discovery import column_roles
-from scorelens.plans.cleaning import CLEANED_FEED_CTE, cleaned_feed, feed
+from scorelens.plans.cleaning import CLEANED_FEED_CTE, cleaned_feed, cleaned_feed_unfilled, feed
 
 # Columns profiled by describe_columns.
 PROFILED_COLUMNS = ["SCORE", "EVENT_VALUE", "numeric_col_3", "numeric_col_4"]
@@ -88,7 +88,10 @@ def fraud_rate_topn(spark: SparkSession, folder: str, n: int = TREND_TOP_SIZE) -
 
 def amount_histogram(spark: SparkSession, folder: str, bins: int = 100) -> DataFrame:
     """Amounts in equal-width bins over their range, fraud and normal counted apart."""
-    return explore.fixed_bins(spark, cleaned_feed(spark, folder), F.col("EVENT_VALUE"), bins)
+    return explore.fixed_bins(
+        spark, cleaned_feed(spark, folder), F.col("EVENT_VALUE"), bins,
+        bounds_from=cleaned_feed_unfilled(spark, folder),
+    )
 
 
 def amount_box(spark: SparkSession, folder: str) -> DataFrame:
