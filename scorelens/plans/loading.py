@@ -47,7 +47,7 @@ from scorelens.sources.files import (
     readable_lines,
 )
 from scorelens.sources.inventory import inventory, list_landing
-from scorelens.workspace import join, path_exists
+from scorelens.workspace import join, path_exists, staged_copy
 
 log = logging.getLogger(__name__)
 
@@ -212,14 +212,15 @@ def load_files_to_parquet(
     todo = [(p, k) for p, k in plain if p not in done]
     failed: set[str] = set()
     if todo:
-        lines = read_plain_lines(spark, landing_root, [p for p, _ in todo])
-        seen = {r[0] for r in lines.where(F.col("line_no") == 0).select("feed_file").collect()}
-        failed = {p for p, _ in todo if p not in seen}
-        for p in sorted(failed):
-            log.warning("could not read %s; skipped", p)
-        rows = clean(delimited.plain_file_rows(lines), thresholds)
-        out = _conform(rows).withColumn(FILE_KEY, F.col("feed_file"))
-        _write(_spread(out, FILE_KEY), output_root, [FILE_KEY])
+        # Lines are numbered once and kept; the cleaning plan reads them several times.
+        with staged_copy(spark, read_plain_lines(spark, landing_root, [p for p, _ in todo]), "plain-lines") as lines:
+            seen = {r[0] for r in lines.where(F.col("line_no") == 0).select("feed_file").distinct().collect()}
+            failed = {p for p, _ in todo if p not in seen}
+            for p in sorted(failed):
+                log.warning("could not read %s; skipped", p)
+            rows = clean(delimited.plain_file_rows(lines), thresholds)
+            out = _conform(rows).withColumn(FILE_KEY, F.col("feed_file"))
+            _write(_spread(out, FILE_KEY), output_root, [FILE_KEY])
     counts = _counts(spark, output_root, FILE_KEY, [p for p, _ in todo])
     return _finish(spark, output_root, todo, done, plain, "file", counts, failed)
 
@@ -234,8 +235,17 @@ def read_file_outputs(spark: SparkSession, output_root: str) -> DataFrame:
 ARCHIVE_KEY = "source_archive"
 
 
-def _archive_rows(spark: SparkSession, landing_root: str, todo: list[tuple[str, str]]):
-    lines = read_archive_lines(spark, landing_root, [p for p, _ in todo])
+def _archive_lines(spark: SparkSession, landing_root: str, todo: list[tuple[str, str]]):
+    """The archives' decompressed lines, written once for the block that reads them.
+
+    Archives are gzip streams (one task each, no splitting); every later step
+    (error and empty checks, header join, each branch of the cleaning plan) reads
+    the Parquet copy instead of decompressing the archives again.
+    """
+    return staged_copy(spark, read_archive_lines(spark, landing_root, [p for p, _ in todo]), "archive-lines")
+
+
+def _archive_rows(lines: DataFrame):
     failed = {r[0] for r in failed_archives(lines).collect()}
     for p in sorted(failed):
         log.warning("could not read archive %s; skipped", p)
@@ -262,10 +272,11 @@ def load_archives_partitioned(
     todo = [(p, k) for p, k in archives if p not in done]
     failed: set[str] = set()
     if todo:
-        ok, failed = _archive_rows(spark, landing_root, todo)
-        rows = clean(delimited.archive_rows(ok), thresholds, order=("member", "line_no"))
-        out = _conform(rows).withColumn(ARCHIVE_KEY, F.col("feed_file"))
-        _write(_spread(out, ARCHIVE_KEY), output_root, [ARCHIVE_KEY, "event_month", "score_level"])
+        with _archive_lines(spark, landing_root, todo) as lines:
+            ok, failed = _archive_rows(lines)
+            rows = clean(delimited.archive_rows(ok), thresholds, order=("member", "line_no"))
+            out = _conform(rows).withColumn(ARCHIVE_KEY, F.col("feed_file"))
+            _write(_spread(out, ARCHIVE_KEY), output_root, [ARCHIVE_KEY, "event_month", "score_level"])
     counts = _counts(spark, output_root, ARCHIVE_KEY, [p for p, _ in todo])
     return _finish(spark, output_root, todo, done, archives, "partitioned", counts, failed)
 
@@ -315,19 +326,20 @@ def load_archives_batched(
     todo = [(p, k) for p, k in archives if p not in done]
     failed: set[str] = set()
     if todo:
-        ok, failed = _archive_rows(spark, landing_root, todo)
-        scanned = delimited.archive_rows(ok)
-        rows = clean(scanned, thresholds, order=("member", "line_no"), batch_rows=batch_rows)
-        allowed = first_batch_columns(ok, scanned, batch_rows)
-        data_cols = [name for name, _ in delimited.SCAN_COLUMNS]
-        conformed = rows.join(allowed, "feed_file", "left").select(
-            *[
-                F.when(F.array_contains("_allowed", c), F.col(c)).alias(c) if c in data_cols else F.col(c)
-                for c in rows.columns
-            ]
-        )
-        out = _conform(conformed).withColumn(ARCHIVE_KEY, F.col("feed_file"))
-        _write(_spread(out, ARCHIVE_KEY), output_root, [ARCHIVE_KEY])
+        with _archive_lines(spark, landing_root, todo) as lines:
+            ok, failed = _archive_rows(lines)
+            scanned = delimited.archive_rows(ok)
+            rows = clean(scanned, thresholds, order=("member", "line_no"), batch_rows=batch_rows)
+            allowed = first_batch_columns(ok, scanned, batch_rows)
+            data_cols = [name for name, _ in delimited.SCAN_COLUMNS]
+            conformed = rows.join(allowed, "feed_file", "left").select(
+                *[
+                    F.when(F.array_contains("_allowed", c), F.col(c)).alias(c) if c in data_cols else F.col(c)
+                    for c in rows.columns
+                ]
+            )
+            out = _conform(conformed).withColumn(ARCHIVE_KEY, F.col("feed_file"))
+            _write(_spread(out, ARCHIVE_KEY), output_root, [ARCHIVE_KEY])
     counts = _counts(spark, output_root, ARCHIVE_KEY, [p for p, _ in todo])
     return _finish(spark, output_root, todo, done, archives, "batched", counts, failed)
 
@@ -385,20 +397,35 @@ def load_archives_to_table(
         else spark.createDataFrame([], _MEMBER_LOG)
     )
     data_root = join(output_root, "tables")
-    ok, failed = _archive_rows(spark, landing_root, archives)
-    members = ok.where(F.col("member").isNotNull()).select("feed_file", "member").distinct()
-    fresh = members.join(loaded.select("feed_file", "member"), ["feed_file", "member"], "left_anti")
-    rows = clean(delimited.archive_rows(ok.join(fresh, ["feed_file", "member"], "left_semi")), thresholds,
-                 scope=("feed_file", "member"))
-    out = _conform(rows).withColumn(TABLE_KEY, _table_name_col("feed_file"))
-    new_counts = out.groupBy("feed_file", "member").agg(F.count(F.lit(1)).alias("rows_written"))
-    written = [tuple(r) for r in new_counts.collect()]
+    with _archive_lines(spark, landing_root, archives) as lines:
+        ok, failed = _archive_rows(lines)
+        members = ok.where(F.col("member").isNotNull()).select("feed_file", "member").distinct()
+        fresh = members.join(loaded.select("feed_file", "member"), ["feed_file", "member"], "left_anti")
+        # One row per archive member not loaded yet (file metadata, not data rows).
+        fresh_pairs = [tuple(r) for r in fresh.collect()]
+        written: list[tuple] = []
+        if fresh_pairs:
+            picked = spark.createDataFrame(fresh_pairs, "feed_file string, member string")
+            rows = clean(
+                delimited.archive_rows(ok.join(picked, ["feed_file", "member"], "left_semi")),
+                thresholds,
+                scope=("feed_file", "member"),
+            )
+            out = _conform(rows).withColumn(TABLE_KEY, _table_name_col("feed_file"))
+            _write(
+                out.repartition(TABLE_KEY, "member", F.floor(F.col("line_no") / ROWS_PER_WRITE_TASK)),
+                data_root,
+                [TABLE_KEY, "member"],
+            )
+            # Rows per member counted from what was written, not by cleaning twice.
+            stored = spark.read.parquet(data_root).select("feed_file", F.col("member").cast("string"))
+            new_counts = (
+                stored.join(picked, ["feed_file", "member"], "left_semi")
+                .groupBy("feed_file", "member")
+                .agg(F.count(F.lit(1)).alias("rows_written"))
+            )
+            written = [tuple(r) for r in new_counts.collect()]
     if written:
-        _write(
-            out.repartition(TABLE_KEY, "member", F.floor(F.col("line_no") / ROWS_PER_WRITE_TASK)),
-            data_root,
-            [TABLE_KEY, "member"],
-        )
         spark.createDataFrame(written, _MEMBER_LOG).coalesce(1).write.mode("append").parquet(member_log)
         for name in sorted({table_name(r[0]) for r in written}):
             _register_table(spark, name, join(data_root, f"{TABLE_KEY}={name}"))
@@ -480,10 +507,11 @@ def convert_archives_to_store(
     failed: set[str] = set()
     data_root = join(output_root, "store")
     if todo:
-        ok, failed = _archive_rows(spark, landing_root, todo)
-        rows = store_rows(delimited.archive_rows(ok), thresholds)
-        out = rows.withColumn(STORE_KEY, F.col("feed_file"))
-        _write(_spread(out, STORE_KEY), data_root, [STORE_KEY])
+        with _archive_lines(spark, landing_root, todo) as lines:
+            ok, failed = _archive_rows(lines)
+            rows = store_rows(delimited.archive_rows(ok), thresholds)
+            out = rows.withColumn(STORE_KEY, F.col("feed_file"))
+            _write(_spread(out, STORE_KEY), data_root, [STORE_KEY])
         widths = (
             spark.read.parquet(data_root)
             .where(F.col(STORE_KEY).isin(*[p for p, _ in todo]))

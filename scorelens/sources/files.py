@@ -103,7 +103,8 @@ def failed_archives(archive_lines: DataFrame) -> DataFrame:
 
 try:
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-except ImportError:  # pragma: no cover - PySpark before 4.0 has no Python data sources
+except ImportError:
+    # PySpark before 4.0 has no Python data sources.
     DataSource = DataSourceReader = InputPartition = object
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,28 @@ def materialize(spark: SparkSession, df, purpose: str):
     path = join(run_folder(spark, purpose), "data")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged_copy(spark: SparkSession, df, purpose: str) -> Iterator:
+    """Write ``df`` once as Parquet under a fresh run folder, yield the copy, and
+    remove that folder (made here, in this run) when the block ends.
+
+    For inputs that are costly to produce and that a job reads several times
+    within one block, such as decompressed archives: each reader then scans the
+    copy instead of producing the input again. Everything that reads the copy
+    must finish inside the block.
+    """
+    folder = run_folder(spark, purpose)
+    path = join(folder, "data")
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
