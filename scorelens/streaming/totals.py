@@ -36,15 +36,29 @@ def update_totals(spark: SparkSession, source: str, state_root: str) -> None:
 
 
 def totals_from(categories: DataFrame) -> DataFrame:
-    """One row: total_rows, sums of numeric_col_3 and numeric_col_4, top five categories."""
+    """One row: total_rows, sums of numeric_col_3 and numeric_col_4, top five categories.
+
+    The top five are a global top-k (each task keeps its best five); only those
+    five rows are gathered into the list, never the whole category table.
+    """
+    top = (
+        categories.where(F.col("string_col_0").isNotNull())
+        .orderBy(F.col("n").desc(), F.col("string_col_0").asc())
+        .limit(TOP)
+        .select("string_col_0", F.lit(True).alias("_top"))
+    )
+    # At most TOP rows: a bounded broadcast.
+    marked = categories.join(F.broadcast(top), "string_col_0", "left")
     ranked = F.array_sort(
-        F.collect_list(F.when(F.col("string_col_0").isNotNull(), F.struct((-F.col("n")).alias("k"), "string_col_0", "n")))
+        F.collect_list(F.when(F.col("_top"), F.struct((-F.col("n")).alias("k"), "string_col_0", "n")))
     )
-    return categories.agg(
+    return marked.agg(
         F.sum("n").cast("bigint").alias("total_rows"),
         F.sum("s3").cast("bigint").alias("sum_numeric_col_3"),
         F.sum("s4").cast("bigint").alias("sum_numeric_col_4"),
-        F.transform(F.slice(ranked, 1, TOP), lambda e: F.struct(e["string_col_0"].alias("string_col_0"), e["n"].alias("n"))).alias("top_categories"),
+        F.transform(ranked, lambda e: F.struct(e["string_col_0"].alias("string_col_0"), e["n"].alias("n"))).alias(
+            "top_categories"
+        ),
     )
 
 
