@@ -64,9 +64,10 @@ def latest_non_null(
     )
     local = staged.withColumn(_SRC, F.last(_SRC, ignorenulls=True).over(in_bucket))
 
-    # One row per bucket: its latest non-null source. Taken from the windowed rows,
-    # which are already partitioned by bucket, so it adds no shuffle.
-    summary = local.groupBy(*bucket_key).agg(F.max(_SRC).alias(_SRC))
+    # One row per bucket: its latest non-null source (structs compare by position
+    # first). Aggregated map-side from the rows before the window, so the window
+    # sort runs once and only one row per bucket and task is shuffled.
+    summary = staged.groupBy(*bucket_key).agg(F.max(_SRC).alias(_SRC))
     before = Window.partitionBy(*scope).orderBy(*major, _BUCKET).rowsBetween(
         Window.unboundedPreceding, -1
     )
