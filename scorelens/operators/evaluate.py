@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelens.operators.fill import running_total
 
 # Default decision threshold on the score.
 DEFAULT_THRESHOLD = 1500
@@ -110,8 +109,13 @@ def threshold_sweep(spark: SparkSession, df: DataFrame, step: int = SWEEP_STEP)
         F.coalesce("fraud", F.lit(0)).alias("fraud"),
         F.coalesce("normal", F.lit(0)).alias("normal"),
     )
-    below = running_total(filled, "fraud", ["_scope"], ["k"], "fraud_below")
-    below = running_total(below, "normal", ["_scope"], ["k"], "normal_below")
+    # The step table is the size of the output: one window computes both prefix sums.
+    earlier = Window.partitionBy("_scope").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    below = filled.select(
+        "*",
+        F.coalesce(F.sum("fraud").over(earlier), F.lit(0)).alias("fraud_below"),
+        F.coalesce(F.sum("normal").over(earlier), F.lit(0)).alias("normal_below"),
+    )
     counts = below.select(
         (F.col("_lo") + F.col("k") * step).cast("bigint").alias("threshold"),
         (F.col("_all_fraud") - F.col("fraud_below")).alias("tp"),
