@@ -77,15 +77,22 @@ def trend(
     """
     if not 1 <= n <= MAX_TREND_TOP:
         raise ValueError(f"top size must lie in 1..{MAX_TREND_TOP}")
-    top = top_values(df, key, n, measure, out="_m").select(key, F.lit(True).alias("_in_top"))
-    tagged = df.join(F.broadcast(top), on=key, how="left")
-    group = F.when(F.col("_in_top"), F.col(key)).otherwise(F.lit(OTHER))
-    return (
-        tagged.groupBy(
-            truncate_time(time_col, unit).alias("time_agg"), group.alias("category_group")
-        )
-        .agg(_measure(measure).alias("value_agg"))
+    # The input is read once: one partial figure per (bucket, value), a table bounded
+    # by the time range times the number of values. The top list and the pooling
+    # into 'Other' are both taken from it (counts and sums add up across buckets).
+    cells = df.groupBy(truncate_time(time_col, unit).alias("time_agg"), F.col(key)).agg(
+        _measure(measure).alias("_v")
     )
+    totals = cells.groupBy(key).agg(F.sum("_v").alias("_m"))
+    top = (
+        totals.orderBy(F.col("_m").desc(), F.col(key).asc_nulls_last())
+        .limit(n)
+        .select(key, F.lit(True).alias("_in_top"))
+    )
+    # At most ``n`` rows: a bounded broadcast.
+    tagged = cells.join(F.broadcast(top), on=key, how="left")
+    group = F.when(F.col("_in_top"), F.col(key)).otherwise(F.lit(OTHER))
+    return tagged.groupBy("time_agg", group.alias("category_group")).agg(F.sum("_v").alias("value_agg"))
 
 
 def weekday_hour_counts(df: DataFrame, time_col: str = "EVENT_TIME") -> DataFrame:
