@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.functions.parsing import INTEGER_PATTERN
 from scorelens.operators.clean import clean
-from scorelens.operators.totals import empty_top_list, top_per_group
+from scorelens.operators.totals import empty_top_list
 from scorelens.plans.cleaning import PARSED_TIME_SQL
 from scorelens.sources import delimited, inventory
 from scorelens.tables import FEED_FILES, FEED_LINES, read_table
@@ -64,43 +64,63 @@ def load_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.inventory(read_table(spark, folder, FEED_FILES))
 
 
+def _is_kind(kind: str):
+    return F.col("kind") == kind
+
+
 def archive_totals(raw_lines: DataFrame) -> DataFrame:
-    """Per archive, over its '.tsv' members: rows, numeric sums, top categories."""
+    """Per archive, over its '.tsv' members: rows, numeric sums, top categories.
+
+    The member lines are read once: each data line gives one row marker, one entry
+    per numeric field and one for its category; a single grouped aggregation turns
+    these into a small table of per-archive cells (rows, one sum per numeric column,
+    one count per category), from which the three figures are read.
+    """
     archives = raw_lines.where(F.col("member").isNotNull()).select("feed_file").distinct()
     members = raw_lines.where(F.col("member").isNotNull())
     d = delimited.data_lines(delimited.table_lines(members, suffixes=(".tsv",)))
-    rows = d.groupBy("feed_file").agg(F.count(F.lit(1)).alias("total_rows"))
 
-    pairs = d.select(
-        "feed_file",
-        F.explode(F.arrays_zip(F.col("header").alias("h"), F.col("fields").alias("f"))).alias("p"),
-    ).select("feed_file", F.col("p.h").alias("column"), F.col("p.f").alias("value"))
-    numeric = pairs.where(F.col("column").startswith("numeric_"))
+    def entry(kind, name, value):
+        return F.struct(kind.alias("kind"), name.alias("name"), value.alias("value"))
+
+    fields = F.arrays_zip(F.col("header").alias("h"), F.col("fields").alias("f"))
+    wanted = F.filter(fields, lambda p: p["h"].startswith("numeric_") | ((p["h"] == "string_col_0") & p["f"].isNotNull()))
+    per_field = F.transform(
+        wanted,
+        lambda p: F.when(p["h"] == "string_col_0", entry(F.lit("cat"), p["f"], F.lit(None).cast("string"))).otherwise(
+            entry(F.lit("num"), p["h"], p["f"])
+        ),
+    )
+    marker = F.array(entry(F.lit("rows"), F.lit("").cast("string"), F.lit(None).cast("string")))
+    entries = d.select("feed_file", F.explode(F.concat(marker, per_field)).alias("e")).select(
+        "feed_file", "e.kind", "e.name", "e.value"
+    )
     valid = F.when(F.col("value").rlike(INTEGER_PATTERN), F.col("value").try_cast("bigint"))
-    sums = (
-        numeric.groupBy("feed_file", "column")
-        .agg(F.coalesce(F.sum(valid), F.lit(0)).cast("bigint").alias("total"))
-        .groupBy("feed_file")
-        .agg(F.map_from_entries(F.collect_list(F.struct("column", "total"))).alias("numeric_sums"))
+    cells = entries.groupBy("feed_file", "kind", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(valid).alias("total")
     )
 
-    cats = (
-        pairs.where((F.col("column") == "string_col_0") & F.col("value").isNotNull())
-        .groupBy("feed_file", F.col("value").alias("string_col_0"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    # Categories ranked within each archive (ties by smaller value); the other
+    # cells pass through. One aggregation per archive then builds all three figures.
+    rank = F.row_number().over(
+        Window.partitionBy("feed_file", "kind").orderBy(F.col("n").desc(), F.col("name").asc())
     )
-    top = top_per_group(cats, ["feed_file"], "string_col_0", "n", TOP_CATEGORIES)
-
-    return (
-        archives.join(rows, "feed_file", "left")
-        .join(sums, "feed_file", "left")
-        .join(top, "feed_file", "left")
-        .select(
-            "feed_file",
-            F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
-            F.coalesce("numeric_sums", F.create_map().cast("map<string,bigint>")).alias("numeric_sums"),
-            F.coalesce("top_categories", empty_top_list()).alias("top_categories"),
-        )
+    kept = cells.withColumn("_rank", rank).where((F.col("kind") != "cat") | (F.col("_rank") <= TOP_CATEGORIES))
+    figures = kept.groupBy("feed_file").agg(
+        F.sum(F.when(_is_kind("rows"), F.col("n"))).alias("total_rows"),
+        F.map_from_entries(
+            F.collect_list(F.when(_is_kind("num"), F.struct("name", F.coalesce("total", F.lit(0)).cast("bigint"))))
+        ).alias("numeric_sums"),
+        F.transform(
+            F.array_sort(F.collect_list(F.when(_is_kind("cat"), F.struct("_rank", "name", "n")))),
+            lambda e: F.struct(e["name"].alias("string_col_0"), e["n"].alias("n")),
+        ).alias("top_categories"),
+    )
+    return archives.join(figures, "feed_file", "left").select(
+        "feed_file",
+        F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce("numeric_sums", F.create_map().cast("map<string,bigint>")).alias("numeric_sums"),
+        F.coalesce("top_categories", empty_top_list()).alias("top_categories"),
     )
 
 
