@@ -1,9 +1,9 @@
 """Whole analysis sessions as one job each: the score report, the fraud analysis
 dashboard and the exploration dashboard.
 
-A session asks many questions of the same cleaned rows, so the rows are cleaned
-once and written to the shared checkpoint folder; every section then scans that
-table (column pruning keeps each scan narrow). Sections are returned together in
+A session asks many questions of the same cleaned rows, so the columns it reads
+are cleaned once and written to the shared checkpoint folder; every section then
+scans that narrow copy. Sections are returned together in
 one long table ``(section, label, metric, value)``: one row per figure, where
 ``label`` names the row of the section (a bin, a category, a column) and
 ``metric`` the figure.
@@ -41,8 +41,22 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(spark, clean(read_table(spark, folder, TXN_FEED)), "cleaned")
+# Cleaned columns each session reads; only these are written. A session that
+# does not read EVENT_TIME skips the time fill altogether (Catalyst prunes it).
+SCORE_REPORT_COLUMNS = list(
+    dict.fromkeys(["feed_file", "line_no", "SCORE", "EVENT_VALUE", "is_fraud", "score_level", *PROFILED_COLUMNS])
+)
+ANALYSIS_COLUMNS = ["SCORE", "is_fraud", "is_correct_label", "score_level"]
+EXPLORATION_COLUMNS = ["SCORE", "string_col_0", "EVENT_VALUE", "is_fraud", "EVENT_TIME"]
+
+
+def cleaned_once(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The cleaned feed (or the named columns of it) written once to the shared
+    checkpoint folder and read back, for sessions that ask many questions of it."""
+    rows = clean(read_table(spark, folder, TXN_FEED))
+    if columns is not None:
+        rows = rows.select(*columns)
+    return materialize(spark, rows, "cleaned")
 
 
 def score_report(spark: SparkSession, rows: DataFrame, threshold: int = 1500) -> DataFrame:
@@ -75,7 +89,7 @@ def score_report(spark: SparkSession, rows: DataFrame, threshold: int = 1500) ->
 
 def fraud_score_report(spark: SparkSession, folder: str, threshold: int = 1500) -> DataFrame:
     """The whole score-evaluation job over the cleaned feed at one threshold."""
-    return score_report(spark, cleaned_once(spark, folder), threshold)
+    return score_report(spark, cleaned_once(spark, folder, SCORE_REPORT_COLUMNS), threshold)
 
 
 def analysis_session(
@@ -111,7 +125,7 @@ def analysis_session(
 
 def fraud_analysis_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """A full fraud-analysis session: upper bands only, threshold 1500, shift +250."""
-    return analysis_session(spark, cleaned_once(spark, folder), {"score_level": ["mid", "high"]})
+    return analysis_session(spark, cleaned_once(spark, folder, ANALYSIS_COLUMNS), {"score_level": ["mid", "high"]})
 
 
 def exploration_session(
@@ -167,4 +181,4 @@ def exploration_session(
 
 def explore_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """A full exploration session with the dashboards' default choices."""
-    return exploration_session(spark, cleaned_once(spark, folder))
+    return exploration_session(spark, cleaned_once(spark, folder, EXPLORATION_COLUMNS))
