@@ -1,0 +1,23 @@
+"""Top values per group, checked against a brute-force ranking."""
+
+from __future__ import annotations
+
+from scorelens.operators.totals import top_per_group
+
+
+def test_top_per_group_matches_brute_force(spark):
+    # Made-up counts: ties at the cut, a null value, a group with fewer than k values.
+    rows = [
+        ("a", "x", 5), ("a", "y", 5), ("a", "z", 3), ("a", None, 9), ("a", "w", 3), ("a", "v", 1),
+        ("b", "q", 2),
+        ("c", "m", 1), ("c", "l", 1), ("c", "k", 1), ("c", "j", 1),
+    ]
+    counts = spark.createDataFrame(rows, "g string, string_col_0 string, n bigint")
+    got = {r.g: [(e.string_col_0, e.n) for e in r.top_categories] for r in top_per_group(counts, ["g"], "string_col_0", "n", 3).collect()}
+
+    want = {}
+    for g in sorted({r[0] for r in rows}):
+        vals = [(v, n) for gg, v, n in rows if gg == g]
+        vals.sort(key=lambda t: (-t[1], t[0] is None, t[0] or ""))
+        want[g] = vals[:3]
+    assert got == want
