@@ -152,3 +152,32 @@ def test_profile_single_value_has_no_std(spark):
     got = {r.column_name: r for r in explore.profile(df, ["a", "b"]).collect()}
     assert (got["a"]["count"], got["a"].std, got["a"].q50) == (1, None, 5.0)
     assert (got["b"]["count"], got["b"].null_count, got["b"].mean) == (0, 1, None)
+
+
+def test_crosstab_equals_three_pivots_joined(spark, sf001):
+    """The one-pass wide table equals pivoting count, sum and mean separately and
+    inner-joining the three pivots on the month."""
+    from scorelens.tables import DAILY_EXTRACT, read_table
+
+    df = read_table(spark, sf001, DAILY_EXTRACT)
+    long = crosstab.monthly_long(df).where(F.col("event_month").isNotNull())
+    flag_name = F.when(F.col("is_fraud").isNull(), "null").otherwise(F.lower(F.col("is_fraud").cast("string")))
+    keyed = long.withColumn("cell", F.concat(flag_name, F.lit("_"), F.col("score_level")))
+    cells = [f"{f}_{b}" for _, f in crosstab.FLAG_CELLS for b in crosstab.LOAD_LABELS]
+
+    def pivot(measure, suffix):
+        piv = keyed.groupBy("event_month").pivot("cell", cells).agg(F.first(measure))
+        return piv.select("event_month", *[F.col(c).alias(c + suffix) for c in cells])
+
+    joined = pivot("record_count", "").join(pivot("event_value_sum", "_sum"), "event_month").join(
+        pivot("score_mean", "_mean"), "event_month"
+    )
+    wide = crosstab.monthly_crosstab(df)
+    cols = wide.columns
+    got = sorted(tuple(r) for r in wide.collect())
+    want = sorted(tuple(r) for r in joined.select(*cols).collect())
+    assert len(got) == len(want) > 0
+    for g, w in zip(got, want):
+        assert g[:1] == w[:1]
+        for a, b in zip(g[1:], w[1:]):
+            assert (a is None and b is None) or a == pytest.approx(b)
