@@ -64,10 +64,19 @@ def latest_non_null(
     )
     local = staged.withColumn(_SRC, F.last(_SRC, ignorenulls=True).over(in_bucket))
 
-    # One row per bucket: its latest non-null source (structs compare by position
-    # first). Aggregated map-side from the rows before the window, so the window
-    # sort runs once and only one row per bucket and task is shuffled.
-    summary = staged.groupBy(*bucket_key).agg(F.max(_SRC).alias(_SRC))
+    # One row per bucket: its latest non-null source. Aggregated map-side from the
+    # rows before the window, so the window sort runs once and only one row per
+    # bucket and task is shuffled. Within a bucket only the minor position varies,
+    # so the latest source is found with max / max_by over that position, which
+    # keep fixed-width buffers and run as a hash aggregate.
+    pos = F.when(F.col(value).isNotNull(), F.col(minor))
+    carried = [value, *payload]
+    summary = staged.groupBy(*bucket_key).agg(
+        F.max(pos).alias(minor), *[F.max_by(c, pos).alias(c) for c in carried]
+    ).select(
+        *bucket_key,
+        F.when(F.col(minor).isNotNull(), F.struct(*[F.col(c) for c in [*order, *carried]])).alias(_SRC),
+    )
     before = Window.partitionBy(*scope).orderBy(*major, _BUCKET).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -84,11 +93,23 @@ def latest_non_null(
 def earliest_non_null(
     df: DataFrame, value: str, scope: Sequence[str], order: Sequence[str], out: str
 ) -> DataFrame:
-    """One row per scope with ``out`` = the ``value`` at the first position where it is non-null."""
+    """One row per scope with ``out`` = the ``value`` at the first position where it is non-null.
+
+    The first position is found per (scope, major keys) with min / min_by over the
+    minor position (a hash aggregate); only those few rows are then compared by
+    their major keys.
+    """
+    *major, minor = order
+    pos = F.when(F.col(value).isNotNull(), F.col(minor))
+    per_major = df.groupBy(*scope, *major).agg(
+        F.min(pos).alias(minor), F.min_by(value, pos).alias(value)
+    )
+    if not major:
+        return per_major.select(*scope, F.col(value).alias(out))
     first = F.min(
-        F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value)))
+        F.when(F.col(minor).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value)))
     )
-    return df.groupBy(*scope).agg(first[value].alias(out))
+    return per_major.groupBy(*scope).agg(first[value].alias(out))
 
 
 def running_total(

@@ -166,3 +166,30 @@ def test_archive_scope_orders_by_member_then_line(spark):
     df = spark.createDataFrame(rows, "feed_file string, member string, line_no bigint, EVENT_TIME timestamp_ntz")
     got = {(r.member, r.line_no): r.EVENT_TIME for r in fill_event_time(df, order=("member", "line_no")).collect()}
     assert got == {("a.tsv", 1): None, ("a.tsv", 9): t1, ("b.tsv", 1): t1}
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_ffill_bfill_across_members_matches_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    base = dt.datetime(2025, 3, 1)
+    rows = []
+    for archive in ["x.tar.gz", "y.tar.gz", "z.tar.gz"]:
+        for member in ["a.tsv", "b.tsv", "c.txt"][: rnd.randint(1, 3)]:
+            for line in range(1, rnd.randint(2, 12)):
+                t = base + dt.timedelta(minutes=rnd.randint(0, 999)) if rnd.random() < 0.3 else None
+                rows.append((archive, member, line, t))
+    rows.append(("w.tar.gz", "a.tsv", 1, None))
+    df = spark.createDataFrame(rows, "feed_file string, member string, line_no bigint, EVENT_TIME timestamp_ntz")
+    got = {
+        (r.feed_file, r.member, r.line_no): r.EVENT_TIME
+        for r in fill_event_time(df, order=("member", "line_no"), mode="ffill_bfill", bucket_rows=3).collect()
+    }
+    want = {}
+    for archive in {r[0] for r in rows}:
+        items = sorted((r for r in rows if r[0] == archive), key=lambda r: (r[1], r[2]))
+        first = next((r[3] for r in items if r[3] is not None), None)
+        last = None
+        for _, member, line, t in items:
+            last = t if t is not None else last
+            want[(archive, member, line)] = last if last is not None else first
+    assert got == want
