@@ -29,6 +29,7 @@ from scorelens.operators.fill import (
     latest_non_null,
     running_total,
 )
+from scorelens.workspace import materialize
 
 # Columns that name a delivered line rather than carry data.
 LINEAGE = ("feed_file", "member", "line_no")
@@ -164,6 +165,9 @@ def _fill_event_time_batched(
         F.col("_copies"),
         in_first_batch.alias("_in_first"),
     )
+    # Both kinds of gap line below read this narrow table; writing it once keeps
+    # the windows and shuffles that produce it from running twice.
+    gaps = materialize(df.sparkSession, gaps, "batch-fill-gaps")
 
     timed = df.where(F.col("EVENT_TIME").isNotNull())
     untimed = df.where(F.col("EVENT_TIME").isNull()).drop("EVENT_TIME")
