@@ -3,7 +3,8 @@
 summaries, column profiles and text widths.
 
 All of them are single aggregation passes (partial aggregation before the
-shuffle, so a hot category costs one combined row per task). Top-N lists are
+shuffle, so a hot category costs one combined row per task), except exact
+quartiles, which come from the bucketed exact quantiles operator. Top-N lists are
 global top-k (``TakeOrderedAndProject``) whose size is a bounded parameter, so
 joining them back is a broadcast of at most ``n`` rows.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.functions.timeparts import iso_weekday, truncate_time, weekday_name
+from scorelens.operators.quantiles import exact_quantiles, group_summary
 
 # Largest top list a trend may pool into named groups.
 MAX_TREND_TOP = 50
@@ -175,22 +177,22 @@ def five_numbers(
 ) -> DataFrame:
     """Per group: n, min, q1, median, q3, max of ``value``.
 
-    Exact quartiles interpolate linearly at p*(n-1); the exact aggregate keeps one
-    counter per distinct value, so its memory follows the value domain, not the
-    row count. With ``accuracy`` the quartiles come from ``percentile_approx``
-    (a mergeable sketch; rank error about n/accuracy).
+    Exact quartiles interpolate linearly at p*(n-1) and come from
+    :func:`group_summary` (one read of the input; a large group is spread over
+    many tasks) with n, min and max. With
+    ``accuracy`` they come from ``percentile_approx`` instead (a mergeable sketch;
+    rank error about n/accuracy), in the same single pass as the other figures.
     """
     v = F.col(value).cast("double")
     if accuracy is None:
-        q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
+        agg = group_summary(df, [by], value, QUARTILES, out="_q")
     else:
-        q = F.percentile_approx(v, QUARTILES, accuracy)
-    agg = df.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(v).alias("min"),
-        q.alias("_q"),
-        F.max(v).alias("max"),
-    )
+        agg = df.groupBy(by).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+            F.percentile_approx(v, QUARTILES, accuracy).alias("_q"),
+        )
     return agg.select(
         by,
         "n",
@@ -205,25 +207,36 @@ def five_numbers(
 def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: count, null_count, mean, std (n-1), min, quartiles, max.
 
-    All statistics come from one aggregation pass over the input.
+    Counts, moments and extremes come from one aggregation pass; the exact
+    quartiles from :func:`exact_quantiles` over the columns' values in long form.
     """
     aggs = []
-    for c in columns:
+    for i, c in enumerate(columns):
         v = F.col(c).cast("double")
         aggs.append(
             F.struct(
+                F.lit(i).alias("_pos"),
                 F.lit(c).alias("column_name"),
                 F.count(v).alias("count"),
                 F.count_if(v.isNull()).alias("null_count"),
                 F.avg(v).alias("mean"),
                 F.stddev_samp(v).alias("std"),
                 F.min(v).alias("min"),
-                F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES])).alias("q"),
                 F.max(v).alias("max"),
             ).alias(c)
         )
     wide = df.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("s"))
+    values = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in columns])
+        ).alias("_p")
+    ).select("_p.*")
+    quartiles = exact_quantiles(values, ["column_name"], "_v", QUARTILES, out="q")
+    long = (
+        wide.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("s"))
+        .join(quartiles.withColumnRenamed("column_name", "_q_name"), F.col("s.column_name") == F.col("_q_name"), "left")
+        .orderBy("s._pos")
+    )
     return long.select(
         F.col("s.column_name").alias("column_name"),
         F.col("s.count").cast("bigint").alias("count"),
@@ -231,9 +244,9 @@ def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("s.mean").alias("mean"),
         F.col("s.std").alias("std"),
         F.col("s.min").alias("min"),
-        F.col("s.q")[0].alias("q25"),
-        F.col("s.q")[1].alias("q50"),
-        F.col("s.q")[2].alias("q75"),
+        F.col("q")[0].alias("q25"),
+        F.col("q")[1].alias("q50"),
+        F.col("q")[2].alias("q75"),
         F.col("s.max").alias("max"),
     )
 
