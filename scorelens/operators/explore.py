@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.functions.timeparts import iso_weekday, truncate_time, weekday_name
-from scorelens.operators.quantiles import exact_quantiles, group_summary
+from scorelens.operators.quantiles import group_summary
 
 # Largest top list a trend may pool into named groups.
 MAX_TREND_TOP = 50
@@ -185,7 +185,7 @@ def five_numbers(
     """
     v = F.col(value).cast("double")
     if accuracy is None:
-        agg = group_summary(df, [by], value, QUARTILES, out="_q")
+        agg = group_summary(df, [by], value, QUARTILES, out="_q").select(by, "n", "min", "max", "_q")
     else:
         agg = df.groupBy(by).agg(
             F.count(F.lit(1)).alias("n"),
@@ -205,49 +205,36 @@ def five_numbers(
 
 
 def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: count, null_count, mean, std (n-1), min, quartiles, max.
+    """One row per column, in the given order: count, null_count, mean, std (n-1),
+    min, quartiles, max.
 
-    Counts, moments and extremes come from one aggregation pass; the exact
-    quartiles from :func:`exact_quantiles` over the columns' values in long form.
+    The columns' values are stacked into (column, value) pairs and summarised by
+    :func:`group_summary`: one read of the input, exact quartiles, and no column's
+    values held in one task.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs.append(
-            F.struct(
-                F.lit(i).alias("_pos"),
-                F.lit(c).alias("column_name"),
-                F.count(v).alias("count"),
-                F.count_if(v.isNull()).alias("null_count"),
-                F.avg(v).alias("mean"),
-                F.stddev_samp(v).alias("std"),
-                F.min(v).alias("min"),
-                F.max(v).alias("max"),
-            ).alias(c)
-        )
-    wide = df.agg(*aggs)
     values = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in columns])
         ).alias("_p")
     ).select("_p.*")
-    quartiles = exact_quantiles(values, ["column_name"], "_v", QUARTILES, out="q")
-    long = (
-        wide.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("s"))
-        .join(quartiles.withColumnRenamed("column_name", "_q_name"), F.col("s.column_name") == F.col("_q_name"), "left")
-        .orderBy("s._pos")
-    )
-    return long.select(
-        F.col("s.column_name").alias("column_name"),
-        F.col("s.count").cast("bigint").alias("count"),
-        F.col("s.null_count").cast("bigint").alias("null_count"),
-        F.col("s.mean").alias("mean"),
-        F.col("s.std").alias("std"),
-        F.col("s.min").alias("min"),
-        F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("q50"),
-        F.col("q")[2].alias("q75"),
-        F.col("s.max").alias("max"),
+    summary = group_summary(values, ["column_name"], "_v", QUARTILES, out="q")
+    # One row per requested column even when the input has no rows.
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "_pos int, column_name string")
+    return (
+        names.join(summary, on="column_name", how="left")
+        .orderBy("_pos")
+        .select(
+            "column_name",
+            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+            F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+            "mean",
+            "std",
+            "min",
+            F.col("q")[0].alias("q25"),
+            F.col("q")[1].alias("q50"),
+            F.col("q")[2].alias("q75"),
+            "max",
+        )
     )
 
 

@@ -64,17 +64,36 @@ def group_summary(
     out: str = "q",
     buckets: int = QUANTILE_BUCKETS,
 ) -> DataFrame:
-    """One row per group of ``by``: the ``by`` columns, ``n`` (rows, null values
-    included), ``min`` and ``max`` of ``value`` (as double) and ``out``, its exact
-    quantiles at ``probs`` (null when the group has no non-null value). The input
-    is read once."""
+    """One row per group of ``by``: the ``by`` columns, ``n`` (rows), ``count`` and
+    ``null_count`` (rows with a non-null / null ``value``), ``mean``, ``std``
+    (sample), ``min`` and ``max`` of ``value`` as double, and ``out``, its exact
+    quantiles at ``probs`` (null when the group has no non-null value).
+
+    The input is read once; everything else comes from the written per-value
+    counts. The deviation is summed around the mean in a second pass over those
+    counts, which keeps it as accurate as a pass over the rows."""
     by = list(by)
     counts = _value_counts(df, by, value)
+    v, c = F.col(_V), F.col(_C)
+    known = F.when(v.isNotNull(), c)
     stats = counts.groupBy(_G).agg(
-        F.sum(_C).alias("n"), F.min(_V).alias("min"), F.max(_V).alias("max")
+        F.sum(c).alias("n"),
+        F.coalesce(F.sum(known), F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce(F.sum(F.when(v.isNull(), c)), F.lit(0)).cast("bigint").alias("null_count"),
+        (F.sum(v * c) / F.sum(known)).alias("mean"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
+    spread = (
+        counts.join(stats.select(_G, "mean", "count"), on=_G)
+        .groupBy(_G)
+        .agg(F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"), F.first("count").alias("_k"))
+        .select(_G, F.when(F.col("_k") > 1, F.sqrt(F.col("_ss") / (F.col("_k") - 1))).alias("std"))
+    )
+    joined = stats.join(spread, on=_G, how="left").join(_quantiles(counts, probs, out, buckets), on=_G, how="left")
+    return joined.select(
+        *[F.col(_G)[c].alias(c) for c in by], "n", "count", "null_count", "mean", "std", "min", "max", out
     )
-    joined = stats.join(_quantiles(counts, probs, out, buckets), on=_G, how="left")
-    return joined.select(*[F.col(_G)[c].alias(c) for c in by], "n", "min", "max", out)
 
 
 def _value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:

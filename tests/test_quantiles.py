@@ -63,3 +63,14 @@ def test_group_summary_counts_null_values(spark):
     df = spark.createDataFrame(rows, "g string, x double")
     got = {r.g: (r.n, r.min, r.max, r.q) for r in group_summary(df, ["g"], "x", [0.5], buckets=2).collect()}
     assert got == {"a": (4, 1.0, 4.0, [1.0]), "b": (1, None, None, None), None: (1, 2.0, 2.0, [2.0])}
+
+
+def test_group_summary_moments(spark):
+    from scorelens.operators.quantiles import group_summary
+
+    rows = [("a", 4.0), ("a", None), ("a", 1.0), ("a", 1.0), ("b", 5.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r["count"], r.null_count, r.mean, r.std) for r in group_summary(df, ["g"], "x", [0.5]).collect()}
+    assert got["a"][:3] == (3, 1, 2.0) and got["a"][3] == pytest.approx(math.sqrt(3.0))
+    assert got["b"] == (1, 0, 5.0, None)
+    assert got["c"] == (0, 1, None, None)
