@@ -108,6 +108,25 @@ def _value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
     return materialize(df.sparkSession, counts, "quantile-counts")
 
 
+def _bucket_of(with_edges: DataFrame, buckets: int) -> DataFrame:
+    """``_G, _V, _C, _B`` where ``_B`` is the number of entries of the sorted,
+    distinct ``_edges`` array below ``_V``.
+
+    A branchless binary search: one step per power of two, each a plain column
+    expression, so the search stays in generated code instead of running a
+    lambda over every edge for every value. The edge list holds fewer than
+    ``2 * buckets`` entries, which the steps cover."""
+    out = with_edges.select(_G, _V, _C, "_edges", F.lit(0).alias(_B))
+    step = 1 << (2 * buckets).bit_length()
+    while step >= 1:
+        ahead = F.col(_B) + F.lit(step)
+        # try_element_at is 1-based and gives null past the end, which keeps the position.
+        below = F.try_element_at(F.col("_edges"), ahead) < F.col(_V)
+        out = out.select(_G, _V, _C, "_edges", F.when(below, ahead).otherwise(F.col(_B)).alias(_B))
+        step >>= 1
+    return out.select(_G, _V, _C, _B)
+
+
 def _quantiles(all_counts: DataFrame, probs: Sequence[float], out: str, buckets: int) -> DataFrame:
     """Per group key ``_G`` with a non-null value: ``out``, the exact quantiles."""
     probs = [float(p) for p in probs]
@@ -124,9 +143,7 @@ def _quantiles(all_counts: DataFrame, probs: Sequence[float], out: str, buckets:
         sampled = sample.groupBy(_G).agg(F.array_sort(F.collect_list(_V)).alias("_s"))
         step = F.greatest(F.lit(1), F.floor(F.size("_s") / F.lit(buckets)))
         edges = sampled.select(_G, F.filter("_s", lambda x, i: (i + 1) % step == 0).alias("_edges"))
-        bucketed = counts.join(edges, on=_G).select(
-            _G, _V, _C, F.size(F.filter("_edges", lambda e: e < F.col(_V))).alias(_B)
-        )
+        bucketed = _bucket_of(counts.join(edges, on=_G), buckets)
     else:
         bucketed = counts.withColumn(_B, F.lit(0))
 
