@@ -59,6 +59,12 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.bad_lines(lines(spark, folder))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered table file and member: data lines, lines that load and
+    lines set aside per reason, so a load can be checked at a glance."""
+    return delimited.line_outcomes(lines(spark, folder))
+
+
 def load_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Input files a load would pick up from the landing listing."""
     return inventory.inventory(read_table(spark, folder, FEED_FILES))
@@ -186,6 +192,23 @@ WHERE len(fields) <> len(header)
         AND p[2] <> '' AND NOT regexp_full_match(p[2], '-?[0-9]+'))) > 0
 """
 
+QUARANTINE_SUMMARY_SQL = "WITH " + _TABLE_LINES + """,
+judged AS (
+  SELECT feed_file, member,
+         CASE WHEN len(fields) <> len(header) THEN 'field_count'
+              WHEN len(list_filter(list_zip(header, fields),
+                       lambda p: (p[1] IN ('SCORE', 'EVENT_VALUE') OR prefix(p[1], 'numeric_'))
+                                 AND p[2] <> '' AND NOT regexp_full_match(p[2], '-?[0-9]+'))) > 0
+              THEN 'not_integer' END AS reason
+  FROM dl)
+SELECT feed_file, member, count(*) AS data_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS loaded_lines,
+       count(*) FILTER (WHERE reason = 'field_count') AS field_count_lines,
+       count(*) FILTER (WHERE reason = 'not_integer') AS not_integer_lines
+FROM judged
+GROUP BY feed_file, member
+"""
+
 LOAD_INVENTORY_SQL = """
 SELECT DISTINCT path,
        CASE WHEN suffix(path, '.tar.gz') THEN 'tar.gz' WHEN suffix(path, '.tsv') THEN 'tsv' ELSE 'txt' END AS kind

@@ -169,12 +169,38 @@ def _integer_field_flags() -> Column:
     )
 
 
+def _misfit_reason() -> Column:
+    """Why a data line does not fit its header (first reason found), null when it fits."""
+    return F.when(F.size("fields") != F.size("header"), F.lit("field_count")).when(
+        F.exists(_integer_field_flags(), lambda b: b), F.lit("not_integer")
+    )
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Data lines that do not fit their header, with the first reason found."""
     d = data_lines(lines)
-    reason = F.when(F.size("fields") != F.size("header"), F.lit("field_count")).when(
-        F.exists(_integer_field_flags(), lambda b: b), F.lit("not_integer")
-    )
-    return d.select("feed_file", "member", "line_no", reason.alias("reason"), "line").where(
+    return d.select("feed_file", "member", "line_no", _misfit_reason().alias("reason"), "line").where(
         F.col("reason").isNotNull()
     )
+
+
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """Per delivered table file (and archive member, null for plain files): its
+    non-blank data lines, how many of them load, and how many are set aside for
+    each reason.
+
+    One grouped aggregation over the data lines; the counts combine map-side, so a
+    file that holds most of the lines is still counted across many tasks.
+    """
+    reason = _misfit_reason()
+    return (
+        data_lines(lines)
+        .select("feed_file", "member", reason.alias("_reason"))
+        .groupBy("feed_file", "member")
+        .agg(
+            F.count(F.lit(1)).alias("data_lines"),
+            F.count_if(F.col("_reason").isNull()).alias("loaded_lines"),
+            F.count_if(F.col("_reason") == "field_count").alias("field_count_lines"),
+            F.count_if(F.col("_reason") == "not_integer").alias("not_integer_lines"),
+        )
+    )

@@ -149,3 +149,35 @@ def test_list_landing_relative_paths(spark):
             f.write("h\n")
     got = sorted(r.path for r in list_landing(spark, root).collect())
     assert got == ["a/b.tsv", "c.txt", "tests/x.tsv"]
+
+
+def test_line_outcomes_count_every_data_line_once(spark):
+    rows = [
+        ("a.tsv", None, 0, "SCORE\tstring_col_0\tnumeric_col_3\r"),
+        ("a.tsv", None, 1, "1\tA\t2\r"),
+        ("a.tsv", None, 2, "1\tA"),
+        ("a.tsv", None, 3, "x\tA\t2"),
+        ("a.tsv", None, 4, "1\tA\t2.5"),
+        ("a.tsv", None, 5, "\t\t"),
+        ("a.tsv", None, 6, "1\tA\t2\t9"),
+        ("a.tsv", None, 7, "\tA\t"),
+        # Two members of one archive with the same line numbers, and a header-only member.
+        ("z.tar.gz", "m1.tsv", 0, "SCORE\tstring_col_0"),
+        ("z.tar.gz", "m1.tsv", 1, "3\tB"),
+        ("z.tar.gz", "m2.tsv", 0, "SCORE\tstring_col_0"),
+        ("z.tar.gz", "m2.tsv", 1, "3"),
+        ("z.tar.gz", "m3.tsv", 0, "SCORE"),
+        ("z.tar.gz", "notes.md", 0, "SCORE"),
+        ("z.tar.gz", "notes.md", 1, "x"),
+    ]
+    lines = _lines(spark, rows)
+    got = {(r.feed_file, r.member): tuple(r)[2:] for r in delimited.line_outcomes(lines).collect()}
+    bad = delimited.bad_lines(lines).collect()
+    loaded = delimited.data_lines(lines).count() - len(bad)
+    assert got == {
+        ("a.tsv", None): (6, 2, 2, 2),
+        ("z.tar.gz", "m1.tsv"): (1, 1, 0, 0),
+        ("z.tar.gz", "m2.tsv"): (1, 0, 1, 0),
+    }
+    assert sum(v[1] for v in got.values()) == loaded
+    assert sum(v[2] + v[3] for v in got.values()) == len(bad)
