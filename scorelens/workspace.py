@@ -57,10 +57,14 @@ def materialize(spark: SparkSession, df, purpose: str):
 
     Cuts the lineage of an expensive intermediate that several results read,
     without holding it in executor memory; the copy lives on shared storage, so
-    a lost executor costs a re-read, not a recomputation.
+    a lost executor costs a re-read, not a recomputation. The result is read lazily,
+    so the copy stays until the application ends and is deleted then.
     """
-    path = join(run_folder(spark, purpose), "data")
+    folder = run_folder(spark, purpose)
+    path = join(folder, "data")
     df.write.parquet(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
     return spark.read.parquet(path)
 
 
