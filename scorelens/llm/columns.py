@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +26,8 @@ def word_count(column: str = "text") -> Column:
 def fresh_name(stem: str) -> str:
     """A column name that no input table has."""
     return f"_{stem}_{uuid.uuid4().hex[:8]}"
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once a row, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm import exact_dedup, html_text, mixing, quality, toxicity
+from scorelens.llm import exact_dedup, fingerprints, html_text, line_dedup, mixing, pieces, quality, toxicity
 from scorelens.llm.labels import fold
 from scorelens.tables import read_table
 
@@ -47,3 +47,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_main_text(read_table(spark, folder, PAGES))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of several lines that stand earlier in the corpus."""
+    return line_dedup.remove_repeated_passages(read_table(spark, folder, DOCUMENTS).select("doc_id", "text"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how near it is to an edited text's and to the next one's."""
+    return fingerprints.fingerprint_edits(read_table(spark, folder, DOCUMENTS))
+
+
+def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the same text."""
+    table = pieces.PieceTable(model_file or pieces.default_model())
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = pieces.decode_texts(pieces.encode_texts(docs, table), table)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("restored"))
