@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm import exact_dedup, fingerprints, html_text, line_dedup, mixing, pieces, quality, toxicity
+from scorelens.llm import exact_dedup, fingerprints, html_text, line_dedup, mixing, ngram_join, pieces, quality, toxicity
 from scorelens.llm.labels import fold
 from scorelens.tables import read_table
 
@@ -65,3 +65,8 @@ def encoded_documents(spark: SparkSession, folder: str, model_file: str | None =
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     decoded = pieces.decode_texts(pieces.encode_texts(docs, table), table)
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("restored"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return ngram_join.near_duplicate_groups(read_table(spark, folder, DOCUMENTS))
