@@ -94,8 +94,9 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES) ->
     chunks = line_chunks(F.col("text"))
     left = F.array_join(F.filter(chunks, lambda c, i: ~F.array_contains(F.col(gone), i)), "\n")
     names = [c for c in docs.columns if c not in ("n_chunks", "n_removed")]
+    # Merged at every size: the list of removed chunks grows with the corpus.
     return docs.join(
-        removed, F.col("doc_id").eqNullSafe(F.col(id_)) & (F.xxhash64("text") == F.col(hash_)), "left"
+        removed.hint("merge"), F.col("doc_id").eqNullSafe(F.col(id_)) & (F.xxhash64("text") == F.col(hash_)), "left"
     ).select(
         *[F.when(F.col(gone).isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else docs[c] for c in names],
         F.coalesce(F.size(chunks), F.lit(0)).alias("n_chunks"),

@@ -121,7 +121,7 @@ def _links(docs: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
             marks = pa.array([set_identifier(x) for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([marks, lists], ["set_id", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(needed.distinct(), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(needed.distinct().hint("merge"), "doc_id", "left_semi")
     found = texts.mapInArrow(gather, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
     found = materialize(spark, found, "compared-sets")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -152,7 +152,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     index = _index(docs, counts)
     shared = index.groupBy("shingle").agg(*[hub.alias(name) for hub, name in zip(least, hubs, strict=True)])
     shared = materialize(spark, shared.where(f"{hubs[0]} <> {hubs[-1]}"), "shared-shingles")
-    postings = materialize(spark, index.join(shared, "shingle").distinct(), "postings")
+    postings = materialize(spark, index.join(shared.hint("merge"), "shingle").distinct(), "postings")
 
     spokes = postings.select("shingle", "set_id", F.explode(F.array_distinct(F.array(*hubs))).alias("hub"))
     pair = [F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")]
