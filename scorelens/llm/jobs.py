@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm import exact_dedup, fingerprints, html_text, line_dedup, mixing, ngram_join, pieces, quality, toxicity
+from scorelens.llm import exact_dedup, fingerprints, html_text, line_dedup, mixing, ngram_join, pieces, quality, repeats, toxicity
 from scorelens.llm.labels import fold
 from scorelens.tables import read_table
 
@@ -70,3 +70,8 @@ def encoded_documents(spark: SparkSession, folder: str, model_file: str | None =
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return ngram_join.near_duplicate_groups(read_table(spark, folder, DOCUMENTS))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without the strings of 100 bytes seen earlier."""
+    return repeats.remove_repeats(read_table(spark, folder, DOCUMENTS)).drop("kept")

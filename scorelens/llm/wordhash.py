@@ -108,3 +108,17 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(1, size):
         out = out * np.uint64(_BASE) + words[k : k + n]
     return mix(out)
+
+
+def byte_sums(raw: np.ndarray) -> np.ndarray:
+    """Prefix sums from which ``span_hashes`` takes the hash of any span of ``raw``."""
+    up, _ = _tables(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[raw] * up[: len(raw)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to before each end; equal bytes have equal hashes."""
+    _, down = _tables(len(sums))
+    return mix((sums[ends] - sums[starts]) * down[starts])
