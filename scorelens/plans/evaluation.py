@@ -12,18 +12,18 @@ from scorelens.plans.exploration import histogram_sql
 
 def confusion_matrix(spark: SparkSession, folder: str, threshold: int = 1500, adj: int = 0) -> DataFrame:
     """tp, fp, tn, fn of ``SCORE + adj >= threshold`` against the fraud flag."""
-    return evaluate.confusion(cleaned_feed(spark, folder), threshold, adj)
+    return evaluate.confusion(cleaned_feed_unfilled(spark, folder), threshold, adj)
 
 
 def score_metrics(spark: SparkSession, folder: str, threshold: int = 1500, adj: int = 0) -> DataFrame:
     """Precision, recall, F1 and false-positive rate at one threshold."""
-    return evaluate.metrics(cleaned_feed(spark, folder), threshold, adj)
+    return evaluate.metrics(cleaned_feed_unfilled(spark, folder), threshold, adj)
 
 
 def score_histogram(spark: SparkSession, folder: str, adj: int = 0, bins: int = 100) -> DataFrame:
     """Adjusted scores in equal-width bins over their range, by fraud flag."""
     return explore.fixed_bins(
-        spark, cleaned_feed(spark, folder), F.col("SCORE") + F.lit(adj), bins,
+        spark, cleaned_feed_unfilled(spark, folder), F.col("SCORE") + F.lit(adj), bins,
         bounds_from=cleaned_feed_unfilled(spark, folder),
     )
 
@@ -35,17 +35,17 @@ def misclassified_rows(spark: SparkSession, folder: str, threshold: int = 1500)
 
 def error_band_counts(spark: SparkSession, folder: str, threshold: int = 1500) -> DataFrame:
     """Misclassified rows per error kind and stored band."""
-    return evaluate.error_bands(cleaned_feed(spark, folder), threshold)
+    return evaluate.error_bands(cleaned_feed_unfilled(spark, folder), threshold)
 
 
 def summary_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All rows, fraud rows, rows with a label judged incorrect."""
-    return evaluate.summary_counts(cleaned_feed(spark, folder))
+    return evaluate.summary_counts(cleaned_feed_unfilled(spark, folder))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts and metrics at every pickable threshold (steps of 50)."""
-    return evaluate.threshold_sweep(spark, cleaned_feed(spark, folder))
+    return evaluate.threshold_sweep(spark, cleaned_feed_unfilled(spark, folder))
 
 
 # ---------------------------------------------------------------------------

@@ -28,13 +28,13 @@ TREND_TOP_SIZE = 10
 
 def top_by_count(spark: SparkSession, folder: str, n: int = TOP_LIST_SIZE) -> DataFrame:
     """The ``n`` categories with the most rows."""
-    return explore.top_values(cleaned_feed(spark, folder), "string_col_0", n, out="row_count")
+    return explore.top_values(cleaned_feed_unfilled(spark, folder), "string_col_0", n, out="row_count")
 
 
 def top_by_value(spark: SparkSession, folder: str, n: int = TOP_LIST_SIZE) -> DataFrame:
     """The ``n`` categories with the largest amount total."""
     top = explore.top_values(
-        cleaned_feed(spark, folder), "string_col_0", n, "EVENT_VALUE", out="event_value_sum"
+        cleaned_feed_unfilled(spark, folder), "string_col_0", n, "EVENT_VALUE", out="event_value_sum"
     )
     return top.select("string_col_0", F.col("event_value_sum").cast("bigint"))
 
@@ -83,20 +83,20 @@ def weekday_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_rate_topn(spark: SparkSession, folder: str, n: int = TREND_TOP_SIZE) -> DataFrame:
     """Fraud count and rate of the ``n`` most frequent categories."""
-    return explore.fraud_rate_top(cleaned_feed(spark, folder), "string_col_0", n)
+    return explore.fraud_rate_top(cleaned_feed_unfilled(spark, folder), "string_col_0", n)
 
 
 def amount_histogram(spark: SparkSession, folder: str, bins: int = 100) -> DataFrame:
     """Amounts in equal-width bins over their range, fraud and normal counted apart."""
     return explore.fixed_bins(
-        spark, cleaned_feed(spark, folder), F.col("EVENT_VALUE"), bins,
+        spark, cleaned_feed_unfilled(spark, folder), F.col("EVENT_VALUE"), bins,
         bounds_from=cleaned_feed_unfilled(spark, folder),
     )
 
 
 def amount_box(spark: SparkSession, folder: str) -> DataFrame:
     """Exact five-number summary of amounts per fraud flag."""
-    return explore.five_numbers(cleaned_feed(spark, folder))
+    return explore.five_numbers(cleaned_feed_unfilled(spark, folder))
 
 
 # Sketch accuracy for the approximate summary: rank error about n / 10,000.
@@ -105,22 +105,22 @@ APPROX_ACCURACY = 10_000
 
 def approx_amount_box(spark: SparkSession, folder: str) -> DataFrame:
     """Five-number summary of amounts per fraud flag with sketched quartiles."""
-    return explore.five_numbers(cleaned_feed(spark, folder), accuracy=APPROX_ACCURACY)
+    return explore.five_numbers(cleaned_feed_unfilled(spark, folder), accuracy=APPROX_ACCURACY)
 
 
 def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the numeric columns of the cleaned rows."""
-    return explore.profile(cleaned_feed(spark, folder), PROFILED_COLUMNS)
+    return explore.profile(cleaned_feed_unfilled(spark, folder), PROFILED_COLUMNS)
 
 
 def string_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Longest value per text column of the cleaned rows."""
-    return explore.text_widths(cleaned_feed(spark, folder), TEXT_COLUMNS)
+    return explore.text_widths(cleaned_feed_unfilled(spark, folder), TEXT_COLUMNS)
 
 
 def score_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest and highest cleaned score (slider bounds)."""
-    return explore.score_bounds(cleaned_feed(spark, folder))
+    return explore.score_bounds(cleaned_feed_unfilled(spark, folder))
 
 
 def numeric_sums(spark: SparkSession, folder: str) -> DataFrame:

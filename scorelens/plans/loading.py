@@ -352,6 +352,8 @@ def read_batched_outputs(spark: SparkSession, output_root: str) -> DataFrame:
 # Tables.
 
 TABLE_KEY = "table_name"
+# Tells apart archives of one name in different folders, whose rows share a table.
+ARCHIVE_KEY = "archive_id"
 
 
 def table_name(archive_path: str) -> str:
@@ -411,11 +413,11 @@ def load_archives_to_table(
                 thresholds,
                 scope=("feed_file", "member"),
             )
-            out = _conform(rows).withColumn(TABLE_KEY, _table_name_col("feed_file"))
+            out = _conform(rows).withColumns({TABLE_KEY: _table_name_col("feed_file"), ARCHIVE_KEY: F.md5("feed_file")})
             _write(
-                out.repartition(TABLE_KEY, "member", F.floor(F.col("line_no") / ROWS_PER_WRITE_TASK)),
+                out.repartition(TABLE_KEY, ARCHIVE_KEY, "member", F.floor(F.col("line_no") / ROWS_PER_WRITE_TASK)),
                 data_root,
-                [TABLE_KEY, "member"],
+                [TABLE_KEY, ARCHIVE_KEY, "member"],
             )
             # Rows per member counted from what was written, not by cleaning twice.
             stored = spark.read.parquet(data_root).select("feed_file", F.col("member").cast("string"))

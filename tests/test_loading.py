@@ -141,6 +141,18 @@ def test_tables_rerun_gives_same_rows(spark, landing):
     assert got[("p/b.tsv", 1)] is None
 
 
+def test_archives_of_one_name_keep_their_rows_over_two_loads(spark):
+    root, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    for day, category in enumerate("XYZ"):
+        os.makedirs(os.path.join(root, f"gw{day}"))
+        lines = [HEAD, f"100\t{category}\t5\tTrue\t2025-03-02 10:00:00\tr1"]
+        _tar(os.path.join(root, f"gw{day}", "same-name.tar.gz"), [("part.tsv", lines)])
+        report = {r.path: r.status for r in loading.load_archives_to_table(spark, root, out).collect()}
+        assert report[f"gw{day}/same-name.tar.gz"] == "loaded"
+        found = {(r.feed_file, r.string_col_0) for r in loading.read_tables(spark, out).collect()}
+        assert found == {(f"gw{d}/same-name.tar.gz", "XYZ"[d]) for d in range(day + 1)}
+
+
 def test_store_types_and_widths(spark, landing):
     out = tempfile.mkdtemp(prefix="out-")
     loading.convert_archives_to_store(spark, landing, out)
