@@ -3,13 +3,16 @@
 Two sets with a Jaccard similarity of 3/4 or more must share one of their rarest
 shingles: it is enough to index the first n - ceil(3n/4) + 1 shingles of each set
 (its prefix) in one order for all. The order puts rare shingles first: all shingles of
-the corpus are counted in ``CLASSES`` classes, and a shingle ranks by its class. Since
-prefixes end at a known place, a pair must in fact share a combination of several
-prefix shingles, as many as its sizes ask for; only then are the sets compared.
+the corpus are counted in ``CLASSES`` classes, and a shingle ranks by its class. Every
+indexed shingle carries the size of its set and its place in that order, which bound what
+a pair can share from there on: shingles that stand too late for any partner are dropped,
+and a pair must share a combination of several prefix shingles, as many as its sizes ask
+for, before the sets are compared.
 
 Groups of near copies would give every pair of their members. So each indexed shingle
-first links its sets to a few hubs only. Sets that are then connected need no further
-link; the others are compared with all sets that share a shingle with them.
+first links its sets to two hubs only: any one set, and the set with the fewest rarer
+shingles, which is the text that the others were copied from, if it is there. Sets that are then connected
+need no further link; the others are compared with all sets that share a shingle with them.
 """
 
 from __future__ import annotations
@@ -27,9 +30,8 @@ from scorelens.workspace import materialize
 
 SHINGLE_WORDS = 5
 CLASSES = 1 << 20
-# A hub is the set whose identifier is least after flipping these bits; -1 flips all, so that
-# the first and the last hub differ wherever there are two sets.
-HUB_BITS = (0, 0x5A5A5A5A5A5A5A5A, 0x33CC33CC33CC33CC, -1)
+# Whether a pair whose sets have ``n_a`` and ``n_b`` shingles can be alike if it shares at most {0}.
+ENOUGH = "7 * ({0}) >= 3 * (n_a + n_b)"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -76,12 +78,14 @@ def _sets_and_counts(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def _index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """The prefix of every set as rows of ``shingle`` and ``set_id``; a set comes once a task."""
+    """The prefix of every set as rows of ``shingle``, ``set_id``, the set's size ``n`` and how
+    many of its shingles come ``after`` this one; a set comes once a task."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            sizes, after = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
             for shingles in shingle_sets(batch["text"]):
                 n, mark = len(shingles), set_identifier(shingles)
                 if not n or mark in seen:
@@ -90,24 +94,54 @@ def _index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 size = n - (3 * n + 3) // 4 + 1
                 found.append(shingles[np.lexsort((shingles, counts[_classes(shingles)]))[:size]])
                 owners.append(np.full(size, mark))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))], ["shingle", "set_id"]
-            )
-
-    return docs.select("text").mapInArrow(prefixes, "shingle long, set_id long")
+                sizes.append(np.full(size, n, np.int32))
+                after.append(np.arange(n - 1, n - 1 - size, -1, dtype=np.int32))
+            columns = [np.concatenate(found).view(np.int64), *map(np.concatenate, (owners, sizes, after))]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["shingle", "set_id", "n", "after"])
+
+    return docs.select("text").mapInArrow(prefixes, "shingle long, set_id long, n int, after int")
+
+
+def _postings(index: DataFrame) -> DataFrame:
+    """Indexed shingles of several sets, each with the ``hubs`` of its shingle."""
+    spark = index.sparkSession
+    several = index.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
+    several = materialize(spark, several.where("least <> most").select("shingle"), "shared-shingles")
+    found = materialize(spark, index.join(several.hint("merge"), "shingle").distinct(), "shared-places")
+
+    # Fewest shingles before this one first; the low bits of the identifier decide between equals.
+    before = F.shiftleft((F.col("n") - F.col("after")).cast("long"), 40) + F.col("set_id").bitwiseAND(F.lit((1 << 40) - 1))
+    order = [F.col("set_id"), before]
+    hubs = [F.struct(*[F.min_by(c, key).alias(c) for c in ("set_id", "n", "after")]) for key in order]
+    shared = found.groupBy("shingle").agg(F.array_distinct(F.array(*hubs)).alias("hubs"), F.min("n").alias("least_n"))
+    possible = ENOUGH.format("after + 1").replace("n_a", "n").replace("n_b", "greatest(least_n, 0.75 * n)")
+    return materialize(spark, found.join(shared.hint("merge"), "shingle").where(possible).drop("least_n"), "postings")
+
+
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Pairs ``a`` < ``b`` of two struct columns (set_id, n, after) that share a shingle, where
+    the shingles from there on could make them alike."""
+    first = f"{one}.set_id < {other}.set_id"
+    left = rows.where(f"{one}.set_id <> {other}.set_id").where(
+        f"7 * (least({one}.after, {other}.after) + 1) >= 3 * ({one}.n + {other}.n)"
+    )
+    return left.selectExpr(
+        f"if({first}, {one}.set_id, {other}.set_id) as a", f"if({first}, {other}.set_id, {one}.set_id) as b",
+        f"if({first}, {one}.n, {other}.n) as n_a", f"if({first}, {other}.n, {one}.n) as n_b",
+        f"least({one}.after, {other}.after) as after",
+    )
 
 
 def _links(docs: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets that are alike, out of rows that name a pair once for
-    each prefix shingle it shares."""
+    """Pairs (``a``, ``b``) of sets that are alike, out of rows of ``_pairs`` that name a pair
+    once for each prefix shingle it shares."""
     spark = docs.sparkSession
-    rest = "{0} - ({0} - ceil(0.75 * {0}) + 1)"
+    # Past the last shared shingle that counts, the smaller rest bounds what else is shared.
     pairs = (
-        shared.groupBy("a", "b").agg(F.count("*").alias("common"))
-        .join(sets.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("first_id").alias("doc_a")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("first_id").alias("doc_b")), "b")
-        .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-        .where(f"7 * (common + greatest({rest.format('n_a')}, {rest.format('n_b')})) >= 3 * (n_a + n_b)")
+        shared.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"), F.min("after").alias("after"))
+        .where(ENOUGH.format("common + after"))
+        .join(sets.select(F.col("set_id").alias("a"), F.col("first_id").alias("doc_a")), "a")
+        .join(sets.select(F.col("set_id").alias("b"), F.col("first_id").alias("doc_b")), "b")
     )
     pairs = materialize(spark, pairs, "candidate-pairs")
     needed = pairs.select(F.col("doc_a").alias("doc_id")).unionByName(pairs.select(F.col("doc_b").alias("doc_id")))
@@ -147,27 +181,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = each.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     sets = materialize(spark, sets, "distinct-sets")
 
-    hubs = [f"hub_{i}" for i in range(len(HUB_BITS))]
-    least = [F.min(F.col("set_id").bitwiseXOR(F.lit(bits))).bitwiseXOR(F.lit(bits)) for bits in HUB_BITS]
-    index = _index(docs, counts)
-    shared = index.groupBy("shingle").agg(*[hub.alias(name) for hub, name in zip(least, hubs, strict=True)])
-    shared = materialize(spark, shared.where(f"{hubs[0]} <> {hubs[-1]}"), "shared-shingles")
-    postings = materialize(spark, index.join(shared.hint("merge"), "shingle").distinct(), "postings")
-
-    spokes = postings.select("shingle", "set_id", F.explode(F.array_distinct(F.array(*hubs))).alias("hub"))
-    pair = [F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")]
-    links = _links(docs, sets, spokes.where("set_id <> hub").select("shingle", *pair).distinct())
+    postings = _postings(_index(docs, counts))
+    own = F.struct("set_id", "n", "after").alias("own")
+    spokes = postings.select(own, F.transform("hubs", lambda h: h.set_id).alias("all"), F.explode("hubs").alias("hub"))
+    # Two hubs meet once.
+    spokes = spokes.where("own.set_id < hub.set_id or not array_contains(all, own.set_id)")
+    links = _links(docs, sets, _pairs(spokes, "own", "hub"))
 
     linked = components(links)
-    member = postings.select("shingle", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
-    member = materialize(spark, member.select("shingle", "set_id", F.coalesce("component", "set_id").alias("part")), "members")
+    member = postings.drop("hubs").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
+    member = materialize(spark, member.select("shingle", own, F.coalesce("component", "set_id").alias("part")), "members")
     parts = member.groupBy("shingle", "part").agg(F.count("*").alias("n"))
     main = parts.groupBy("shingle").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
     main = materialize(spark, main.where("parts > 1").select("shingle", "main"), "main-parts")
     inside = member.join(main, "shingle")
-    outside = inside.where("part <> main").select("shingle", F.col("set_id").alias("own"), F.col("part").alias("own_part"))
-    open_pairs = inside.join(outside, "shingle").where("part <> own_part and (part = main or set_id < own)")
-    rest = _links(docs, sets, open_pairs.select(F.least("set_id", "own").alias("a"), F.greatest("set_id", "own").alias("b")))
+    outside = inside.where("part <> main").select("shingle", F.col("own").alias("other"), F.col("part").alias("other_part"))
+    open_pairs = inside.join(outside, "shingle").where("part <> other_part and (part = main or own.set_id < other.set_id)")
+    rest = _links(docs, sets, _pairs(open_pairs, "own", "other"))
 
     grouped = components(links.unionByName(rest))
     each = each.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
