@@ -214,11 +214,10 @@ def load_files_to_parquet(
     if todo:
         # Lines are numbered once and kept; the cleaning plan reads them several times.
         with staged_copy(spark, read_plain_lines(spark, landing_root, [p for p, _ in todo]), "plain-lines") as lines:
-            seen = {r[0] for r in lines.where(F.col("line_no") == 0).select("feed_file").distinct().collect()}
-            failed = {p for p, _ in todo if p not in seen}
+            failed = {r[0] for r in failed_archives(lines).collect()}
             for p in sorted(failed):
                 log.warning("could not read %s; skipped", p)
-            rows = clean(delimited.plain_file_rows(lines), thresholds)
+            rows = clean(delimited.plain_file_rows(readable_lines(lines)), thresholds)
             out = _conform(rows).withColumn(FILE_KEY, F.col("feed_file"))
             _write(_spread(out, FILE_KEY), output_root, [FILE_KEY])
     counts = _counts(spark, output_root, FILE_KEY, [p for p, _ in todo])
@@ -353,7 +352,7 @@ def read_batched_outputs(spark: SparkSession, output_root: str) -> DataFrame:
 
 TABLE_KEY = "table_name"
 # Tells apart archives of one name in different folders, whose rows share a table.
-ARCHIVE_KEY = "archive_id"
+TABLE_ARCHIVE_KEY = "archive_id"
 
 
 def table_name(archive_path: str) -> str:
@@ -413,11 +412,11 @@ def load_archives_to_table(
                 thresholds,
                 scope=("feed_file", "member"),
             )
-            out = _conform(rows).withColumns({TABLE_KEY: _table_name_col("feed_file"), ARCHIVE_KEY: F.md5("feed_file")})
+            out = _conform(rows).withColumns({TABLE_KEY: _table_name_col("feed_file"), TABLE_ARCHIVE_KEY: F.md5("feed_file")})
             _write(
-                out.repartition(TABLE_KEY, ARCHIVE_KEY, "member", F.floor(F.col("line_no") / ROWS_PER_WRITE_TASK)),
+                out.repartition(TABLE_KEY, TABLE_ARCHIVE_KEY, "member", F.floor(F.col("line_no") / ROWS_PER_WRITE_TASK)),
                 data_root,
-                [TABLE_KEY, ARCHIVE_KEY, "member"],
+                [TABLE_KEY, TABLE_ARCHIVE_KEY, "member"],
             )
             # Rows per member counted from what was written, not by cleaning twice.
             stored = spark.read.parquet(data_root).select("feed_file", F.col("member").cast("string"))

@@ -4,8 +4,9 @@ Both readers return the shape of the ``feed_lines`` table,
 ``(feed_file, member, line_no, line)``, with ``feed_file`` relative to the landing
 root and line 0 the header, so every downstream operator is shared.
 
-Plain files are read with Spark's text source, split across tasks like any large
-file. Line numbers come from the position inside each file split plus the line
+Plain files are read in byte ranges, so large ones are split across tasks. Spark's text
+source is not used: it passes over names that start with ``_`` or ``.`` and takes brackets
+in a name for a pattern. Line numbers come from the position inside each file split plus the line
 count of earlier splits of the same file; the per-split counts form a small
 table, so no task ever sees a whole file.
 
@@ -18,6 +19,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,42 +34,96 @@ LINE_SCHEMA = "feed_file string, member string, line_no bigint, line string"
 ARCHIVE_FORMAT = "scorelens_targz"
 
 
-def relative_to(root: str) -> str:
-    return root.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
+def _store(root: str):
+    """File system of a landing root and the root's path in it; ``file:``, ``hdfs:``, ``s3a:``
+    and plain local roots."""
+    from pyarrow import fs
+
+    if "://" not in root or root.startswith("file:"):
+        local = root.removeprefix("file:")
+        return fs.LocalFileSystem(), "/" + local.lstrip("/") if local != root else root
+    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+
+
+def _range_lines(file, start: int, end: int) -> list[bytes]:
+    """The lines that begin in a byte range of an open file."""
+    before = max(start - 1, 0)
+    file.seek(before)
+    data = file.read(end - before)
+    first = data.find(b"\n") + 1 if start else 0
+    if first == len(data) or (start and not first):
+        return []
+    parts = [data[first:]]
+    while not parts[-1].endswith(b"\n"):
+        more = file.read(1 << 20)
+        if not more:
+            break
+        parts.append(more[: more.find(b"\n") + 1] or more)
+    text = b"".join(parts)
+    return (text if start else text.removeprefix(b"\xef\xbb\xbf")).removesuffix(b"\n").split(b"\n")
+
+
+def _range_reader(root: str):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["feed_file", "_start", "_place", "line", "error"]
+        as_text = pc.CastOptions(target_type=pa.string(), allow_invalid_utf8=True)
+        for batch in batches:
+            for row in batch.to_pylist():
+                lines, error = [], None
+                try:
+                    store, base = _store(root)
+                    with store.open_input_file(f"{base.rstrip('/')}/{row['path']}") as file:
+                        lines = _range_lines(file, row["start"], row["end"])
+                except Exception as exc:  # an unreadable file is reported, not fatal
+                    lines, error = [None], f"{type(exc).__name__}: {exc}"
+                for at in range(0, len(lines), 50_000):
+                    part = lines[at : at + 50_000]
+                    n = len(part)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([row["path"]] * n, pa.string()),
+                            pa.array([row["start"]] * n, pa.int64()),
+                            pa.array(range(at, at + n), pa.int64()),
+                            pc.cast(pa.array(part, pa.binary()), options=as_text),
+                            pa.array([error] * n, pa.string()),
+                        ],
+                        names,
+                    )
+
+    return read
+
+
+def _ranges(spark: SparkSession, root: str, paths: Sequence[str]) -> list[tuple[str, int, int]]:
+    """Byte ranges of the files; one that cannot be looked up gets a range that reports it."""
+    size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    store, base = _store(root)
+    found = store.get_file_info([f"{base.rstrip('/')}/{p}" for p in paths])
+    return [(p, at, at + size) for p, info in zip(paths, found, strict=True) for at in range(0, info.size or 1, size)]
 
 
 def read_plain_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """Lines of plain text files (paths relative to ``root``), split on '\\n' only,
-    so a carriage return stays at the end of its line. The text source drops a
-    leading UTF-8 byte-order mark."""
+    so a carriage return stays at the end of its line. A leading UTF-8 byte-order mark is
+    dropped; an empty file has one empty line, its header.
+
+    Adds ``error``: a file that cannot be read has a row with the error, and callers skip
+    all of that file.
+    """
     if not paths:
-        return spark.createDataFrame([], LINE_SCHEMA)
-    base = root.rstrip("/")
-    text = (
-        spark.read.option("lineSep", "\n")
-        .option("ignoreCorruptFiles", "true")
-        .text([f"{base}/{p}" for p in paths])
-    )
-    prefix = relative_to(root)
-    staged = text.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    # One row per file split: its first position and line count.
-    splits = staged.groupBy("_path", "_block").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = staged.join(splits.select("_path", "_block", "_first", "_before"), ["_path", "_block"])
-    start = F.instr(F.col("_path"), prefix) + F.lit(len(prefix))
-    return numbered.select(
-        F.substring(F.col("_path"), start, F.lit(1 << 30)).alias("feed_file"),
+        return spark.createDataFrame([], LINE_SCHEMA + ", error string")
+    ranges = _ranges(spark, root, paths)
+    tasks = spark.createDataFrame(ranges, "path string, start long, end long").repartitionByRange(len(ranges), "path", "start")
+    staged = tasks.mapInArrow(_range_reader(root), "feed_file string, _start long, _place long, line string, error string")
+    # One row per byte range: how many lines begin in the earlier ranges of its file.
+    earlier = Window.partitionBy("feed_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = staged.groupBy("feed_file", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.select("feed_file", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return staged.join(counts, ["feed_file", "_start"]).select(
+        "feed_file",
         F.lit(None).cast("string").alias("member"),
-        (F.col("_before") + F.col("_pos") - F.col("_first")).alias("line_no"),
+        (F.col("_before") + F.col("_place")).alias("line_no"),
         "line",
+        "error",
     )
 
 
@@ -139,15 +196,12 @@ class _TarGzReader(DataSourceReader):
     def read(self, partition) -> Iterator[tuple]:
         import tarfile
 
-        from pyarrow import fs
-
         rel = partition.path
-        full = f"{self.root}/{rel}"
-        filesystem, location = fs.FileSystem.from_uri(full if "://" in full else "file://" + full)
-        opened = filesystem.open_input_stream(location, compression=None)
         # Lines stream out as they are read, one member at a time; if the archive
         # turns out to be broken, the error row makes callers drop all of it.
         try:
+            store, base = _store(self.root)
+            opened = store.open_input_stream(f"{base.rstrip('/')}/{rel}", compression=None)
             with opened as raw, tarfile.open(fileobj=raw, mode="r|gz") as tar:
                 for info in tar:
                     if not info.isfile():

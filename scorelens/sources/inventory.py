@@ -39,19 +39,15 @@ def inventory(listing: DataFrame) -> DataFrame:
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``: path relative to ``root``, full location, size.
 
-    Listing is distributed by Spark's file index and reads no file content.
-    Spark's listing already hides names starting with '.' or '_'.
+    Lists through the cluster's file system, which hides no names and no empty files;
+    no file content is read.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length")
-    )
-    base = root.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
-    start = F.instr(F.col("path"), base) + F.lit(len(base))
-    return files.select(
-        F.col("path").alias("uri"),
-        F.substring(F.col("path"), start, F.lit(1 << 30)).alias("path"),
-        F.col("length").alias("size_bytes"),
-    )
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    base = folder.toUri().getPath().rstrip("/") + "/"
+    rows = []
+    while files.hasNext():
+        file = files.next()
+        path = file.getPath()
+        rows.append((path.toString(), path.toUri().getPath().removeprefix(base), file.getLen()))
+    return spark.createDataFrame(rows, "uri string, path string, size_bytes long")

@@ -82,6 +82,23 @@ def test_files_load_once_and_rerun_adds_nothing(spark, landing):
     assert loading.union_outputs(spark, []).count() == 0
 
 
+def test_odd_names_empty_and_missing_inputs_stop_no_load(spark):
+    root, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    names = ["_late/a.tsv", "in/_b.tsv", "in/.d.tsv", "in/day[1].tsv", "in/x y.tsv", "in/50%20#.tsv"]
+    for name in names:
+        _write(root, name, [HEAD, "100\tA\t5\tTrue\t2025-03-02 10:00:00\tr1"])
+    _write(root, "in/empty.tsv", [])
+    _tar(os.path.join(root, "in/a b.tar.gz"), [("p.tsv", [HEAD, "100\tA\t5\tTrue\t2025-03-02 10:00:00\tr1"])])
+    found = loading.discover(spark, "file:" + root)
+    gone = spark.createDataFrame([("in/gone.tsv", "tsv"), ("in/gone.tar.gz", "tar.gz")], "path string, kind string")
+    inputs = found.unionByName(gone)
+    report = {r.path: (r.rows_written, r.status) for r in loading.load_files_to_parquet(spark, "file:" + root, out, inputs=inputs).collect()}
+    assert report == {**dict.fromkeys(names, (1, "loaded")), "in/empty.tsv": (0, "loaded"), "in/gone.tsv": (0, "failed")}
+    assert sorted(r.feed_file for r in loading.read_file_outputs(spark, out).collect()) == sorted(names)
+    archives = loading.load_archives_partitioned(spark, "file:" + root, out + "/archives", inputs=inputs).collect()
+    assert {r.path: r.status for r in archives} == {"in/a b.tar.gz": "loaded", "in/gone.tar.gz": "failed"}
+
+
 def test_archives_partitioned_prunes_and_reports(spark, landing):
     out = tempfile.mkdtemp(prefix="out-")
     report = {r.path: (r.rows_written, r.status) for r in loading.load_archives_partitioned(spark, landing, out).collect()}

@@ -93,7 +93,7 @@ def test_plain_reader_numbers_lines_across_splits(spark):
         got = {(r.feed_file, r.line_no): r.line for r in lines.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    # The text source drops a leading byte-order mark, as the header rule asks.
+    # A leading byte-order mark is dropped, as the header rule asks.
     expected = {("in/big.tsv", i): t.removeprefix("\ufeff") for i, t in enumerate(texts)}
     expected.update({("in/small.txt", 0): "a", ("in/small.txt", 1): "", ("in/small.txt", 2): "b"})
     assert got == expected
