@@ -156,8 +156,8 @@ def _links(docs: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([marks, lists], ["set_id", "shingles"])
 
     texts = docs.select("doc_id", "text").join(needed.distinct().hint("merge"), "doc_id", "left_semi")
-    found = texts.mapInArrow(gather, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
-    found = materialize(spark, found, "compared-sets")
+    # Each set comes from one document; a repeated row only repeats its links.
+    found = materialize(spark, texts.mapInArrow(gather, "set_id long, shingles array<long>"), "compared-sets")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     alike = (
         pairs.join(found.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
