@@ -1,10 +1,17 @@
 """Encode texts as SentencePiece ids with a lattice of pieces, and decode them.
 
 No piece of a table spans the end of a word, so a text is coded word by word and each
-different word once a task. The words' substrings up to the longest piece are joined to
-the piece table; the matches are the edges of a lattice over each word, and a fold over
-its positions keeps the best path to each (Viterbi). All words of a batch are handled
-together in arrays. Characters without a piece become their UTF-8 bytes.
+different word once a task. Tables come in two kinds:
+
+* Pieces with likelihoods. The words' substrings up to the longest piece are matched with
+  the table; the matches are the edges of a lattice over each word, and a fold over its
+  positions keeps the best path to each (Viterbi), for all words of a batch together.
+* Pieces with ranks (byte-pair merges). Neighbouring parts of a word that form a piece are
+  merged, the best rank first. The best path of the lattice can be another one, so such
+  words are merged one by one.
+
+Both give the ids that the SentencePiece library gives. Characters without a piece become
+their UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -12,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -24,12 +32,12 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Words remembered by one task before it starts afresh, and texts coded at a time.
 MOST_WORDS = 300_000
 STEP = 500
-# Above the number of merges of any table.
-MERGE_COST = 100_000.0
+# Characters from which a queue finds the next merge sooner than a look at all of them.
+LONG_WORD = 100
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # A word with the spaces before it, or one line end.
 _WORDS = re.compile(r" *[^ \n]+|\n| +")
-_NO_PATH = np.float32(-np.inf)
+_NO_PATH = float("-inf")
 
 
 def default_model() -> str:
@@ -51,6 +59,46 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
 
 
+def merged_parts(word: str, scores: dict[str, float]) -> list[str]:
+    """Cut a word into characters and merge neighbours that form a piece, the best score
+    first and the leftmost of equals, until none do."""
+    if len(word) > LONG_WORD:
+        return _merged_long(word, scores)
+    parts = [*word]
+    joined = [scores.get(word[i : i + 2], _NO_PATH) for i in range(len(word) - 1)]
+    while joined and (best := max(joined)) > _NO_PATH:
+        i = joined.index(best)
+        del joined[i]
+        parts[i] += parts.pop(i + 1)
+        if i < len(joined):
+            joined[i] = scores.get(parts[i] + parts[i + 1], _NO_PATH)
+        if i:
+            joined[i - 1] = scores.get(parts[i - 1] + parts[i], _NO_PATH)
+    return parts
+
+
+def _merged_long(word: str, scores: dict[str, float]) -> list[str]:
+    """The same with a queue of possible merges, whose time grows little faster than the word."""
+    size = len(word)
+    # For the start of each part: its end (0 once it belongs to another), and the part before.
+    end, before = [*range(1, size + 1)], [*range(-1, size - 1)]
+    waiting = [(-scores[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in scores]
+    heapify(waiting)
+    while waiting:
+        _, start, stop = heappop(waiting)
+        middle = end[start]
+        if not middle or middle >= stop or end[middle] != stop:
+            continue
+        end[start], end[middle] = stop, 0
+        if stop < size:
+            before[stop] = start
+            if (pair := word[start : end[stop]]) in scores:
+                heappush(waiting, (-scores[pair], start, end[stop]))
+        if start and (pair := word[before[start] : stop]) in scores:
+            heappush(waiting, (-scores[pair], before[start], stop))
+    return [word[i:stop] for i, stop in enumerate(end) if stop]
+
+
 class PieceTable:
     """Pieces with ids and scores, by length; small enough to go with every task."""
 
@@ -65,15 +113,14 @@ class PieceTable:
         self.byte_ids = np.array([i for i in ids if model.pieces[i].type == kinds.BYTE])
         plain = [i for i in ids if model.pieces[i].type in (kinds.NORMAL, kinds.USER_DEFINED)]
         scores = {i: model.pieces[i].score for i in plain}
-        if model.trainer_spec.model_type == TrainerSpec.BPE:
-            # Such scores are places in a list of merges, not likelihoods: the fewest pieces
-            # win, and the scores decide between equally many.
-            scores = {i: max(score, -MERGE_COST) - MERGE_COST for i, score in scores.items()}
         # The model writes a space as a mark. Here it stays a space, so that the mark itself,
         # if it stands in a text, becomes bytes and comes back.
         texts = {i: model.pieces[i].piece.replace(SPACE, " ") for i in plain}
         if any("\n" in x or " " in x.lstrip(" ") for x in texts.values()):
             raise ValueError("a piece of the table spans the end of a word")
+        self.merges = model.trainer_spec.model_type == TrainerSpec.BPE
+        self.scores = {texts[i]: score for i, score in scores.items()}
+        self.ids = {text: i for i, text in texts.items()}
         self.pieces = [texts.get(i, "").encode() for i in ids]
         for byte, i in enumerate(self.byte_ids):
             self.pieces[i] = bytes([byte])
@@ -105,6 +152,17 @@ class PieceTable:
         return scores, ids
 
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """The ids of each word."""
+        return [*map(self._merge, words)] if self.merges else self.best_paths(words)
+
+    def _merge(self, word: str) -> tuple[int, ...]:
+        parts = merged_parts(word, self.scores)
+        return tuple(chain.from_iterable((self.ids[x],) if x in self.ids else self._bytes(x) for x in parts))
+
+    def _bytes(self, character: str) -> tuple[int, ...]:
+        return tuple(self.byte_ids[list(character.encode())].tolist())
+
+    def best_paths(self, words: list[str]) -> list[tuple[int, ...]]:
         """The best path of each word; of equally good ones the one whose last piece is longest."""
         sizes = np.array([len(w) for w in words], dtype=np.int64)
         first = np.cumsum(sizes) - sizes
@@ -133,7 +191,7 @@ class PieceTable:
                 length = int(last[begin + end - 1])
                 end -= length
                 piece = int(ids[length, begin + end])
-                path.append((piece,) if piece >= 0 else tuple(self.byte_ids[list(word[end].encode())].tolist()))
+                path.append((piece,) if piece >= 0 else self._bytes(word[end]))
             out.append(tuple(chain.from_iterable(reversed(path))))
         return out
 

@@ -34,17 +34,40 @@ def test_best_paths_equal_brute_force(table):
         return max([*tails, *([] if word[0] in scores else [float(table.unknown) + best(word[1:])])])
 
     texts = [w for t in TEXTS for w in t.replace("\n", " ").split(" ") if len(w) < 12]
-    for word, path in zip(texts, table.encode_words(texts), strict=True):
+    for word, path in zip(texts, table.best_paths(texts), strict=True):
         if all(i not in table.byte_ids for i in path):
             assert sum(scores[table.pieces[i].decode()][0] for i in path) == best(word)
 
 
-def test_common_words_are_coded_as_by_the_library(table):
+def test_texts_are_coded_as_by_the_library(table):
     from sentencepiece import SentencePieceProcessor
 
     library = SentencePieceProcessor(model_file=pieces.default_model())
-    for text in ("The quick brown fox jumps over the lazy dog.", "These are plain English words and nothing else", "漢字\n é"):
-        assert table.encode([text], {}).to_pylist()[0] == library.encode(text)
+    # One word of many characters takes the way for long words.
+    long_words = ["a" * 5_000, "".join(words(3, 400)), "é漢" * 300]
+    texts = [t for t in [*TEXTS, *long_words] if pieces.SPACE not in t]
+    assert table.encode(texts, {}).to_pylist() == library.encode(texts)
+
+
+def test_likelihood_tables_take_the_best_path(tmp_path):
+    """A small table made up for the test, coded by the library and by the lattice."""
+    from sentencepiece import SentencePieceProcessor
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+    model = ModelProto()
+    with open(pieces.default_model(), "rb") as file:
+        model.ParseFromString(file.read())
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    plain = [p for p in model.pieces if p.type == ModelProto.SentencePiece.NORMAL]
+    for place, piece in enumerate(plain):
+        piece.score = -5.0 - (place * 7919 % 10_007) / 1_000
+    path = tmp_path / "likelihoods.model"
+    path.write_bytes(model.SerializeToString())
+    table, library = pieces.PieceTable(str(path)), SentencePieceProcessor(model_file=str(path))
+    scores = [p.score for p in model.pieces]
+    for text in [" ".join(words(i, 100)) for i in range(5)]:
+        mine, theirs = table.encode([text], {}).to_pylist()[0], library.encode(text)
+        assert abs(sum(scores[i] for i in mine) - sum(scores[i] for i in theirs)) < 1e-2
 
 
 def test_texts_come_back(spark, table):
