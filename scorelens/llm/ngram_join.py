@@ -132,19 +132,9 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets that are alike, out of rows of ``_pairs`` that name a pair
-    once for each prefix shingle it shares."""
-    spark = docs.sparkSession
-    # Past the last shared shingle that counts, the smaller rest bounds what else is shared.
-    pairs = (
-        shared.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"), F.min("after").alias("after"))
-        .where(ENOUGH.format("common + after"))
-        .join(sets.select(F.col("set_id").alias("a"), F.col("first_id").alias("doc_a")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("first_id").alias("doc_b")), "b")
-    )
-    pairs = materialize(spark, pairs, "candidate-pairs")
-    needed = pairs.select(F.col("doc_a").alias("doc_id")).unionByName(pairs.select(F.col("doc_b").alias("doc_id")))
+def _shared_sets(docs: DataFrame, sets: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``shingles`` of every set that shares an indexed one, each from one document. Both
+    searches for links compare these, so the texts move once."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,16 +145,25 @@ def _links(docs: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
             marks = pa.array([set_identifier(x) for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([marks, lists], ["set_id", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(needed.distinct().hint("merge"), "doc_id", "left_semi")
-    # Each set comes from one document; a repeated row only repeats its links.
-    found = materialize(spark, texts.mapInArrow(gather, "set_id long, shingles array<long>"), "compared-sets")
+    owners = sets.join(postings.select("set_id").distinct(), "set_id").select(F.col("first_id").alias("doc_id"))
+    texts = docs.select("doc_id", "text").join(owners.hint("merge"), "doc_id", "left_semi")
+    # A repeated row only repeats its links.
+    return materialize(docs.sparkSession, texts.mapInArrow(gather, "set_id long, shingles array<long>"), "compared-sets")
+
+
+def _links(found: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of the sets ``found`` that are alike, out of rows of ``_pairs`` that
+    name a pair once for each prefix shingle it shares."""
+    # Past the last shared shingle that counts, the smaller rest bounds what else is shared.
+    pairs = shared.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"), F.min("after").alias("after"))
+    pairs = materialize(found.sparkSession, pairs.where(ENOUGH.format("common + after")), "candidate-pairs")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     alike = (
         pairs.join(found.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
         .join(found.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
         .where(100 * common >= 75 * (F.col("n_a") + F.col("n_b") - common))
     )
-    return materialize(spark, alike.select("a", "b"), "links")
+    return materialize(found.sparkSession, alike.select("a", "b"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -182,11 +181,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = materialize(spark, sets, "distinct-sets")
 
     postings = _postings(_index(docs, counts))
+    found = _shared_sets(docs, sets, postings)
     own = F.struct("set_id", "n", "after").alias("own")
     spokes = postings.select(own, F.transform("hubs", lambda h: h.set_id).alias("all"), F.explode("hubs").alias("hub"))
     # Two hubs meet once.
     spokes = spokes.where("own.set_id < hub.set_id or not array_contains(all, own.set_id)")
-    links = _links(docs, sets, _pairs(spokes, "own", "hub"))
+    links = _links(found, _pairs(spokes, "own", "hub"))
 
     linked = components(links)
     member = postings.drop("hubs").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -197,7 +197,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     inside = member.join(main, "shingle")
     outside = inside.where("part <> main").select("shingle", F.col("own").alias("other"), F.col("part").alias("other_part"))
     open_pairs = inside.join(outside, "shingle").where("part <> other_part and (part = main or own.set_id < other.set_id)")
-    rest = _links(docs, sets, _pairs(open_pairs, "own", "other"))
+    rest = _links(found, _pairs(open_pairs, "own", "other"))
 
     grouped = components(links.unionByName(rest))
     each = each.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
