@@ -79,19 +79,12 @@ def report_wide(rates: DataFrame, rule_codes: Sequence[str]) -> DataFrame:
     Columns are ``<rule>_ヒット数`` and ``<rule>_ヒット率`` ordered by (rule, measure),
     then ``取引量``; the pivot gets the vocabulary so it needs no discovery pass.
     """
-    wide = rates.groupBy("time_hour").pivot("rule", list(rule_codes)).agg(
-        F.first("hit_count").alias("hits"), F.first("hit_rate").alias("rate"), F.first("txn_count").alias("n")
+    wide = rates.groupBy("time_hour", "txn_count").pivot("rule", list(rule_codes)).agg(
+        F.first("hit_count").alias("hits"), F.first("hit_rate").alias("rate")
     )
-    volume = F.greatest(*[F.col(f"{r}_n") for r in rule_codes]) if len(rule_codes) > 1 else F.col(
-        f"{rule_codes[0]}_n"
-    )
-    cols = [F.col("time_hour")]
-    for r in sorted(rule_codes, key=rule_sort_key):
-        cols += [F.col(f"{r}_hits").alias(f"{r}_ヒット数"), F.col(f"{r}_rate").alias(f"{r}_ヒット率")]
-    cols.append(volume.alias("取引量"))
-    return wide.select(*cols)
-
-
-def rule_sort_key(code: str):
-    """Codes sort by text, like the report's two-level column index."""
-    return code
+    columns = [
+        F.col(f"{rule}_{measure}").alias(f"{rule}_{title}")
+        for rule in sorted(rule_codes)
+        for measure, title in (("hits", "ヒット数"), ("rate", "ヒット率"))
+    ]
+    return wide.select("time_hour", *columns, F.col("txn_count").alias("取引量"))

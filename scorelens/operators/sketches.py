@@ -1,66 +1,19 @@
-"""Frequent values in bounded memory (mergeable Misra-Gries summaries).
-
-Each task folds its rows, one Arrow batch at a time, into at most ``k`` counters:
-batch counts are added, and whenever more than ``k`` counters remain, the
-(k+1)-th largest count is subtracted from all and non-positive ones dropped.
-The per-task summaries (k rows each) are then summed by one small aggregation.
-Every estimate undercounts by at most N/(k+1) for N rows (Agarwal et al.,
-"Mergeable Summaries", PODS 2012); null is counted exactly on the side.
-"""
+"""Frequent values in bounded memory, from Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Executors receive this module's code with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Counters per task: estimates are within N / 2001 (0.05 % of the rows).
-DEFAULT_COUNTERS = 2000
-
-
-def _summarise(k: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            values = batch["value"].dropna()
-            if values.empty:
-                continue
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"value": counters.index.astype(object), "n": counters.to_numpy(dtype="int64")})
-
-    return fold
-
-
-def frequent_values(df: DataFrame, column: str, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Estimated counts ``(value, n)`` of the frequent non-null values of ``column``
-    plus one exact row for null; each estimate is at most N/(k+1) below the truth."""
-    values = df.select(F.col(column).cast("string").alias("value"))
-    summaries = values.mapInPandas(_summarise(k), "value string, n long")
-    merged = summaries.groupBy("value").agg(F.sum("n").alias("n"))
-    nulls = values.agg(F.count_if(F.col("value").isNull()).alias("n")).where(F.col("n") > 0).select(
-        F.lit(None).cast("string").alias("value"), "n"
-    )
-    return merged.unionByName(nulls)
+# Values each sketch remembers: counts are then off by less than 0.05 % of the rows.
+TRACKED_VALUES = 10_000
 
 
-def approx_top(df: DataFrame, column: str, n: int = 5, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Up to ``n`` values ranked by estimated count (ties by smaller value, null last)."""
-    est = frequent_values(df, column, k)
-    order = [F.col("n").desc(), F.col("value").asc_nulls_last()]
-    top = est.orderBy(*order).limit(n)
+def approx_top(df: DataFrame, column: str, n: int = 5, tracked: int = TRACKED_VALUES) -> DataFrame:
+    """Up to ``n`` values (null is one) ranked by estimated count, ties by smaller value, null last."""
+    found = df.select(F.col(column).alias("value")).agg(F.expr(f"approx_top_k(value, {n}, {tracked})").alias("top"))
     # The window sees at most ``n`` rows.
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        F.col("value").alias(column),
-        F.col("n").cast("bigint").alias("n"),
+    order = Window.orderBy(F.col("count").desc(), F.col("item").asc_nulls_last())
+    return found.selectExpr("inline(top)").select(
+        F.row_number().over(order).alias("rank"), F.col("item").alias(column), F.col("count").alias("n")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.functions.bands import LOAD_THRESHOLDS, load_band
@@ -108,8 +108,16 @@ def shifted_scores(spark: SparkSession, folder: str, adj: int = 250) -> DataFram
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """The first ``n`` cleaned rows in (feed_file, line_no) order."""
-    return cleaned_feed(spark, folder).orderBy("feed_file", "line_no").limit(n)
+    """The first ``n`` cleaned rows in (feed_file, line_no) order.
+
+    All earlier rows of a file are among the first rows too, so only these are filled.
+    """
+    rows = cleaning.fill_and_parse(feed_without_empty_rows(spark, folder))
+    first = rows.orderBy("feed_file", "line_no").limit(n)
+    # The window runs over at most ``n`` rows.
+    so_far = Window.partitionBy("feed_file").orderBy("line_no")
+    filled = first.withColumn("EVENT_TIME", F.last("EVENT_TIME", ignorenulls=True).over(so_far))
+    return cleaning.add_band_and_month(filled)
 
 
 # ---------------------------------------------------------------------------

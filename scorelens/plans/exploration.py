@@ -147,7 +147,7 @@ def dashboard_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows and rows left after the dashboard filter, in one pass."""
-    rows = dashboard_rows(spark, folder)
+    rows = rebanded(cleaned_feed_unfilled(spark, folder))
     kept = filters.member_of(F.col("is_fraud"), DASHBOARD_FLAGS) & filters.member_of(
         F.col("score_level"), DASHBOARD_LEVELS
     )
@@ -157,7 +157,7 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows of the two most frequent categories in the high band, matched as text."""
     rows = cleaned_feed(spark, folder)
-    picks = [r[0] for r in explore.top_values(rows, "string_col_0", 2).select("string_col_0").collect()]
+    picks = [r[0] for r in explore.top_values(cleaned_feed_unfilled(spark, folder), "string_col_0", 2).select("string_col_0").collect()]
     return filters.where_text_in(rows, {"string_col_0": picks, "score_level": ["high"]})
 
 
@@ -170,12 +170,12 @@ def where_columns_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, folder: str, column: str = "string_col_0") -> DataFrame:
     """Sorted distinct values of a column for a picker, at most 500."""
-    return filters.distinct_values(cleaned_feed(spark, folder), column)
+    return filters.distinct_values(cleaned_feed_unfilled(spark, folder), column)
 
 
 def column_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Roles of the cleaned table's columns."""
-    return column_roles(spark, cleaned_feed(spark, folder))
+    return column_roles(spark, cleaned_feed_unfilled(spark, folder))
 
 
 def parquet_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,5 +333,5 @@ WHERE score_level = 'high'
 
 
 def approx_category_top(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated five most frequent raw categories, in bounded memory per task."""
+    """Estimated five most frequent raw categories (null is one), in bounded memory per task."""
     return sketches.approx_top(feed(spark, folder), "string_col_0", 5)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from scorelens.functions.parsing import INTEGER_PATTERN
 from scorelens.operators.clean import clean
-from scorelens.operators.totals import empty_top_list
 from scorelens.plans.cleaning import PARSED_TIME_SQL
 from scorelens.sources import delimited, inventory
 from scorelens.tables import FEED_FILES, FEED_LINES, read_table
@@ -126,7 +125,7 @@ def archive_totals(raw_lines: DataFrame) -> DataFrame:
         "feed_file",
         F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce("numeric_sums", F.create_map().cast("map<string,bigint>")).alias("numeric_sums"),
-        F.coalesce("top_categories", empty_top_list()).alias("top_categories"),
+        F.coalesce("top_categories", F.array().cast("array<struct<string_col_0:string,n:bigint>>")).alias("top_categories"),
     )
 
 

@@ -41,8 +41,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-# Cleaned columns each session reads; only these are written. A session that
-# does not read EVENT_TIME skips the time fill altogether (Catalyst prunes it).
+# Cleaned columns each session reads; only these are written.
 SCORE_REPORT_COLUMNS = list(
     dict.fromkeys(["feed_file", "line_no", "SCORE", "EVENT_VALUE", "is_fraud", "score_level", *PROFILED_COLUMNS])
 )
@@ -52,8 +51,10 @@ EXPLORATION_COLUMNS = ["SCORE", "string_col_0", "EVENT_VALUE", "is_fraud", "EVEN
 
 def cleaned_once(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The cleaned feed (or the named columns of it) written once to the shared
-    checkpoint folder and read back, for sessions that ask many questions of it."""
-    rows = clean(read_table(spark, folder, TXN_FEED))
+    checkpoint folder and read back, for sessions that ask many questions of it.
+    Times are filled only for sessions that read them."""
+    timed = columns is None or not {"EVENT_TIME", "event_month"}.isdisjoint(columns)
+    rows = clean(read_table(spark, folder, TXN_FEED), fill="ffill" if timed else "none")
     if columns is not None:
         rows = rows.select(*columns)
     return materialize(spark, rows, "cleaned")

@@ -53,9 +53,12 @@ def read_rule_report(spark: SparkSession, folder: str, path: str) -> DataFrame:
     return read_tsv(spark, path, rule_report_wide(spark, folder).schema)
 
 
-def rule_flag_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows with one 0/1 column per rule-book rule."""
-    codes = rule_codes(spark, folder)
+def rule_flag_columns(spark: SparkSession, folder: str, observed: bool = False) -> DataFrame:
+    """Raw rows with one 0/1 column per rule-book rule; with ``observed`` also one for each
+    code that fired but is not in the book."""
+    codes = set(rule_codes(spark, folder))
+    if observed:
+        codes.update(r.rule for r in rule_long(spark, folder).select("rule").distinct().collect())
     return rules.rule_flags(feed(spark, folder), sorted(codes))
 
 

@@ -54,14 +54,6 @@ def header_type(name: Column) -> Column:
     )
 
 
-def column_type(name: str) -> str:
-    if name in ("SCORE", "EVENT_VALUE") or name.startswith("numeric_col_"):
-        return "bigint"
-    if name == "is_correct_label":
-        return "boolean"
-    return "string"
-
-
 def file_name(lines: DataFrame) -> Column:
     return F.coalesce(F.col("member"), F.col("feed_file"))
 

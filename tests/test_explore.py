@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from scorelens.functions.rules import rule_tokens
 from scorelens.operators import crosstab, evaluate, explore, filters, rules, sketches
+from scorelens.operators.discovery import column_roles
+from scorelens.plans import rule_stats
 
 CLEAN = "string_col_0 string, SCORE bigint, EVENT_VALUE bigint, is_fraud boolean, EVENT_TIME timestamp_ntz, score_level string"
 
@@ -121,22 +124,48 @@ def test_text_filter_matches_literally(spark):
 
 
 def test_frequent_values_bound_on_skewed_input(spark):
-    # One value holds a third of the rows; many rare values fill the rest.
+    # One value holds a third of the rows, a few are frequent, and more rare ones than the sketch remembers.
     rnd = random.Random(3)
-    values = ["hot"] * 3000 + [f"v{rnd.randint(0, 400)}" for _ in range(6000)] + [None] * 50
+    values = ["hot"] * 15_000 + [None] * 3_000 + [v for v, n in (("a", 2_000), ("b", 1_500), ("c", 1_200)) for _ in range(n)]
+    values += [f"v{rnd.randint(0, 12_000)}" for _ in range(22_000)]
     rnd.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "c string").repartition(6)
-    k = 40
-    est = {r.value: r.n for r in sketches.frequent_values(df, "c", k).collect()}
-    truth = {}
-    for v in values:
-        truth[v] = truth.get(v, 0) + 1
-    bound = len(values) / (k + 1)
-    for v, n in est.items():
-        assert truth[v] - bound <= n <= truth[v]
-    assert est["hot"] >= 3000 - bound and est[None] == 50
-    top = sketches.approx_top(df, "c", 5, k).collect()
-    assert top[0].c == "hot" and [r.rank for r in top] == [1, 2, 3, 4, 5]
+    top = sketches.approx_top(df, "c", 5).collect()
+    assert [(r.rank, r.c) for r in top] == [(1, "hot"), (2, None), (3, "a"), (4, "b"), (5, "c")]
+    truth = Counter(values)
+    assert all(abs(r.n - truth[r.c]) <= 0.001 * len(values) for r in top)
+    assert sketches.approx_top(df.limit(0), "c").collect() == []
+
+
+def test_rule_columns_have_the_expected_values(spark, tmp_path):
+    # Rule codes and rows are made up for the test; ルール9 is not in the rule book.
+    rows = [("2025-01-01 10:05:00", "ルール1 ルール1 ルール9"), ("2025-01-01 10:59:59", None), ("2025-01-01 11:00:00", "ルール2")]
+    rows = [("day.tsv", line, *row) for line, row in enumerate(rows, start=1)]
+    spark.createDataFrame(rows, "feed_file string, line_no long, EVENT_TIME string, hit_rule string").write.parquet(str(tmp_path / "txn_feed.parquet"))
+    spark.createDataFrame([(1, "ルール1"), (2, "ルール2")], "rule_no int, rule_code string").write.parquet(str(tmp_path / "rule_book.parquet"))
+
+    flags = rule_stats.rule_flag_columns(spark, str(tmp_path)).orderBy("EVENT_TIME")
+    assert flags.columns == ["feed_file", "line_no", "EVENT_TIME", "hit_rule", "ルール1", "ルール2"]
+    assert [tuple(r)[4:] for r in flags.collect()] == [(1, 0), (0, 0), (0, 1)]
+    every = rule_stats.rule_flag_columns(spark, str(tmp_path), observed=True).orderBy("EVENT_TIME")
+    assert every.columns[4:] == ["ルール1", "ルール2", "ルール9"]
+    assert [r["ルール9"] for r in every.collect()] == [1, 0, 0]
+
+    wide = rule_stats.rule_report_wide(spark, str(tmp_path)).orderBy("time_hour")
+    assert wide.columns == ["time_hour", "ルール1_ヒット数", "ルール1_ヒット率", "ルール2_ヒット数", "ルール2_ヒット率", "取引量"]
+    assert [tuple(r)[1:] for r in wide.collect()] == [(1, 0.5, 0, 0.0, 2), (0, 0.0, 1, 1.0, 1)]
+
+
+def test_column_roles(spark):
+    df = spark.createDataFrame([], "SCORE long, string_col_0 string, numeric_col_3 long, score_level string, EVENT_TIME timestamp_ntz, `ルール1` int")
+    assert [tuple(r) for r in column_roles(spark, df).collect()] == [
+        ("SCORE", "bigint", False, False, False, False),
+        ("string_col_0", "string", True, True, False, False),
+        ("numeric_col_3", "bigint", False, True, True, False),
+        ("score_level", "string", False, True, False, False),
+        ("EVENT_TIME", "timestamp_ntz", False, False, False, False),
+        ("ルール1", "int", False, True, False, True),
+    ]
 
 
 def test_five_numbers_interpolate(spark):
