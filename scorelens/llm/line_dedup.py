@@ -1,10 +1,9 @@
 """Remove passages of several lines that stand in more than one place of a corpus.
 
-A text is cut into chunks of whole lines, two at least. The hashes of every two lines in
-a row are rolled together, and a chunk ends where that number is smaller than both its
-neighbours: the same lines give the same cuts wherever they stand, so a passage that
-moved or was inserted is still found.
-Of chunks with the same bytes the first in the corpus stays, the others are removed.
+A repeated passage of two lines or more is a chain of overlapping pairs of neighbouring
+lines that each stand elsewhere too. So every pair is looked up, wherever it stands in
+its text, and both lines of a pair that stood before go: passages of any length go
+whole, whatever is around them. The first place of every line stays.
 """
 
 from __future__ import annotations
@@ -18,87 +17,89 @@ from scorelens.workspace import materialize
 LEAST_LINES = 2
 
 
-def line_chunks(text: Column) -> Column:
-    """A text's chunks in order; joined by line ends they are the text."""
+def text_lines(text: Column) -> Column:
+    """A text's lines in order; joined by line ends they are the text."""
+    return F.split(text, "\n", -1)
 
-    def cut(lines: Column, rolled: Column) -> Column:
-        inner = F.filter(
-            F.sequence(F.lit(1), F.size(lines)),
-            lambda n: (n == F.size(lines))
-            | (
-                (n > 1)
-                & (n < F.size(lines) - 1)
-                & (F.get(rolled, n - 1) < F.get(rolled, n - 2))
-                & (F.get(rolled, n - 1) < F.get(rolled, n))
-            ),
+
+def is_full(line: Column) -> Column:
+    """Whether a line holds more than blanks."""
+    return line.rlike(r"[^\x09-\x0D\x20]")
+
+
+def short_passages(text: Column, n_lines: int) -> Column:
+    """Every run of ``n_lines`` full lines with the blank lines between them: its first and
+    last line, counted from 0, and the SHA-256 of its bytes."""
+
+    def runs(lines: Column, full: Column) -> Column:
+        return F.transform(
+            F.slice(full, 1, F.greatest(F.size(full) - (n_lines - 1), F.lit(0))),
+            lambda begin, i: let(F.get(full, i + (n_lines - 1)), lambda end: F.struct(
+                begin.alias("begin"),
+                end.alias("end"),
+                F.unhex(F.sha2(F.array_join(F.slice(lines, begin + 1, end - begin + 1), "\n"), 256)).alias("mark"),
+            )),
         )
-        return let(inner, lambda ends: F.transform(
-            ends,
-            lambda end, i: let(
-                F.coalesce(F.get(ends, i - 1), F.lit(0)),
-                lambda begin: F.array_join(F.slice(lines, begin + 1, end - begin), "\n"),
-            ),
-        ))
 
-    def roll(hashes: Column) -> Column:
-        return F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
+    def find(lines: Column) -> Column:
+        places = F.filter(F.transform(lines, lambda line, i: F.when(is_full(line), i)), lambda i: i.isNotNull())
+        return let(places, lambda full: runs(lines, full))
 
-    def chunk(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(hashes, roll), lambda rolled: cut(lines, rolled))
+    return let(text_lines(text), find)
 
-    return let(F.split(text, "\n", -1), chunk)
 
+def lines_left(text: Column, gone: Column) -> Column:
+    """The lines outside the spans ``gone``; none if only blank ones are left."""
 
-def full_lines(chunk: Column) -> Column:
-    """The number of lines of a chunk that hold more than blanks."""
-    return F.regexp_count(chunk, F.lit(r"(?m)^.*?[^\x09-\x0D\x20].*?$"))
+    def keep(lines: Column) -> Column:
+        removed = F.flatten(F.transform(gone, lambda span: F.sequence(span["begin"], span["end"])))
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return let(F.transform(left, lambda i: F.get(lines, i)), lambda kept: F.when(F.exists(kept, is_full), kept).otherwise(F.slice(kept, 1, 0)))
 
+    return let(text_lines(text), keep)
 
-def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame:
-    """Replace each text by what is left of it and count its chunks.
 
-    Takes ``doc_id`` and ``text`` and keeps all other columns; ``n_chunks`` and
-    ``n_removed`` are added. Chunks with fewer than ``least_lines`` lines of text always
-    stay. The first place of a chunk is the one with the smallest doc_id, then the
-    earliest in the text; a null doc_id comes last. Rows that repeat both doc_id and
-    text count as one document. Null texts stay null, a text removed whole becomes ''.
+def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame:
+    """Replace each text by what is left of it and count its lines.
+
+    Takes ``doc_id`` and ``text`` and keeps all other columns; ``n_chunks`` (the text's
+    lines) and ``n_removed`` (those removed) are added. A line goes if it lies in a run of
+    ``least_lines`` full lines that also stands earlier: in a text with a smaller doc_id, or
+    further up in the same text; a null doc_id comes last. Blank lines around a
+    removed passage stay, so that the paragraphs next to it stay apart. Rows that repeat both
+    doc_id and text count as one document. Null texts stay null, a text of which only
+    blank lines are left becomes ''.
     """
     spark = docs.sparkSession
     # Rows are told apart by id and text, since ids may repeat.
     place = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    placed = docs.select(*place, F.posexplode(line_chunks(whole_text())).alias("no", "chunk")).where(
-        full_lines(F.col("chunk")) >= least_lines
-    )
-    marks = [F.xxhash64(F.lit(seed), "chunk").alias(name) for seed, name in ((1, "a"), (2, "b"))]
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "no"))
-    # Chunks are compared as bytes: a mark that two different chunks share removes nothing.
+    placed = docs.select(*place, F.inline(short_passages(whole_text(), least_lines)))
+    here = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "begin")
     repeated = materialize(
         spark,
-        placed.groupBy(*marks)
-        .agg(first.alias("first"), F.count("*").alias("n"), F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
-        .where("n > 1 and least = greatest")
-        .select("a", "b", "first"),
-        "repeated-chunks",
+        placed.groupBy("mark").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").select("mark", "first"),
+        "repeated-passages",
     )
-    here = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "no")
     removed = (
-        placed.select("doc_id", "text_hash", "no", *marks)
-        .join(repeated, ["a", "b"])
+        placed.join(repeated, "mark")
         .where(~here.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("no").alias("removed"))
+        .agg(F.collect_set(F.struct("begin", "end")).alias("removed"))
     )
     id_, hash_, gone = fresh_name("id"), fresh_name("hash"), fresh_name("removed")
-    removed = materialize(spark, removed.toDF(id_, hash_, gone), "removed-chunks")
-    chunks = line_chunks(F.col("text"))
-    left = F.array_join(F.filter(chunks, lambda c, i: ~F.array_contains(F.col(gone), i)), "\n")
+    removed = materialize(spark, removed.toDF(id_, hash_, gone), "removed-lines")
+    left = fresh_name("left")
     names = [c for c in docs.columns if c not in ("n_chunks", "n_removed")]
-    # Merged at every size: the list of removed chunks grows with the corpus.
+    n_lines = F.coalesce(F.size(text_lines(F.col("text"))), F.lit(0))
+    # Merged at every size: the list of removed lines grows with the corpus.
     return docs.join(
         removed.hint("merge"), F.col("doc_id").eqNullSafe(F.col(id_)) & (F.xxhash64("text") == F.col(hash_)), "left"
     ).select(
-        *[F.when(F.col(gone).isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else docs[c] for c in names],
-        F.coalesce(F.size(chunks), F.lit(0)).alias("n_chunks"),
-        F.coalesce(F.size(gone), F.lit(0)).alias("n_removed"),
+        *[docs[c] for c in names],
+        n_lines.alias("n_chunks"),
+        F.when(F.col(gone).isNotNull(), lines_left(F.col("text"), F.col(gone))).alias(left),
+    ).select(
+        *[F.when(F.col(left).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else F.col(f"`{c}`") for c in names],
+        "n_chunks",
+        F.when(F.col(left).isNull(), 0).otherwise(F.col("n_chunks") - F.size(left)).alias("n_removed"),
     )
