@@ -20,6 +20,20 @@ def test_main_text(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_main_text_of_pages_without_one_plain_article():
+    a, b, c = (" ".join(words(i, 60)) for i in range(3))
+    ad, menu = '<div class="ad">x</div>', "<div><ul>" + "".join(f"<li>Menu {i}</li>" for i in range(9)) + "</ul></div>"
+    assert html_text.main_text('<div><p>A</p><div class="ad">x</div><p>B</p></div>') == "A\nB"
+    for tag in ("div", "main", "section", "ARTICLE"):
+        text = f"<{tag}><h1>Title</h1><p>{a}</p>{ad}<p>{b}</p>{ad * 3}<form>y</form><p>{c}</p><p>End.</p></{tag}>"
+        page = f"<html><body>{menu}{text}{menu}</body></html>"
+        assert html_text.main_text(page) == "\n".join(["Title", a, b, c, "End."])
+    parts = f"<main><section><p>{a}</p></section><aside>z</aside><section><p>{b}</p></section></main>"
+    assert html_text.main_text(menu + parts) == f"{a}\n{b}"
+    comment = f'<article class="comment"><p>{c}</p></article>'
+    assert html_text.main_text(f'<article class="post comments-open"><p>{a}</p>{comment}</article>{comment}') == a
+
+
 def test_toxic_clauses_and_their_context():
     grammar = toxicity.ToxicGrammar({"blorb": 0.9})
     score = lambda text: grammar.score(text, grammar.finder())
