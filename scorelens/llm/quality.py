@@ -23,6 +23,9 @@ PIECE_CHARS = 600
 DICTIONARY_ROWS = 1_000
 CALIBRATION_ROWS = 3_000
 LEVEL = 3
+# Longer texts are compressed in blocks of so many bytes. Within one frame, a long text would
+# soon be matched with its own past instead of the dictionary.
+BLOCK_BYTES = 8 << 10
 CUT = 0.3
 # Added to sizes and lengths so that a few bytes more or less don't decide on short texts.
 SLACK = 30
@@ -45,9 +48,10 @@ class CompressionModel:
             tools.append(zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False))
         out = np.zeros((len(texts), 2))
         for i, text in enumerate(texts.cast(pa.large_binary())):
-            raw = text.as_buffer()
+            raw = memoryview(text.as_buffer() or b"")
             if raw:
-                good, bad = (len(tool.compress(raw)) for tool in tools)
+                blocks = [raw[at : at + BLOCK_BYTES] for at in range(0, len(raw), BLOCK_BYTES)]
+                good, bad = (sum(len(tool.compress(block)) for block in blocks) for tool in tools)
                 out[i] = (bad - good) / (len(raw) + SLACK), (bad - good) / (max(good, bad) + SLACK)
         return out
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from scorelens.llm import html_text, quality, toxicity
 from tests.llm.rows import ODD_TEXTS, documents, words
 
@@ -55,3 +57,14 @@ def test_classifiers_score_every_row(spark):
     none = quality.fit_quality(docs, labels.limit(0))
     assert {r.score for r in quality.score_quality(docs, none).collect()} == {0.5}
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0))).count() == len(rows)
+
+
+def test_long_texts_are_judged_by_all_of_their_text():
+    good, bad = (" ".join(words(i, 40_000)) for i in (1, 2))
+    model = quality.CompressionModel(good.encode()[:200_000], bad.upper().encode()[:200_000])
+    short, long = (" ".join(words(3, n)) for n in (1_000, 400_000))
+    # The beginning says little about what follows.
+    texts = pa.array([short, long, long.upper(), short + long.upper()])
+    features = model.features(texts)
+    assert (features[1] > 0.8 * features[0]).all() and (features[0] > 0).all()
+    assert (features[2] < -0.8 * features[0]).all() and (features[3] < -0.8 * features[0]).all()
