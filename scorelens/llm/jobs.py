@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm import exact_dedup, fingerprints, html_text, line_dedup, mixing, ngram_join, pieces, quality, repeats, toxicity
+from scorelens.llm import exact_dedup, fingerprints, html_text, line_dedup, mixing, ngram_join, pieces, quality, repeats, toxicity, vector_groups
 from scorelens.llm.labels import fold
 from scorelens.tables import read_table
 
 DOCUMENTS = "documents"
 LABELS = "labels"
 PAGES = "pages"
+EMBEDDINGS = "embeddings"
 
 # Folds that are kept from fitting: one of five for quality, one of four for toxicity.
 QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
@@ -75,3 +76,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without the strings of 100 bytes seen earlier."""
     return repeats.remove_repeats(read_table(spark, folder, DOCUMENTS)).drop("kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding vector with its group of vectors that nearly coincide."""
+    return vector_groups.group_vectors(read_table(spark, folder, EMBEDDINGS))
