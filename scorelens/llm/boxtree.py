@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
+Gaps = Callable[[np.ndarray, float, float], np.ndarray]
+
 
 class BoxTree:
     """Boxes from halving ``sample`` at medians until a box has ``leaf`` of its points at most.
@@ -53,21 +55,28 @@ class BoxTree:
             boxes[cut] = 2 * boxes[cut] + (points[cut, dim[cut]] > self.value[boxes[cut]])
         return boxes
 
-    def reached(
-        self, points: np.ndarray, near: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], depth: int = 64
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Every box with the indices of the points that are ``near`` it, a test of (points, low, high)."""
+    def reached(self, points: np.ndarray, gaps: Gaps, near: Callable[[np.ndarray], np.ndarray], depth: int = 64) -> Iterator[tuple[int, np.ndarray]]:
+        """Every box with the indices of the points that are near it.
+
+        ``gaps`` says how far values of one coordinate lie from the range (low, high), as one or
+        more rows; ``near`` judges their sums over all coordinates. A cut moves one side of a box,
+        so only that coordinate is looked at again.
+        """
+        points = np.ascontiguousarray(points.T)
         low, high = np.full(self.dims, -np.inf), np.full(self.dims, np.inf)
-        todo = [(1, np.arange(len(points)), low, high)]
+        todo = [(1, np.arange(points.shape[1]), low, high, 0.0 * gaps(points[0], -np.inf, np.inf))]
         while todo:
-            box, inside, low, high = todo.pop()
+            box, inside, low, high, sums = todo.pop()
             dim = int(self._split(np.array([box]))[0])
             if dim < 0 or box.bit_length() > depth:
                 yield box, inside
                 continue
             below, above = high.copy(), low.copy()
             below[dim], above[dim] = self.value[box], self.value[box] + self.step
+            values = points[dim, inside]
+            others = sums - gaps(values, low[dim], high[dim])
             for child, lower, upper in ((2 * box, low, below), (2 * box + 1, above, high)):
-                left = inside[near(points[inside], lower, upper)]
-                if len(left):
-                    todo.append((child, left, lower, upper))
+                now = others + gaps(values, lower[dim], upper[dim])
+                left = near(now)
+                if left.any():
+                    todo.append((child, inside[left], lower, upper, now[:, left]))

@@ -31,7 +31,7 @@ RATIO = 5
 # Letters share 32 coordinates; words whose letters fall together are only compared more often.
 COORDINATES = 32
 # Words of a box on average, sampled words that place the boxes, and words of a task's inner boxes.
-BOX_WORDS, SAMPLE_WORDS, LEAF_WORDS = 4_096, 1 << 16, 32
+BOX_WORDS, SAMPLE_WORDS, LEAF_WORDS = 4_096, 1 << 16, 128
 # Different words that a task counts before it passes them on.
 COUNTED_WORDS = 200_000
 
@@ -70,13 +70,19 @@ def letters(words: list[str]) -> np.ndarray:
 def letter_counts(codes: np.ndarray) -> np.ndarray:
     """How often each coordinate's letters stand in each word."""
     places = np.arange(len(codes))[:, None] * COORDINATES + (codes & (COORDINATES - 1))
-    return np.bincount(places.ravel(), minlength=len(codes) * COORDINATES).reshape(-1, COORDINATES)
+    # Squares of longer words' counts need the wider type to stay exact.
+    kind = np.float32 if codes.shape[1] < 2_000 else np.float64
+    return np.bincount(places.ravel(), minlength=len(codes) * COORDINATES).reshape(-1, COORDINATES).astype(kind)
 
 
-def within_one_edit(longer: int, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Whether one edit that makes a word ``longer`` by -1, 0 or 1 letters can lead into the box."""
-    up, down = np.maximum(low - points, 0).sum(axis=1), np.maximum(points - high, 0).sum(axis=1)
-    return (up <= (longer >= 0)) & (down <= (longer <= 0))
+def letters_missing(counts: np.ndarray, low: float, high: float) -> np.ndarray:
+    """How many letters must be added and taken away to bring a letter's ``counts`` into a range."""
+    return np.stack([np.maximum(low - counts, 0), np.maximum(counts - high, 0)])
+
+
+def within_one_edit(longer: int, missing: np.ndarray) -> np.ndarray:
+    """Whether one edit that makes a word ``longer`` by -1, 0 or 1 letters brings what is missing."""
+    return (missing[0] <= (longer >= 0)) & (missing[1] <= (longer <= 0))
 
 
 def one_edit_apart(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -96,14 +102,19 @@ def near_pairs(asked: np.ndarray, stored: np.ndarray) -> Iterator[tuple[np.ndarr
     tree = BoxTree(to_counts, LEAF_WORDS, step=1)
     homes = tree.homes(to_counts)
     order = np.argsort(homes, kind="stable")
-    for box, reaching in tree.reached(from_counts, partial(within_one_edit, longer)):
-        begin, end = np.searchsorted(homes[order], [box, box + 1])
+    homes = homes[order]
+    from_squares, to_squares = ((x * x).sum(axis=1) for x in (from_counts, to_counts))
+    for box, reaching in tree.reached(from_counts, letters_missing, partial(within_one_edit, longer)):
+        begin, end = np.searchsorted(homes, [box, box + 1])
         inside = order[begin:end]
-        # Slices keep the table of differences, and the letters compared, to some megabytes.
-        step = max(1, (1 << 22) // (max(len(inside), 1) * max(COORDINATES, stored.shape[1])))
+        # Slices keep the table of distances, and the letters compared, to some megabytes.
+        step = max(1, (1 << 22) // (max(len(inside), 1) * max(1, stored.shape[1] // 8)))
         for part in (reaching[i : i + step] for i in range(0, len(reaching), step)):
-            moved = to_counts[inside][None, :, :] - from_counts[part][:, None, :]
-            a, b = np.nonzero((np.abs(moved).sum(axis=2) <= 2 - abs(longer)))
+            # One letter more or less is a squared distance of 1, one for another of 2 (or 0,
+            # where both share a coordinate).
+            products = from_counts[part] @ to_counts[inside].T
+            squares = from_squares[part][:, None] + to_squares[inside][None, :] - 2 * products
+            a, b = np.nonzero(squares < 2.5 - abs(longer))
             a, b = part[a], inside[b]
             pair = (asked[a], stored[b]) if longer >= 0 else (stored[b], asked[a])
             right = one_edit_apart(*pair)
@@ -131,7 +142,7 @@ def _dealt(words: DataFrame, trees: dict[int, BoxTree], asking: bool) -> DataFra
             if tree is None:
                 yield size + longer, 1, np.arange(len(found))
             elif asking:
-                for box, inside in tree.reached(points, partial(within_one_edit, longer)):
+                for box, inside in tree.reached(points, letters_missing, partial(within_one_edit, longer)):
                     yield size + longer, box, inside
             else:
                 homes = tree.homes(points)

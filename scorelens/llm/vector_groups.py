@@ -102,8 +102,11 @@ def _tile_links(different: DataFrame, least: float, tile_vectors: int) -> DataFr
     # The squared distance of unit vectors with that cosine.
     reach = 2 - 2 * least + SLACK
 
-    def near(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return (np.maximum(np.maximum(low - points, points - high), 0) ** 2).sum(axis=1) <= reach
+    def squared_gaps(values: np.ndarray, low: float, high: float) -> np.ndarray:
+        return np.maximum(np.maximum(low - values, values - high), 0)[None, :] ** 2
+
+    def near(squares: np.ndarray) -> np.ndarray:
+        return squares[0] <= reach
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +115,7 @@ def _tile_links(different: DataFrame, least: float, tile_vectors: int) -> DataFr
             for depth in np.unique(depths):
                 rows = np.flatnonzero(depths == depth)
                 homes = tree.homes(points[rows], depth)
-                for tile, inside in tree.reached(points[rows], near, depth):
+                for tile, inside in tree.reached(points[rows], squared_gaps, near, depth):
                     part = batch.drop_columns(["n_group"]).take(pa.array(rows[inside]))
                     part = part.append_column("tile", pa.array(np.full(len(inside), tile, np.int64)))
                     yield part.append_column("own", pa.array(homes[inside] == tile))

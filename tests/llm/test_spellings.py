@@ -86,10 +86,10 @@ def test_boxes_hold_every_point_and_are_reached_from_near_ones():
     homes = tree.homes(points)
     assert len(set(homes)) > 20
 
-    def touches(p, low, high):
-        return np.maximum(low - p, 0).sum(axis=1) + np.maximum(p - high, 0).sum(axis=1) <= 2
+    def gaps(values, low, high):
+        return np.maximum(np.maximum(low - values, values - high), 0)[None, :]
 
-    reached = {(box, i) for box, inside in tree.reached(points, touches) for i in inside}
+    reached = {(box, i) for box, inside in tree.reached(points, gaps, lambda sums: sums[0] <= 2) for i in inside}
     distance = np.abs(points[:, None] - points[None]).sum(axis=2)
     assert all((homes[b], a) in reached for a, b in zip(*np.nonzero(distance <= 2), strict=True))
     assert len(reached) < len(set(homes)) * len(points)
