@@ -16,7 +16,9 @@ from scorelens.functions.parsing import INTEGER_PATTERN
 from scorelens.operators.clean import clean
 from scorelens.plans.cleaning import PARSED_TIME_SQL
 from scorelens.sources import delimited, inventory
+from scorelens.sources.committed import CommittedTables
 from scorelens.tables import FEED_FILES, FEED_LINES, read_table
+from scorelens.workspace import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +55,22 @@ def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.archive_rows(raw)
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered data lines that do not fit their header, with the reason."""
-    return delimited.bad_lines(lines(spark, folder))
+def quarantine_bad_lines(spark: SparkSession, folder: str, quarantine_root: str | None = None) -> DataFrame:
+    """Write the delivered data lines that do not fit their header to a quarantine table,
+    with the reason, and return them.
+
+    ``quarantine_root`` holds the table (a fresh folder by default); each run adds its lines.
+    """
+    tables = CommittedTables(spark, quarantine_root or run_folder(spark, "quarantine"))
+    attempt = tables.begin()
+    attempt.write(delimited.bad_lines(lines(spark, folder)), "quarantine")
+    attempt.commit()
+    return attempt.read("quarantine", delimited.BAD_LINES_SCHEMA)
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivered table file and member: data lines, lines that load and
-    lines set aside per reason, so a load can be checked at a glance."""
+    """Per delivered table file and member: data lines, lines that fit their header and
+    lines that do not per reason, so a delivery can be checked at a glance."""
     return delimited.line_outcomes(lines(spark, folder))
 
 
@@ -77,13 +87,14 @@ def archive_totals(raw_lines: DataFrame) -> DataFrame:
     """Per archive, over its '.tsv' members: rows, numeric sums, top categories.
 
     The member lines are read once: each data line gives one row marker, one entry
-    per numeric field and one for its category; a single grouped aggregation turns
-    these into a small table of per-archive cells (rows, one sum per numeric column,
+    per numeric field and one for its category; headers give one per numeric column, so
+    members without lines count too. A single grouped aggregation turns these into a small table of per-archive cells (rows, one sum per numeric column,
     one count per category), from which the three figures are read.
     """
     archives = raw_lines.where(F.col("member").isNotNull()).select("feed_file").distinct()
     members = raw_lines.where(F.col("member").isNotNull())
-    d = delimited.data_lines(delimited.table_lines(members, suffixes=(".tsv",)))
+    tables = delimited.table_lines(members, suffixes=(".tsv",))
+    d = delimited.data_lines(tables)
 
     def entry(kind, name, value):
         return F.struct(kind.alias("kind"), name.alias("name"), value.alias("value"))
@@ -100,6 +111,8 @@ def archive_totals(raw_lines: DataFrame) -> DataFrame:
     entries = d.select("feed_file", F.explode(F.concat(marker, per_field)).alias("e")).select(
         "feed_file", "e.kind", "e.name", "e.value"
     )
+    columns = delimited.headers(tables).select("feed_file", F.explode("header").alias("name")).where(F.col("name").startswith("numeric_"))
+    entries = entries.unionByName(columns.select("feed_file", F.lit("num").alias("kind"), "name", F.lit(None).cast("string").alias("value")))
     valid = F.when(F.col("value").rlike(INTEGER_PATTERN), F.col("value").try_cast("bigint"))
     cells = entries.groupBy("feed_file", "kind", "name").agg(
         F.count(F.lit(1)).alias("n"), F.sum(valid).alias("total")
@@ -201,7 +214,7 @@ judged AS (
               THEN 'not_integer' END AS reason
   FROM dl)
 SELECT feed_file, member, count(*) AS data_lines,
-       count(*) FILTER (WHERE reason IS NULL) AS loaded_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS fitting_lines,
        count(*) FILTER (WHERE reason = 'field_count') AS field_count_lines,
        count(*) FILTER (WHERE reason = 'not_integer') AS not_integer_lines
 FROM judged
@@ -222,7 +235,8 @@ ARCHIVE_TOTALS_REPORT_SQL = "WITH " + _TABLE_LINES.replace(
 ) + """,
 arch AS (SELECT DISTINCT feed_file FROM feed_lines WHERE member IS NOT NULL),
 nrows AS (SELECT feed_file, count(*) AS total_rows FROM dl GROUP BY feed_file),
-pairs AS (SELECT feed_file, unnest(header) AS col, unnest(fields) AS val FROM dl),
+pairs AS (SELECT feed_file, unnest(header) AS col, unnest(fields) AS val FROM dl
+          UNION ALL SELECT feed_file, unnest(header), NULL FROM hd),
 sums AS (
   SELECT feed_file, map_from_entries(list({'k': col, 'v': total})) AS numeric_sums
   FROM (SELECT feed_file, col,

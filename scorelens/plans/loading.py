@@ -1,67 +1,58 @@
 """Loading delivered files from a landing folder into cleaned Parquet outputs or tables.
 
-Each load is one Spark job over all of its inputs (not a loop over files):
+Each load is one Spark job over all of its new inputs (not a loop over files):
 
 * plain ``.tsv``/``.txt`` files: cleaned with the time fill per file, one output
-  per input (``source_file=<path>`` directory) -- :func:`load_files_to_parquet`;
+  per input -- :func:`load_files_to_parquet`;
 * archives, cleaned across all members, partitioned by month and band below one
   directory per archive -- :func:`load_archives_partitioned`;
-* archives cut into fixed batches with the fill restarting per batch and the
-  column set fixed by the first batch -- :func:`load_archives_batched`;
-* archives into one named table per archive, one member at a time --
-  :func:`load_archives_to_table`;
-* archives into an appendable typed store with widths recorded --
-  :func:`convert_archives_to_store`.
-
-Re-runs are safe: every finished input is recorded in a load log (a small
-Parquet table beside the outputs; Spark's readers hide ``_`` folders), inputs
-already logged are skipped, and outputs are written with dynamic partition
-overwrite, so an input retried after a failure replaces its own partial output
-instead of duplicating it. Unreadable inputs are reported and skipped.
+* archives cut into fixed batches with the fill restarting per batch --
+  :func:`load_archives_batched`;
+* archives into one named table per archive -- :func:`load_archives_to_table`;
+* archives into an appendable typed store, sorted for filters, with widths recorded --
+  :func:`convert_archives_to_store`;
+* every input, with lines that do not fit their header set aside and every line
+  accounted for -- :func:`load_with_quarantine`.
+
+A load commits its rows together with its log (see :mod:`scorelens.sources.committed`), so
+readers see each input whole or not at all. Inputs that the log calls loaded are passed over
+before they are opened. A load that breaks off can simply be repeated, also with other
+thresholds. Unreadable inputs are reported, and tried again by the next load. Two loads into one
+output must not run at once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from scorelens.functions.bands import LOAD_THRESHOLDS
 from scorelens.operators.clean import BATCH_ROWS, clean
-from scorelens.operators.explore import text_widths
+from scorelens.operators.filters import where_in
 from scorelens.sources import delimited
+from scorelens.sources.committed import ATTEMPT, Attempt, CommittedTables
 from scorelens.sources.files import (
-    failed_archives,
+    failed_inputs,
+    list_files,
     read_archive_lines,
     read_plain_lines,
     readable_lines,
 )
-from scorelens.sources.inventory import inventory, list_landing
-from scorelens.workspace import join, path_exists, staged_copy
+from scorelens.sources.inventory import inventory
+from scorelens.workspace import join, materialize, staged_copy
 
 log = logging.getLogger(__name__)
 
-REPORT_SCHEMA = StructType(
-    [
-        StructField("path", StringType(), False),
-        StructField("kind", StringType(), False),
-        StructField("action", StringType(), False),
-        StructField("rows_written", LongType(), False),
-        StructField("status", StringType(), False),
-    ]
-)
+PLAIN_KINDS, ARCHIVE_KINDS = ("tsv", "txt"), ("tar.gz",)
+
+REPORT_COLUMNS = ["path", "kind", "action", "rows_written", "status"]
+_LOG_SCHEMA = "path string, kind string, action string, rows_written bigint, status string, logged_at timestamp"
 
-_LOG_SCHEMA = StructType(REPORT_SCHEMA.fields + [StructField("logged_at", TimestampType(), False)])
+# Tables below an output folder.
+ROWS, LOG, QUARANTINE, MEMBERS, WIDTHS = "rows", "log", "quarantine", "members", "widths"
 
 # Cleaned output columns of a delivered file or archive member.
 OUTPUT_COLUMNS = (
@@ -70,8 +61,8 @@ OUTPUT_COLUMNS = (
     + ["score_level", "event_month"]
 )
 
-# Rows written per output task: bounds task size when one input is very large.
-ROWS_PER_WRITE_TASK = 1_000_000
+# Inputs named in warnings; the report has them all.
+NAMED_INPUTS = 20
 
 
 # ---------------------------------------------------------------------------
@@ -80,112 +71,93 @@ ROWS_PER_WRITE_TASK = 1_000_000
 
 def discover(spark: SparkSession, landing_root: str) -> DataFrame:
     """Inputs of a landing folder, as in the inventory of a landing listing."""
-    return inventory(list_landing(spark, landing_root))
-
-
-def _paths(inv: DataFrame, kinds: Sequence[str]) -> list[tuple[str, str]]:
-    # The inventory holds one row per delivered file; it is the list of files to open.
-    return sorted((r.path, r.kind) for r in inv.where(F.col("kind").isin(*kinds)).collect())
+    return inventory(list_files(spark, landing_root))
 
 
-def _log_path(output_root: str) -> str:
-    return join(output_root, "_load_log")
+def _lines(spark: SparkSession, landing_root: str, inputs: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Lines of the inputs; ``kinds`` says which readers they need."""
+    is_archive = F.col("kind").isin(*ARCHIVE_KINDS)
+    found = []
+    if set(kinds) & set(PLAIN_KINDS):
+        found.append(read_plain_lines(spark, landing_root, inputs.where(~is_archive)))
+    if set(kinds) & set(ARCHIVE_KINDS):
+        found.append(read_archive_lines(spark, landing_root, inputs.where(is_archive)))
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 
-def logged_paths(spark: SparkSession, output_root: str) -> set[str]:
-    path = _log_path(output_root)
-    if not path_exists(spark, path):
-        return set()
-    return {r[0] for r in spark.read.schema(_LOG_SCHEMA).parquet(path).select("path").distinct().collect()}
+def _warn(outcomes: DataFrame) -> None:
+    """Name some inputs that could not be read, and archives that gave no rows."""
+    failed, empty = F.col("status") == "failed", (F.col("kind") == "tar.gz") & (F.col("rows_written") == 0)
+    for row in outcomes.where(failed | empty).limit(NAMED_INPUTS).collect():
+        what = "could not read %s; skipped" if row.status == "failed" else "archive %s holds no rows of a .tsv or .txt member"
+        log.warning(what, row.path)
 
 
-def _append_log(spark: SparkSession, output_root: str, rows: list[tuple]) -> None:
-    if not rows:
-        return
-    now = dt.datetime.now()
-    spark.createDataFrame([(*r, now) for r in rows], _LOG_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(_log_path(output_root))
-
-
-def _spread(df: DataFrame, key: str) -> DataFrame:
-    """Repartition so one task writes a bounded slice of one input's rows."""
-    return df.repartition(key, F.floor(F.col("line_no") / ROWS_PER_WRITE_TASK))
-
-
-def _write(df: DataFrame, output_root: str, partitions: Sequence[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(output_root)
-    )
-
-
-def _counts(spark: SparkSession, output_root: str, key: str, values: Sequence[str]) -> dict[str, int]:
-    if not values or not path_exists(spark, output_root):
-        return {}
-    out = spark.read.parquet(output_root).where(F.col(key).isin(*values))
-    return {r[0]: r[1] for r in out.groupBy(key).count().collect()}
-
-
-def _report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
-def _finish(
+def _load(
     spark: SparkSession,
+    landing_root: str,
     output_root: str,
-    todo: list[tuple[str, str]],
-    done: set[str],
-    all_inputs: list[tuple[str, str]],
+    inputs: DataFrame | None,
+    kinds: Sequence[str],
     action: str,
-    counts: dict[str, int],
-    failed: set[str],
+    write: Callable[[DataFrame, Attempt], None],
 ) -> DataFrame:
-    new_rows = []
-    for path, kind in todo:
-        if path in failed:
-            new_rows.append((path, kind, action, 0, "failed"))
-        else:
-            new_rows.append((path, kind, action, int(counts.get(path, 0)), "loaded"))
-    _append_log(spark, output_root, [r for r in new_rows if r[4] == "loaded"])
-    by_path = {r[0]: r for r in new_rows}
-    report = []
-    for path, kind in all_inputs:
-        if path in by_path:
-            report.append(by_path[path])
-        elif path in done:
-            report.append((path, kind, action, 0, "exists"))
-    return _report(spark, report)
-
-
-def _conform(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in OUTPUT_COLUMNS])
-
-
-def read_output(spark: SparkSession, output_root: str, key: str) -> DataFrame:
-    """All rows of a load's outputs, in the canonical column order."""
-    if not path_exists(spark, output_root):
-        return spark.createDataFrame([], _output_schema())
-    return _typed(spark.read.parquet(output_root).drop(key))
+    """Run one load: ``write`` the new inputs' lines, log what became of each, commit.
+
+    Returns one report row per input: the rows it added and 'loaded', 'failed' if it could not
+    be read, or 'exists' if an earlier run has loaded it.
+    """
+    found = discover(spark, landing_root) if inputs is None else inputs
+    wanted = materialize(spark, found.where(F.col("kind").isin(*kinds)).select("path", "kind"), "load-inputs")
+    tables = CommittedTables(spark, output_root)
+    loaded = tables.read(LOG, _LOG_SCHEMA).where("status = 'loaded'").select("path").distinct()
+    known = wanted.join(loaded, "path", "left_semi").select("path", "kind", F.lit(action).alias("action"))
+    known = known.withColumns({"rows_written": F.lit(0).cast("bigint"), "status": F.lit("exists")})
+    new = wanted.join(loaded, "path", "left_anti")
+    if new.isEmpty():
+        return known
+    attempt = tables.begin()
+    # Lines are read once and kept: checks, headers and the cleaning plan all read the copy.
+    with staged_copy(spark, _lines(spark, landing_root, new, kinds), "delivered-lines") as lines:
+        write(readable_lines(lines), attempt)
+        counts = attempt.read(ROWS, "feed_file string").groupBy(F.col("feed_file").alias("path")).agg(F.count("*").alias("n"))
+        failed = failed_inputs(lines).select(F.col("feed_file").alias("path"), F.lit("failed").alias("failed"))
+        outcomes = new.join(counts, "path", "left").join(failed, "path", "left").select(
+            "path",
+            "kind",
+            F.lit(action).alias("action"),
+            F.coalesce("n", F.lit(0)).alias("rows_written"),
+            F.coalesce("failed", F.lit("loaded")).alias("status"),
+            F.current_timestamp().alias("logged_at"),
+        )
+        attempt.write(outcomes, LOG)
+    attempt.commit()
+    outcomes = attempt.read(LOG, _LOG_SCHEMA)
+    _warn(outcomes)
+    return outcomes.select(REPORT_COLUMNS).unionByName(known)
+
 
+def _write_rows(rows: DataFrame, attempt: Attempt, partitions: Sequence[str], sort: Sequence[str] = (), **options: str) -> None:
+    """Write cleaned rows in files of even size: large partitions are split, small ones share a task."""
+    out = rows.select(
+        *[F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in OUTPUT_COLUMNS],
+        *[F.col(c) for c in partitions if c not in OUTPUT_COLUMNS],
+    ).hint("rebalance", *partitions)
+    if sort:
+        out = out.sortWithinPartitions(*partitions, *sort)
+    attempt.write(out, ROWS, partitions, **options)
 
-def _output_schema() -> str:
-    cols = ["feed_file string", "member string", "line_no bigint"]
-    for name, kind in delimited.SCAN_COLUMNS:
-        t = {"string": "string", "bigint": "bigint", "boolean": "boolean"}[kind]
-        if name == "is_fraud":
-            t = "boolean"
-        if name == "EVENT_TIME":
-            t = "timestamp_ntz"
-        cols.append(f"{name} {t}")
-    return ", ".join(cols + ["score_level string", "event_month date"])
 
+def _output_schema(doubles: Sequence[str] = ()) -> str:
+    types = {"is_fraud": "boolean", "EVENT_TIME": "timestamp_ntz"} | dict.fromkeys(doubles, "double")
+    columns = [f"{name} {types.get(name, kind)}" for name, kind in delimited.SCAN_COLUMNS]
+    return ", ".join(["feed_file string, member string, line_no bigint", *columns, "score_level string, event_month date"])
 
-def _typed(df: DataFrame) -> DataFrame:
-    fields = [f.split(" ") for f in _output_schema().split(", ")]
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in fields])
+
+def read_output(spark: SparkSession, output_root: str, *keys: str) -> DataFrame:
+    """All committed rows of a load, in the canonical column order, after the columns ``keys``."""
+    schema = ", ".join([_output_schema(), *(f"{k} string" for k in (FILE_KEY, ARCHIVE_KEY, TABLE_KEY))])
+    return CommittedTables(spark, output_root).read(ROWS, schema).select(*keys, *OUTPUT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -201,31 +173,17 @@ def load_files_to_parquet(
     thresholds: Sequence[int] = LOAD_THRESHOLDS,
     inputs: DataFrame | None = None,
 ) -> DataFrame:
-    """Clean every plain delivered file (fill per file) into one output per file.
+    """Clean every plain delivered file (fill per file) into one output per file."""
 
-    Returns one report row per plain input: rows written, or 'exists' when an
-    earlier run already loaded it, or 'failed' when it could not be read.
-    """
-    inv = discover(spark, landing_root) if inputs is None else inputs
-    plain = _paths(inv, ["tsv", "txt"])
-    done = logged_paths(spark, output_root)
-    todo = [(p, k) for p, k in plain if p not in done]
-    failed: set[str] = set()
-    if todo:
-        # Lines are numbered once and kept; the cleaning plan reads them several times.
-        with staged_copy(spark, read_plain_lines(spark, landing_root, [p for p, _ in todo]), "plain-lines") as lines:
-            failed = {r[0] for r in failed_archives(lines).collect()}
-            for p in sorted(failed):
-                log.warning("could not read %s; skipped", p)
-            rows = clean(delimited.plain_file_rows(readable_lines(lines)), thresholds)
-            out = _conform(rows).withColumn(FILE_KEY, F.col("feed_file"))
-            _write(_spread(out, FILE_KEY), output_root, [FILE_KEY])
-    counts = _counts(spark, output_root, FILE_KEY, [p for p, _ in todo])
-    return _finish(spark, output_root, todo, done, plain, "file", counts, failed)
+    def write(lines: DataFrame, attempt: Attempt) -> None:
+        rows = clean(delimited.plain_file_rows(lines), thresholds)
+        _write_rows(rows.withColumn(FILE_KEY, F.col("feed_file")), attempt, [FILE_KEY])
+
+    return _load(spark, landing_root, output_root, inputs, PLAIN_KINDS, "file", write)
 
 
 def read_file_outputs(spark: SparkSession, output_root: str) -> DataFrame:
-    return read_output(spark, output_root, FILE_KEY)
+    return read_output(spark, output_root)
 
 
 # ---------------------------------------------------------------------------
@@ -234,27 +192,6 @@ def read_file_outputs(spark: SparkSession, output_root: str) -> DataFrame:
 ARCHIVE_KEY = "source_archive"
 
 
-def _archive_lines(spark: SparkSession, landing_root: str, todo: list[tuple[str, str]]):
-    """The archives' decompressed lines, written once for the block that reads them.
-
-    Archives are gzip streams (one task each, no splitting); every later step
-    (error and empty checks, header join, each branch of the cleaning plan) reads
-    the Parquet copy instead of decompressing the archives again.
-    """
-    return staged_copy(spark, read_archive_lines(spark, landing_root, [p for p, _ in todo]), "archive-lines")
-
-
-def _archive_rows(lines: DataFrame):
-    failed = {r[0] for r in failed_archives(lines).collect()}
-    for p in sorted(failed):
-        log.warning("could not read archive %s; skipped", p)
-    ok = readable_lines(lines)
-    empty = {r[0] for r in delimited.archives_without_tables(ok).collect()}
-    for p in sorted(empty):
-        log.warning("archive %s holds no .tsv or .txt member; nothing written", p)
-    return ok, failed
-
-
 def load_archives_partitioned(
     spark: SparkSession,
     landing_root: str,
@@ -265,47 +202,23 @@ def load_archives_partitioned(
     """Clean each archive's table members as one sequence (member name, then line)
     and write them partitioned by event_month then score_level, below one
     directory per archive."""
-    inv = discover(spark, landing_root) if inputs is None else inputs
-    archives = _paths(inv, ["tar.gz"])
-    done = logged_paths(spark, output_root)
-    todo = [(p, k) for p, k in archives if p not in done]
-    failed: set[str] = set()
-    if todo:
-        with _archive_lines(spark, landing_root, todo) as lines:
-            ok, failed = _archive_rows(lines)
-            rows = clean(delimited.archive_rows(ok), thresholds, order=("member", "line_no"))
-            out = _conform(rows).withColumn(ARCHIVE_KEY, F.col("feed_file"))
-            _write(_spread(out, ARCHIVE_KEY), output_root, [ARCHIVE_KEY, "event_month", "score_level"])
-    counts = _counts(spark, output_root, ARCHIVE_KEY, [p for p, _ in todo])
-    return _finish(spark, output_root, todo, done, archives, "partitioned", counts, failed)
+
+    def write(lines: DataFrame, attempt: Attempt) -> None:
+        rows = clean(delimited.archive_rows(lines), thresholds, order=("member", "line_no"))
+        _write_rows(rows.withColumn(ARCHIVE_KEY, F.col("feed_file")), attempt, [ARCHIVE_KEY, "event_month", "score_level"])
+
+    return _load(spark, landing_root, output_root, inputs, ARCHIVE_KINDS, "partitioned", write)
 
 
 def read_partitioned_outputs(spark: SparkSession, output_root: str) -> DataFrame:
-    return read_output(spark, output_root, ARCHIVE_KEY)
+    return read_output(spark, output_root)
 
 
 def read_partition(spark: SparkSession, output_root: str, event_month: str, score_level: str) -> DataFrame:
     """Rows of one month and band of a partitioned load; only those directories are read."""
-    rows = spark.read.parquet(output_root)
-    picked = rows.where(
+    return read_output(spark, output_root).where(
         (F.col("event_month") == F.lit(event_month).cast("date")) & (F.col("score_level") == score_level)
     )
-    return _typed(picked.drop(ARCHIVE_KEY))
-
-
-def first_batch_columns(ok_lines: DataFrame, scanned: DataFrame, batch_rows: int) -> DataFrame:
-    """Per archive, the header columns of the members that the first batch touches."""
-    per_member = scanned.groupBy("feed_file", "member").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("feed_file").orderBy("member").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_member.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    first = starts.where(F.col("_start") < batch_rows).select("feed_file", "member")
-    heads = delimited.headers(delimited.table_lines(ok_lines.where(F.col("member").isNotNull())))
-    return (
-        heads.join(first, ["feed_file", "member"])
-        .select("feed_file", F.explode("header").alias("_c"))
-        .groupBy("feed_file")
-        .agg(F.collect_set("_c").alias("_allowed"))
-    )
 
 
 def load_archives_batched(
@@ -318,61 +231,29 @@ def load_archives_batched(
 ) -> DataFrame:
     """Cut each archive's data rows (member name, then line) into batches of
     ``batch_rows``; the time fill restarts per batch; all batches go to one output
-    per archive whose columns are those of the first batch (others left empty)."""
-    inv = discover(spark, landing_root) if inputs is None else inputs
-    archives = _paths(inv, ["tar.gz"])
-    done = logged_paths(spark, output_root)
-    todo = [(p, k) for p, k in archives if p not in done]
-    failed: set[str] = set()
-    if todo:
-        with _archive_lines(spark, landing_root, todo) as lines:
-            ok, failed = _archive_rows(lines)
-            scanned = delimited.archive_rows(ok)
-            rows = clean(scanned, thresholds, order=("member", "line_no"), batch_rows=batch_rows)
-            allowed = first_batch_columns(ok, scanned, batch_rows)
-            data_cols = [name for name, _ in delimited.SCAN_COLUMNS]
-            conformed = rows.join(allowed, "feed_file", "left").select(
-                *[
-                    F.when(F.array_contains("_allowed", c), F.col(c)).alias(c) if c in data_cols else F.col(c)
-                    for c in rows.columns
-                ]
-            )
-            out = _conform(conformed).withColumn(ARCHIVE_KEY, F.col("feed_file"))
-            _write(_spread(out, ARCHIVE_KEY), output_root, [ARCHIVE_KEY])
-    counts = _counts(spark, output_root, ARCHIVE_KEY, [p for p, _ in todo])
-    return _finish(spark, output_root, todo, done, archives, "batched", counts, failed)
+    per archive, whose columns are the same for every batch."""
+
+    def write(lines: DataFrame, attempt: Attempt) -> None:
+        rows = clean(delimited.archive_rows(lines), thresholds, order=("member", "line_no"), batch_rows=batch_rows)
+        _write_rows(rows.withColumn(ARCHIVE_KEY, F.col("feed_file")), attempt, [ARCHIVE_KEY])
+
+    return _load(spark, landing_root, output_root, inputs, ARCHIVE_KINDS, "batched", write)
 
 
 def read_batched_outputs(spark: SparkSession, output_root: str) -> DataFrame:
-    return read_output(spark, output_root, ARCHIVE_KEY)
+    return read_output(spark, output_root)
 
 
 # ---------------------------------------------------------------------------
 # Tables.
 
 TABLE_KEY = "table_name"
-# Tells apart archives of one name in different folders, whose rows share a table.
-TABLE_ARCHIVE_KEY = "archive_id"
 
 
-def table_name(archive_path: str) -> str:
+def _table_name(path: str):
     """Archive file name without '.tar.gz', '-' replaced by '_'."""
-    name = archive_path.rsplit("/", 1)[-1]
-    return name.removesuffix(".tar.gz").replace("-", "_")
-
-
-def _table_name_col(path_col: str):
-    base = F.regexp_replace(F.substring_index(F.col(path_col), "/", -1), r"\.tar\.gz$", "")
-    return F.regexp_replace(base, "-", "_")
-
-
-_MEMBER_LOG = StructType(
-    [
-        StructField("feed_file", StringType(), False),
-        StructField("member", StringType(), False),
-        StructField("rows_written", LongType(), False),
-    ]
-)
+    base = F.regexp_replace(F.substring_index(F.col(path), "/", -1), r"\.tar\.gz$", "")
+    return F.replace(base, F.lit("-"), F.lit("_"))
 
 
 def load_archives_to_table(
@@ -384,111 +265,55 @@ def load_archives_to_table(
 ) -> DataFrame:
     """Load each archive's table members into the table named after the archive.
 
-    Members are cleaned one by one (fill per member). The first member creates the
-    table, later ones append; a log of loaded (archive, member) pairs makes a
-    re-run add nothing, and a member that failed half-way is simply loaded again
-    (its partition is overwritten).
+    Members are cleaned one by one (fill per member). Archives of one name in different
+    folders share a table.
     """
-    inv = discover(spark, landing_root) if inputs is None else inputs
-    archives = _paths(inv, ["tar.gz"])
-    member_log = join(output_root, "_member_log")
-    loaded = (
-        spark.read.schema(_MEMBER_LOG).parquet(member_log)
-        if path_exists(spark, member_log)
-        else spark.createDataFrame([], _MEMBER_LOG)
-    )
-    data_root = join(output_root, "tables")
-    with _archive_lines(spark, landing_root, archives) as lines:
-        ok, failed = _archive_rows(lines)
-        members = ok.where(F.col("member").isNotNull()).select("feed_file", "member").distinct()
-        fresh = members.join(loaded.select("feed_file", "member"), ["feed_file", "member"], "left_anti")
-        # One row per archive member not loaded yet (file metadata, not data rows).
-        fresh_pairs = [tuple(r) for r in fresh.collect()]
-        written: list[tuple] = []
-        if fresh_pairs:
-            picked = spark.createDataFrame(fresh_pairs, "feed_file string, member string")
-            rows = clean(
-                delimited.archive_rows(ok.join(picked, ["feed_file", "member"], "left_semi")),
-                thresholds,
-                scope=("feed_file", "member"),
-            )
-            out = _conform(rows).withColumns({TABLE_KEY: _table_name_col("feed_file"), TABLE_ARCHIVE_KEY: F.md5("feed_file")})
-            _write(
-                out.repartition(TABLE_KEY, TABLE_ARCHIVE_KEY, "member", F.floor(F.col("line_no") / ROWS_PER_WRITE_TASK)),
-                data_root,
-                [TABLE_KEY, TABLE_ARCHIVE_KEY, "member"],
-            )
-            # Rows per member counted from what was written, not by cleaning twice.
-            stored = spark.read.parquet(data_root).select("feed_file", F.col("member").cast("string"))
-            new_counts = (
-                stored.join(picked, ["feed_file", "member"], "left_semi")
-                .groupBy("feed_file", "member")
-                .agg(F.count(F.lit(1)).alias("rows_written"))
-            )
-            written = [tuple(r) for r in new_counts.collect()]
-    if written:
-        spark.createDataFrame(written, _MEMBER_LOG).coalesce(1).write.mode("append").parquet(member_log)
-        for name in sorted({table_name(r[0]) for r in written}):
-            _register_table(spark, name, join(data_root, f"{TABLE_KEY}={name}"))
-    per_archive: dict[str, int] = {}
-    for f, _, n in written:
-        per_archive[f] = per_archive.get(f, 0) + n
-    earlier = logged_paths(spark, output_root)
-    report = []
-    for path, kind in archives:
-        if path in failed:
-            report.append((path, kind, "table", 0, "failed"))
-        elif path in per_archive:
-            report.append((path, kind, "table", per_archive[path], "loaded"))
-        elif path in earlier:
-            report.append((path, kind, "table", 0, "exists"))
-        else:
-            report.append((path, kind, "table", 0, "loaded"))
-    _append_log(spark, output_root, [r for r in report if r[4] == "loaded"])
-    return _report(spark, report)
-
-
-def _register_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the archive's table over its folder on first load; afterwards pick up
-    the member partitions later loads added."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=location, source="parquet")
-    spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
-    spark.catalog.refreshTable(name)
+
+    def write(lines: DataFrame, attempt: Attempt) -> None:
+        rows = clean(delimited.archive_rows(lines), thresholds, scope=("feed_file", "member"))
+        _write_rows(rows.withColumn(TABLE_KEY, _table_name("feed_file")), attempt, [TABLE_KEY])
+
+    report = _load(spark, landing_root, output_root, inputs, ARCHIVE_KINDS, "table", write)
+    _register_tables(spark, output_root)
+    return report
+
+
+def _register_tables(spark: SparkSession, output_root: str) -> None:
+    """Make the catalog's tables hold the committed rows, also those of a load that broke off
+    just after it committed. Every load is one partition of a table."""
+    tables = CommittedTables(spark, output_root)
+    rows = tables.read(ROWS, f"{_output_schema()}, {TABLE_KEY} string")
+    for name, attempts in rows.groupBy(TABLE_KEY).agg(F.sort_array(F.collect_set(ATTEMPT))).collect():
+        location = join(output_root, ROWS)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{name}` ({_output_schema()}, {ATTEMPT} string) "
+            f"USING parquet PARTITIONED BY ({ATTEMPT}) LOCATION '{location}'"
+        )
+        parts = [f"PARTITION ({ATTEMPT} = '{a}') LOCATION '{location}/{ATTEMPT}={a}/{TABLE_KEY}={name}'" for a in attempts]
+        spark.sql(f"ALTER TABLE `{name}` ADD IF NOT EXISTS {' '.join(parts)}")
 
 
 def read_tables(spark: SparkSession, output_root: str) -> DataFrame:
     """All rows of all archive tables, with their table name."""
-    data_root = join(output_root, "tables")
-    if not path_exists(spark, data_root):
-        return spark.createDataFrame([], "table_name string, " + _output_schema())
-    rows = spark.read.parquet(data_root)
-    fields = [f.split(" ") for f in _output_schema().split(", ")]
-    return rows.select(
-        F.col(TABLE_KEY).cast("string").alias(TABLE_KEY), *[F.col(n).cast(t).alias(n) for n, t in fields]
-    )
+    return read_output(spark, output_root, TABLE_KEY)
 
 
 # ---------------------------------------------------------------------------
 # Typed store.
 
-STORE_KEY = "source_archive"
-
 # Columns read as double in the store.
-STORE_DOUBLE_COLUMNS = {"SCORE", "EVENT_VALUE"}
+STORE_DOUBLES = [c for c, _ in delimited.SCAN_COLUMNS if c in ("SCORE", "EVENT_VALUE") or c.startswith("numeric_col_")]
+
+# Rows lie in this order inside files, so filters on these columns skip row groups.
+STORE_ORDER = ("score_level", "is_fraud", "string_col_0", "EVENT_TIME")
+# Row groups small enough to be worth skipping.
+STORE_ROW_GROUP_BYTES = 16 << 20
 
 
 def store_rows(scanned: DataFrame, thresholds: Sequence[int] = LOAD_THRESHOLDS) -> DataFrame:
     """Store form of scanned member rows: numbers as double, fill forward then
     backward within each member, text gaps 'unknown', numeric attributes left null."""
-    typed = scanned.select(
-        *[
-            F.col(c).cast("double").alias(c)
-            if c in STORE_DOUBLE_COLUMNS or c.startswith("numeric_col_")
-            else F.col(c)
-            for c in scanned.columns
-        ]
-    )
+    typed = scanned.withColumns({c: F.col(c).cast("double") for c in STORE_DOUBLES if c in scanned.columns})
     return clean(typed, thresholds, fill="ffill_bfill", scope=("feed_file", "member"))
 
 
@@ -498,68 +323,100 @@ def convert_archives_to_store(
     output_root: str,
     thresholds: Sequence[int] = LOAD_THRESHOLDS,
     inputs: DataFrame | None = None,
+    row_group_bytes: int = STORE_ROW_GROUP_BYTES,
 ) -> DataFrame:
     """Append each archive's members to a typed store (one per archive) and record
-    the widest value of every text column; archives already stored are skipped."""
-    inv = discover(spark, landing_root) if inputs is None else inputs
-    archives = _paths(inv, ["tar.gz"])
-    done = logged_paths(spark, output_root)
-    todo = [(p, k) for p, k in archives if p not in done]
-    failed: set[str] = set()
-    data_root = join(output_root, "store")
-    if todo:
-        with _archive_lines(spark, landing_root, todo) as lines:
-            ok, failed = _archive_rows(lines)
-            rows = store_rows(delimited.archive_rows(ok), thresholds)
-            out = rows.withColumn(STORE_KEY, F.col("feed_file"))
-            _write(_spread(out, STORE_KEY), data_root, [STORE_KEY])
-        widths = (
-            spark.read.parquet(data_root)
-            .where(F.col(STORE_KEY).isin(*[p for p, _ in todo]))
-            .groupBy(STORE_KEY)
-            .agg(*[F.max(F.char_length(c)).cast("int").alias(c) for c in _store_text_columns()])
-        )
-        widths.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            STORE_KEY
-        ).parquet(join(output_root, "_widths"))
-    counts = _counts(spark, data_root, STORE_KEY, [p for p, _ in todo])
-    return _finish(spark, output_root, todo, done, archives, "store", counts, failed)
+    the widest value of every text column.
 
+    Files are sorted by ``STORE_ORDER``; the other text columns carry Bloom filters, so an
+    equality filter on any of them also skips row groups that lack the value.
+    """
+    text = [n for n, k in delimited.SCAN_COLUMNS if k == "string" and n not in ("is_fraud", "EVENT_TIME")]
+    blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in text if c not in STORE_ORDER}
 
-def _store_text_columns() -> list[str]:
-    return [n for n, k in delimited.SCAN_COLUMNS if k == "string" and n not in ("is_fraud", "EVENT_TIME")] + [
-        "score_level"
-    ]
+    def write(lines: DataFrame, attempt: Attempt) -> None:
+        rows = store_rows(delimited.archive_rows(lines), thresholds).withColumn(ARCHIVE_KEY, F.col("feed_file"))
+        _write_rows(rows, attempt, [ARCHIVE_KEY], STORE_ORDER, **{"parquet.block.size": str(row_group_bytes)}, **blooms)
+        stored = attempt.read(ROWS, f"{_output_schema(STORE_DOUBLES)}, {ARCHIVE_KEY} string")
+        widest = [F.max(F.char_length(c)).alias(c) for c in [*text, "score_level"]]
+        attempt.write(stored.groupBy(ARCHIVE_KEY).agg(*widest), WIDTHS)
 
+    return _load(spark, landing_root, output_root, inputs, ARCHIVE_KINDS, "store", write)
 
-def read_store(spark: SparkSession, output_root: str) -> DataFrame:
-    data_root = join(output_root, "store")
-    rows = spark.read.parquet(data_root).drop(STORE_KEY)
-    doubles = {c for c, _ in delimited.SCAN_COLUMNS if c in STORE_DOUBLE_COLUMNS or c.startswith("numeric_col_")}
-    fields = [f.split(" ") for f in _output_schema().split(", ")]
-    return rows.select(*[F.col(n).cast("double" if n in doubles else t).alias(n) for n, t in fields])
+
+def read_store(
+    spark: SparkSession, output_root: str, choices: Mapping[str, Sequence] | None = None, columns: Sequence[str] = OUTPUT_COLUMNS
+) -> DataFrame:
+    """Rows of the store whose values are among the ``choices`` for each column, and their ``columns``."""
+    rows = CommittedTables(spark, output_root).read(ROWS, f"{_output_schema(STORE_DOUBLES)}, {ARCHIVE_KEY} string")
+    return where_in(rows, choices or {}).select(*columns)
 
 
 def read_store_widths(spark: SparkSession, output_root: str) -> DataFrame:
-    return spark.read.parquet(join(output_root, "_widths"))
-
-
-__all__ = [
-    "discover",
-    "load_files_to_parquet",
-    "load_archives_partitioned",
-    "load_archives_batched",
-    "load_archives_to_table",
-    "convert_archives_to_store",
-    "read_file_outputs",
-    "read_partitioned_outputs",
-    "read_partition",
-    "read_batched_outputs",
-    "read_tables",
-    "read_store",
-    "read_store_widths",
-    "text_widths",
-]
+    text = [n for n, k in delimited.SCAN_COLUMNS if k == "string" and n not in ("is_fraud", "EVENT_TIME")]
+    schema = ", ".join([f"{ARCHIVE_KEY} string", *(f"{c} int" for c in [*text, "score_level"])])
+    return CommittedTables(spark, output_root).read(WIDTHS, schema).drop(ATTEMPT)
+
+
+# ---------------------------------------------------------------------------
+# Strict load.
+
+_MEMBERS_SCHEMA = "feed_file string, member string, delivered_lines bigint, dropped_lines bigint, quarantined_lines bigint, loaded_rows bigint"
+
+
+def load_with_quarantine(
+    spark: SparkSession,
+    landing_root: str,
+    output_root: str,
+    thresholds: Sequence[int] = LOAD_THRESHOLDS,
+    inputs: DataFrame | None = None,
+) -> DataFrame:
+    """Load the lines that fit their header, set the others aside with the reason, and count both.
+
+    Rows are cleaned per table file (fill per file or member, past lines that are set aside).
+    Rows, quarantine and the counts per file are committed together; read them with
+    :func:`read_output`, :func:`read_quarantine` and :func:`read_line_counts`.
+    """
+
+    def write(lines: DataFrame, attempt: Attempt) -> None:
+        attempt.write(delimited.bad_lines(lines).hint("rebalance"), QUARANTINE)
+        # Plain files have no member; the fill joins on it, so it is '' meanwhile.
+        fitting = delimited.fitting_rows(lines).withColumn("member", F.coalesce("member", F.lit("")))
+        rows = clean(fitting, thresholds, scope=("feed_file", "member")).withColumn("member", F.nullif("member", F.lit("")))
+        _write_rows(rows.withColumn(FILE_KEY, F.col("feed_file")), attempt, [FILE_KEY])
+
+        def count(found: DataFrame, name: str) -> DataFrame:
+            counted = found.groupBy("feed_file", "member").agg(F.count("*").alias("n"))
+            return counted.select("feed_file", "member", F.lit(name).alias("what"), "n")
+
+        each = delimited.table_lines(lines).groupBy("feed_file", "member").agg(F.count_if(F.col("line_no") > 0).alias("n"))
+        counts = each.select("feed_file", "member", F.lit("delivered").alias("what"), "n")
+        counts = counts.unionByName(count(attempt.read(QUARANTINE, delimited.BAD_LINES_SCHEMA), "quarantined"))
+        counts = counts.unionByName(count(attempt.read(ROWS, "feed_file string, member string"), "loaded"))
+        delivered, quarantined, loaded = (
+            F.coalesce(F.sum(F.when(F.col("what") == w, F.col("n"))), F.lit(0)) for w in ("delivered", "quarantined", "loaded")
+        )
+        attempt.write(
+            counts.groupBy("feed_file", "member").agg(
+                delivered.alias("delivered_lines"),
+                (delivered - quarantined - loaded).alias("dropped_lines"),
+                quarantined.alias("quarantined_lines"),
+                loaded.alias("loaded_rows"),
+            ),
+            MEMBERS,
+        )
+
+    return _load(spark, landing_root, output_root, inputs, [*PLAIN_KINDS, *ARCHIVE_KINDS], "strict", write)
+
+
+def read_quarantine(spark: SparkSession, output_root: str) -> DataFrame:
+    """Lines that strict loads have set aside: input, line number, first reason, and the line."""
+    return CommittedTables(spark, output_root).read(QUARANTINE, delimited.BAD_LINES_SCHEMA).drop(ATTEMPT)
+
+
+def read_line_counts(spark: SparkSession, output_root: str) -> DataFrame:
+    """Per table file: delivered lines, and how many were dropped as empty, set aside and loaded."""
+    return CommittedTables(spark, output_root).read(MEMBERS, _MEMBERS_SCHEMA).drop(ATTEMPT)
 
 
 # ---------------------------------------------------------------------------
@@ -567,14 +424,13 @@ __all__ = [
 
 
 def output_folders(spark: SparkSession, output_root: str, key: str) -> list[str]:
-    """The per-input output folders (``<key>=...``) below a load's output root."""
-    if not path_exists(spark, output_root):
-        return []
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", "*.parquet"
-    ).load(output_root).select("path")
-    folder = F.regexp_extract(F.col("path"), rf"^(.*/{key}=[^/]+)/", 1)
-    return sorted(r[0] for r in files.select(folder.alias("d")).distinct().collect() if r[0])
+    """The per-input output folders (``<key>=...``) of the committed loads below a root."""
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f).select("path") for f in CommittedTables(spark, output_root).folders(ROWS)]
+    found: set[str] = set()
+    for each in files:
+        folder = F.regexp_extract("path", rf"^(.*/{key}=[^/]+)/", 1)
+        found |= {r[0] for r in each.select(folder).distinct().collect()}
+    return sorted(found - {""})
 
 
 def union_outputs(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -609,16 +465,12 @@ def load_landing_tree(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    inv = discover(spark, landing_root).cache()
-    try:
-        if mode == "table":
-            plain = _paths(inv, ["tsv", "txt"])
-            skipped = _report(spark, [(p, k, "skipped", 0, "skipped") for p, k in plain])
-            tables = load_archives_to_table(spark, landing_root, join(output_root, "tables"), thresholds, inv)
-            return skipped.unionByName(tables)
-        files = load_files_to_parquet(spark, landing_root, join(output_root, "files"), thresholds, inv)
-        loader = load_archives_partitioned if mode == "partitioned" else load_archives_batched
-        archives = loader(spark, landing_root, join(output_root, "archives"), thresholds, inputs=inv)
-        return files.unionByName(archives)
-    finally:
-        inv.unpersist()
+    found = materialize(spark, discover(spark, landing_root), "landing-tree")
+    if mode == "table":
+        skipped = found.where(F.col("kind").isin(*PLAIN_KINDS)).select(
+            "path", "kind", F.lit("skipped").alias("action"), F.lit(0).cast("bigint").alias("rows_written"), F.lit("skipped").alias("status")
+        )
+        return skipped.unionByName(load_archives_to_table(spark, landing_root, join(output_root, "tables"), thresholds, found))
+    files = load_files_to_parquet(spark, landing_root, join(output_root, "files"), thresholds, found)
+    loader = load_archives_partitioned if mode == "partitioned" else load_archives_batched
+    return files.unionByName(loader(spark, landing_root, join(output_root, "archives"), thresholds, inputs=found))

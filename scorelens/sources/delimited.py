@@ -41,6 +41,8 @@ SCAN_COLUMNS = [
 
 LINE_KEYS = ["feed_file", "member"]
 
+BAD_LINES_SCHEMA = "feed_file string, member string, line_no bigint, reason string, line string"
+
 _BOM = "\ufeff"
 
 
@@ -120,7 +122,15 @@ def _field(name: str) -> Column:
 
 def scan(lines: DataFrame, columns=SCAN_COLUMNS) -> DataFrame:
     """Typed raw rows: fields by header name, empty -> null, integers strictly parsed."""
-    d = data_lines(lines)
+    return _typed(data_lines(lines), columns)
+
+
+def fitting_rows(lines: DataFrame, columns=SCAN_COLUMNS) -> DataFrame:
+    """Typed raw rows of the lines that fit their header."""
+    return _typed(data_lines(lines).where(_misfit_reason().isNull()), columns)
+
+
+def _typed(d: DataFrame, columns) -> DataFrame:
     out = [F.col("feed_file"), F.col("member"), F.col("line_no")]
     for name, kind in columns:
         v = _field(name)
@@ -178,8 +188,8 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """Per delivered table file (and archive member, null for plain files): its
-    non-blank data lines, how many of them load, and how many are set aside for
-    each reason.
+    non-blank data lines, how many of them fit their header, and how many do not
+    for each reason.
 
     One grouped aggregation over the data lines; the counts combine map-side, so a
     file that holds most of the lines is still counted across many tasks.
@@ -191,7 +201,7 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
         .groupBy("feed_file", "member")
         .agg(
             F.count(F.lit(1)).alias("data_lines"),
-            F.count_if(F.col("_reason").isNull()).alias("loaded_lines"),
+            F.count_if(F.col("_reason").isNull()).alias("fitting_lines"),
             F.count_if(F.col("_reason") == "field_count").alias("field_count_lines"),
             F.count_if(F.col("_reason") == "not_integer").alias("not_integer_lines"),
         )

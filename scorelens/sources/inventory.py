@@ -1,14 +1,14 @@
 """Which files of a landing tree a load picks up.
 
 A listing is any DataFrame with a relative ``path`` column: the landing store's
-own listing table, or :func:`list_landing` over a folder. Inputs are chosen by
+own listing table, or :func:`scorelens.sources.files.list_files` over a folder. Inputs are chosen by
 exact, case-sensitive suffix, and tooling folders are skipped wherever they
 occur in the path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Path segments of folders that never hold deliveries.
@@ -34,20 +34,3 @@ def inventory(listing: DataFrame) -> DataFrame:
         F.col("kind").isNotNull() & ~skipped
     )
     return chosen.distinct()
-
-
-def list_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: path relative to ``root``, full location, size.
-
-    Lists through the cluster's file system, which hides no names and no empty files;
-    no file content is read.
-    """
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
-    base = folder.toUri().getPath().rstrip("/") + "/"
-    rows = []
-    while files.hasNext():
-        file = files.next()
-        path = file.getPath()
-        rows.append((path.toString(), path.toUri().getPath().removeprefix(base), file.getLen()))
-    return spark.createDataFrame(rows, "uri string, path string, size_bytes long")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scorelens.operators.clean import clean
 from scorelens.plans import loading
 from scorelens.sources import delimited
+from scorelens.sources.committed import Attempt
 from scorelens.sources.files import read_archive_lines, read_plain_lines, readable_lines
 
 HEAD = "SCORE\tstring_col_0\tEVENT_VALUE\tis_fraud\tEVENT_TIME\thit_rule"
@@ -69,7 +70,7 @@ def test_files_load_once_and_rerun_adds_nothing(spark, landing):
     assert set(first) == {"in/2025/a.tsv", "in/2025/b.txt"}
     assert (first["in/2025/a.tsv"].rows_written, first["in/2025/a.tsv"].status) == (2, "loaded")
     loaded = loading.read_file_outputs(spark, out)
-    lines = read_plain_lines(spark, landing, ["in/2025/a.tsv", "in/2025/b.txt"])
+    lines = read_plain_lines(spark, landing, spark.createDataFrame([("in/2025/a.tsv",), ("in/2025/b.txt",)], "path string"))
     assert _rows(loaded) == _rows(clean(delimited.plain_file_rows(lines)).select(*loading.OUTPUT_COLUMNS))
     second = {r.path: r.status for r in loading.load_files_to_parquet(spark, landing, out).collect()}
     assert second == {"in/2025/a.tsv": "exists", "in/2025/b.txt": "exists"}
@@ -132,13 +133,13 @@ def test_archives_partitioned_prunes_and_reports(spark, landing):
     assert again["in/2025/arc-1.tar.gz"] == "exists" and again["in/2025/broken.tar.gz"] == "failed"
 
 
-def test_batched_first_batch_fixes_columns(spark, landing):
+def test_batches_keep_columns_that_come_later(spark, landing):
     out = tempfile.mkdtemp(prefix="out-")
     loading.load_archives_batched(spark, landing, out, batch_rows=2)
     rows = {(r.member, r.line_no): r for r in loading.read_batched_outputs(spark, out).collect()}
     assert len(rows) == 4
-    # The first batch covers only p/a.tsv, whose header has no numeric_col_5.
-    assert all(r.numeric_col_5 is None for r in rows.values())
+    # The first batch covers only p/a.tsv, whose header has no numeric_col_5; the second one has it.
+    assert {k: r.numeric_col_5 for k, r in rows.items()} == {("p/a.tsv", 1): None, ("p/a.tsv", 2): None, ("p/b.tsv", 1): 9, ("p/b.tsv", 2): 8}
     # The second batch starts at p/b.tsv line 1: its gap is not filled from the first batch.
     assert rows[("p/b.tsv", 1)].EVENT_TIME is None
     assert str(rows[("p/a.tsv", 2)].EVENT_TIME) == "2025-03-05 05:00:00"
@@ -183,6 +184,73 @@ def test_store_types_and_widths(spark, landing):
     assert report["in/2025/arc-1.tar.gz"] == "exists"
 
 
+def _rows_read(df):
+    """Rows that the scan gives to the filter above it, once ``df`` has run."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_store_filters_skip_row_groups(spark):
+    root, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    lines = [f"{i * 7 % 2500}\tC{i % 50}\t{i}\t{i % 5 == 0}\t2025-03-02 10:00:00\tr{i % 300}" for i in range(20_000)]
+    _tar(os.path.join(root, "a.tar.gz"), [("p.tsv", [HEAD, *lines])])
+    loading.convert_archives_to_store(spark, root, out, row_group_bytes=32_768)
+    assert _rows_read(loading.read_store(spark, out)) == 20_000
+    high_fraud = loading.read_store(spark, out, {"score_level": ["high"], "is_fraud": [True]}, ["SCORE", "string_col_0"])
+    assert high_fraud.columns == ["SCORE", "string_col_0"]
+    n = high_fraud.count()
+    assert n == sum(i * 7 % 2500 >= 1500 and i % 5 == 0 for i in range(20_000))
+    assert n <= _rows_read(high_fraud) < 2 * n
+
+
+def test_broken_off_load_repeated_with_other_thresholds_holds_each_row_once(spark, landing, monkeypatch):
+    out = tempfile.mkdtemp(prefix="out-")
+    with monkeypatch.context() as broken:
+
+        def stop(self):
+            raise KeyboardInterrupt
+
+        broken.setattr(Attempt, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            loading.load_archives_partitioned(spark, landing, out)
+    assert loading.read_partitioned_outputs(spark, out).count() == 0
+    report = {r.path: r.status for r in loading.load_archives_partitioned(spark, landing, out, (20, 60)).collect()}
+    assert report["in/2025/arc-1.tar.gz"] == "loaded"
+    rows = loading.read_partitioned_outputs(spark, out).collect()
+    assert sorted((r.SCORE, r.score_level) for r in rows) == [(10, "low"), (50, "mid"), (900, "high"), (1600, "high")]
+
+
+def test_strict_load_accounts_for_every_line(spark, landing):
+    _write(landing, "in/2025/bad.tsv", [HEAD, "1\tA\t1\tTrue\t2025-03-02 10:00:00\tr", "2\tB", "x\tC\t1\tTrue\t2025-03-03 00:00:00\t", "\t\t", "3\tD\t1\tTrue\t\t", "\t\t\t\t\t", ""])
+    _write(landing, "in/2025/head.tsv", [HEAD])
+    out = tempfile.mkdtemp(prefix="out-")
+    report = {r.path: r.status for r in loading.load_with_quarantine(spark, landing, out).collect()}
+    assert report["in/2025/broken.tar.gz"] == "failed" and report["in/2025/bad.tsv"] == "loaded"
+
+    def tables():
+        return [_rows(f(spark, out)) for f in (loading.read_output, loading.read_quarantine, loading.read_line_counts)]
+
+    rows, quarantined, counts = tables()
+    assert [q for q in quarantined if q[0] == "in/2025/bad.tsv"] == [
+        ("in/2025/bad.tsv", None, 2, "field_count", "2\tB"),
+        ("in/2025/bad.tsv", None, 3, "not_integer", "x\tC\t1\tTrue\t2025-03-03 00:00:00\t"),
+    ]
+    assert {c[:2]: c[2:] for c in counts} == {
+        ("in/2025/a.tsv", None): (3, 1, 0, 2),
+        ("in/2025/b.txt", None): (2, 0, 0, 2),
+        ("in/2025/bad.tsv", None): (7, 3, 2, 2),
+        ("in/2025/head.tsv", None): (0, 0, 0, 0),
+        ("in/2025/arc-1.tar.gz", "p/a.tsv"): (2, 0, 0, 2),
+        ("in/2025/arc-1.tar.gz", "p/b.tsv"): (2, 0, 0, 2),
+    }
+    # The gap is filled from the last line that was loaded, not from one that was set aside.
+    filled = next(r for r in rows if r[0] == "in/2025/bad.tsv" and r[2] == 5)
+    assert str(filled[loading.OUTPUT_COLUMNS.index("EVENT_TIME")]) == "2025-03-02 10:00:00"
+    again = {r.path: r.status for r in loading.load_with_quarantine(spark, landing, out).collect()}
+    assert again == {p: "exists" if s == "loaded" else s for p, s in report.items()}
+    assert tables() == [rows, quarantined, counts]
+
+
 def test_landing_tree_routes_by_mode(spark, landing):
     out = tempfile.mkdtemp(prefix="out-")
     single = {r.path: (r.action, r.status) for r in loading.load_landing_tree(spark, landing, out).collect()}
@@ -204,6 +272,6 @@ def test_landing_tree_routes_by_mode(spark, landing):
 
 
 def test_archive_rows_cleaned_in_member_order(spark, landing):
-    lines = readable_lines(read_archive_lines(spark, landing, ["in/2025/arc-1.tar.gz"]))
+    lines = readable_lines(read_archive_lines(spark, landing, spark.createDataFrame([("in/2025/arc-1.tar.gz",)], "path string")))
     rows = clean(delimited.archive_rows(lines), order=("member", "line_no"))
     assert rows.count() == 4

@@ -7,9 +7,10 @@ import os
 import tarfile
 import tempfile
 
+from scorelens.plans.feeds import archive_totals
 from scorelens.sources import delimited
-from scorelens.sources.files import failed_archives, read_archive_lines, read_plain_lines, readable_lines
-from scorelens.sources.inventory import inventory, list_landing
+from scorelens.sources.files import failed_inputs, list_files, read_archive_lines, read_plain_lines, readable_lines
+from scorelens.sources.inventory import inventory
 
 LINES = "feed_file string, member string, line_no bigint, line string"
 
@@ -77,6 +78,10 @@ def test_header_schema_types(spark):
     ]
 
 
+def paths(spark, *names):
+    return spark.createDataFrame([(n,) for n in names], "path string")
+
+
 def test_plain_reader_numbers_lines_across_splits(spark):
     root = tempfile.mkdtemp(prefix="plain-")
     os.makedirs(os.path.join(root, "in"))
@@ -88,7 +93,7 @@ def test_plain_reader_numbers_lines_across_splits(spark):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        lines = read_plain_lines(spark, root, ["in/big.tsv", "in/small.txt"])
+        lines = read_plain_lines(spark, root, paths(spark, "in/big.tsv", "in/small.txt"))
         assert lines.rdd.getNumPartitions() > 3
         got = {(r.feed_file, r.line_no): r.line for r in lines.collect()}
     finally:
@@ -110,19 +115,20 @@ def _tar(path, members):
 
 def test_archive_source_reads_members_and_reports_broken(spark):
     root = tempfile.mkdtemp(prefix="arch-")
-    _tar(os.path.join(root, "good.tar.gz"), [("x/part_0.tsv", "SCORE\n1\n2\r\n"), ("x/README.md", "notes\n")])
+    _tar(os.path.join(root, "good.tar.gz"), [("x/part_0.tsv", "SCORE\n1\n2\r\n"), ("x/README.md", "notes\n"), ("x/empty.tsv", "")])
     _tar(os.path.join(root, "prose.tar.gz"), [("notes.txt.md", "no table\n")])
     _tar(os.path.join(root, "broken.tar.gz"), [("p.tsv", "SCORE\n" + "1\n" * 5000)])
     with open(os.path.join(root, "broken.tar.gz"), "rb") as f:
         head = f.read(60)
     with open(os.path.join(root, "broken.tar.gz"), "wb") as f:
         f.write(head)
-    lines = read_archive_lines(spark, root, ["good.tar.gz", "prose.tar.gz", "broken.tar.gz"])
-    assert {r.feed_file for r in failed_archives(lines).collect()} == {"broken.tar.gz"}
+    lines = read_archive_lines(spark, root, paths(spark, "good.tar.gz", "prose.tar.gz", "broken.tar.gz"))
+    assert {r.feed_file for r in failed_inputs(lines).collect()} == {"broken.tar.gz"}
     ok = readable_lines(lines)
     got = sorted((r.feed_file, r.member, r.line_no, r.line) for r in ok.collect())
     assert got == [
         ("good.tar.gz", "x/README.md", 0, "notes"),
+        ("good.tar.gz", "x/empty.tsv", 0, ""),
         ("good.tar.gz", "x/part_0.tsv", 0, "SCORE"),
         ("good.tar.gz", "x/part_0.tsv", 1, "1"),
         ("good.tar.gz", "x/part_0.tsv", 2, "2\r"),
@@ -141,13 +147,13 @@ def test_inventory_rules(spark):
     assert got == [("in/a.tsv", "tsv"), ("in/b.txt", "txt"), ("in/c.tar.gz", "tar.gz"), ("in/testsuite/k.tsv", "tsv")]
 
 
-def test_list_landing_relative_paths(spark):
+def test_list_files_relative_paths(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     for p in ["a/b.tsv", "c.txt", "tests/x.tsv"]:
         os.makedirs(os.path.dirname(os.path.join(root, p)) or root, exist_ok=True)
         with open(os.path.join(root, p), "w") as f:
             f.write("h\n")
-    got = sorted(r.path for r in list_landing(spark, root).collect())
+    got = sorted(r.path for r in list_files(spark, root).collect())
     assert got == ["a/b.tsv", "c.txt", "tests/x.tsv"]
 
 
@@ -181,3 +187,17 @@ def test_line_outcomes_count_every_data_line_once(spark):
     }
     assert sum(v[1] for v in got.values()) == loaded
     assert sum(v[2] + v[3] for v in got.values()) == len(bad)
+
+
+def test_archive_totals_hold_columns_of_members_without_lines(spark):
+    rows = [
+        ("a.tar.gz", "m1.tsv", 0, "SCORE\tnumeric_col_3"),
+        ("b.tar.gz", "m1.tsv", 0, "numeric_x\tstring_col_0\tnumeric_col_3"),
+        ("b.tar.gz", "m1.tsv", 1, "4\tA\t1.5"),
+        ("b.tar.gz", "m2.tsv", 0, "numeric_x\tnumeric_y"),
+    ]
+    got = {r.feed_file: (r.total_rows, r.numeric_sums, len(r.top_categories)) for r in archive_totals(_lines(spark, rows)).collect()}
+    assert got == {
+        "a.tar.gz": (0, {"numeric_col_3": 0}, 0),
+        "b.tar.gz": (1, {"numeric_x": 4, "numeric_col_3": 0, "numeric_y": 0}, 1),
+    }
