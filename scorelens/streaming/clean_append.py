@@ -3,12 +3,10 @@ output partitioned by event_month then score_level.
 
 Rows of a delivered file arrive in line order across batches. Each micro-batch
 is cleaned like the batch job; the forward time fill then continues from the
-last time seen for that file in earlier batches, read from a carry snapshot
-(one row per file: its latest line with a time). Each batch reads only the
-newest earlier snapshot and writes the next one, so a batch's cost does not grow
-with the number of batches before it. Both the output and the snapshot are
-written with dynamic partition overwrite under the batch id, so a batch replayed
-after a failure replaces its own files: nothing is lost or written twice.
+last time seen for that file in earlier batches, read from a carry table (one row per
+file: its last time). A batch writes the rows of its own files only. Both the output and
+the carry are written under the batch id, so a batch replayed after a failure replaces its
+own files: nothing is lost or written twice.
 """
 
 from __future__ import annotations
@@ -20,8 +18,8 @@ from pyspark.sql import functions as F
 
 from scorelens.functions.bands import LOAD_THRESHOLDS
 from scorelens.operators.clean import add_band_and_month, drop_all_null, fill_and_parse, fill_event_time
-from scorelens.streaming.common import feed_stream, run_available
-from scorelens.workspace import join, path_exists
+from scorelens.streaming.common import RunningTable, feed_stream, run_available
+from scorelens.workspace import join
 
 BATCH_KEY = "batch_id"
 
@@ -46,45 +44,9 @@ def clean_batch(batch: DataFrame, carry: DataFrame | None, thresholds=LOAD_THRES
 
 
 def _batch_carry(cleaned: DataFrame) -> DataFrame:
-    """Per file, the latest line in this batch that has a time, and that time."""
-    last = F.max(F.when(F.col("EVENT_TIME").isNotNull(), F.struct("line_no", "EVENT_TIME")))
-    return cleaned.groupBy("feed_file").agg(last.alias("_last")).where(F.col("_last").isNotNull()).select(
-        "feed_file", F.col("_last.line_no").alias("line_no"), F.col("_last.EVENT_TIME").alias("last_time")
-    )
-
-
-def _snapshot_ids(spark: SparkSession, carry_root: str) -> list[int]:
-    """Batch ids that have a carry snapshot (one folder each)."""
-    if not path_exists(spark, carry_root):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(carry_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{BATCH_KEY}="
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    return [int(n[len(prefix):]) for n in names if n.startswith(prefix)]
-
-
-def carried_times(spark: SparkSession, carry_root: str, before_batch: int) -> DataFrame | None:
-    """Last known time per file over all batches before ``before_batch``: the
-    newest carry snapshot written by an earlier batch (each snapshot already
-    folds in every batch before it)."""
-    earlier = [b for b in _snapshot_ids(spark, carry_root) if b < before_batch]
-    if not earlier:
-        return None
-    snapshot = spark.read.parquet(join(carry_root, f"{BATCH_KEY}={max(earlier)}"))
-    return snapshot.select("feed_file", "line_no", "last_time")
-
-
-def _next_snapshot(previous: DataFrame | None, batch_carry: DataFrame) -> DataFrame:
-    """Previous snapshot with this batch's latest times folded in (one row per file)."""
-    if previous is None:
-        return batch_carry
-    both = previous.unionByName(batch_carry)
-    last = F.max(F.struct("line_no", "last_time"))
-    return both.groupBy("feed_file").agg(last.alias("_l")).select(
-        "feed_file", F.col("_l.line_no").alias("line_no"), F.col("_l.last_time").alias("last_time")
-    )
+    """Per file, the time of the latest line in this batch that has one."""
+    timed = cleaned.where(F.col("EVENT_TIME").isNotNull())
+    return timed.groupBy("feed_file").agg(F.max_by("EVENT_TIME", "line_no").alias("last_time"))
 
 
 def append_cleaned(
@@ -95,17 +57,15 @@ def append_cleaned(
     thresholds: Sequence[int] = LOAD_THRESHOLDS,
 ) -> None:
     """Clean every newly arrived feed file and append it to ``output_root``."""
-    carry_root = join(state_root, "carry")
+    carried = RunningTable(spark, join(state_root, "carry"), ["feed_file"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        carry = carried_times(spark, carry_root, batch_id)
-        cleaned = clean_batch(batch, carry, thresholds).persist()
+        cleaned = clean_batch(batch, carried.read(before=batch_id), thresholds).persist()
         try:
             _overwrite(
                 cleaned.withColumn(BATCH_KEY, F.lit(batch_id)), output_root, ["event_month", "score_level", BATCH_KEY]
             )
-            snapshot = _next_snapshot(carry, _batch_carry(cleaned))
-            _overwrite(snapshot.withColumn(BATCH_KEY, F.lit(batch_id)), carry_root, [BATCH_KEY])
+            carried.merge(_batch_carry(cleaned), batch_id)
         finally:
             cleaned.unpersist()
 

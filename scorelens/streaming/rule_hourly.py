@@ -3,8 +3,9 @@
 One streaming aggregation keyed by (time_hour, rule) carries both the hourly
 volume (under an empty rule marker) and the per-rule hits, so late rows simply
 update their hour: no watermark drops them. The running aggregate has one row
-per hour and fired rule; each micro-batch rewrites it to Parquet, and the final
-rates join it with the rule book exactly as the batch job does.
+per hour and fired rule; each micro-batch writes the rows it has changed, and the final
+rates join the latest ones with the rule book exactly as the batch job does. Counts of all
+hours stay in the stream's state; :mod:`scorelens.streaming.closed_hours` lets go of old ones.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scorelens.functions.rules import rule_tokens
 from scorelens.operators.rules import rates_from, with_hour
-from scorelens.streaming.common import feed_stream, run_available
+from scorelens.streaming.common import RunningTable, feed_stream, run_available
 from scorelens.workspace import join
 
 # Rule value that marks the hourly volume row.
@@ -46,15 +47,14 @@ def rates_from_counts(counts: DataFrame, rule_codes: Sequence[str]) -> DataFrame
 def update_rule_hourly(spark: SparkSession, source: str, state_root: str) -> None:
     """Fold every newly arrived feed file into the running hourly counts."""
     counts = hourly_counts(feed_stream(spark, source))
-    target = join(state_root, "counts")
+    writer = counts.writeStream.outputMode("update").foreachBatch(_running_counts(spark, state_root).merge)
+    run_available(writer, join(state_root, "checkpoint"), "rule_hourly")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    run_available(writer, join(state_root, "checkpoint"), "rule_hourly")
+def _running_counts(spark: SparkSession, state_root: str) -> RunningTable:
+    return RunningTable(spark, join(state_root, "counts"), ["time_hour", "rule"])
 
 
 def current_rates(spark: SparkSession, state_root: str, rule_codes: Sequence[str]) -> DataFrame:
     """Hit count and rate of every known rule in every hour seen so far."""
-    return rates_from_counts(spark.read.parquet(join(state_root, "counts")), rule_codes)
+    return rates_from_counts(_running_counts(spark, state_root).read(), rule_codes)

@@ -1,8 +1,9 @@
 """Running totals over streamed feed rows: rows seen, numeric sums, top categories.
 
 The stream keeps one running row per raw category value (count and the two
-numeric sums); the final figures sum those rows, and the top five are read off
-the same table, so the state grows with the number of categories, not rows.
+numeric sums); a batch writes only the categories it has changed. The final figures sum
+the latest rows, and the top five are read off the same table, so the state grows with the
+number of categories, not rows.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.streaming.common import feed_stream, run_available
+from scorelens.streaming.common import RunningTable, feed_stream, run_available
 from scorelens.workspace import join
 
 TOP = 5
@@ -26,13 +27,13 @@ def per_category(rows: DataFrame) -> DataFrame:
 
 def update_totals(spark: SparkSession, source: str, state_root: str) -> None:
     """Fold newly arrived feed files into the running per-category totals."""
-    target = join(state_root, "categories")
+    changed = per_category(feed_stream(spark, source))
+    writer = changed.writeStream.outputMode("update").foreachBatch(_running_totals(spark, state_root).merge)
+    run_available(writer, join(state_root, "checkpoint"), "stream_totals")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
 
-    writer = per_category(feed_stream(spark, source)).writeStream.outputMode("complete").foreachBatch(publish)
-    run_available(writer, join(state_root, "checkpoint"), "stream_totals")
+def _running_totals(spark: SparkSession, state_root: str) -> RunningTable:
+    return RunningTable(spark, join(state_root, "categories"), ["string_col_0"])
 
 
 def totals_from(categories: DataFrame) -> DataFrame:
@@ -63,4 +64,4 @@ def totals_from(categories: DataFrame) -> DataFrame:
 
 
 def current_totals(spark: SparkSession, state_root: str) -> DataFrame:
-    return totals_from(spark.read.parquet(join(state_root, "categories")))
+    return totals_from(_running_totals(spark, state_root).read())

@@ -84,10 +84,11 @@ def staged_copy(spark: SparkSession, df, purpose: str) -> Iterator:
     try:
         yield spark.read.parquet(path)
     finally:
-        _remove(spark, folder)
+        remove_folder(spark, folder)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made itself in this run."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -4,6 +4,7 @@ and a resume from the checkpoint."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import tempfile
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from scorelens.operators.clean import clean
 from scorelens.operators.rules import hourly_rates
-from scorelens.streaming import clean_append, rule_hourly, totals
+from scorelens.streaming import clean_append, closed_hours, rule_hourly, totals
+from scorelens.streaming.common import RunningTable
 from scorelens.tables import TXN_FEED_SCHEMA
 
 CODES = ["ルール1", "ルール2", "ルール10"]
@@ -80,3 +82,53 @@ def test_clean_append_stream_equals_batch_clean(spark):
     # A further run with nothing new writes nothing twice.
     clean_append.append_cleaned(spark, f"{run}/src", f"{run}/out", f"{run}/state")
     assert _rows(clean_append.read_appended(spark, f"{run}/out")) == _rows(clean(feed))
+
+
+def test_running_table_keeps_latest_values_and_writes_changes_only(spark):
+    root = tempfile.mkdtemp(prefix="running-")
+    table = RunningTable(spark, root, ["k"], full_after=3)
+    expected = {}
+    for batch in range(9):
+        changed = {f"k{i}": batch * 10 + i for i in (batch % 4, 7)}
+        expected |= changed
+        table.merge(spark.createDataFrame(list(changed.items()), "k string, v long"), batch)
+        assert dict(map(tuple, table.read().collect())) == expected
+        if batch == 5:
+            assert dict(map(tuple, table.read(before=1).collect() if table.read(before=1) else [])) in ({"k0": 0, "k7": 7}, {})
+    # A repeated batch replaces what it wrote before.
+    table.merge(spark.createDataFrame([("k7", -1)], "k string, v long"), 8)
+    assert dict(map(tuple, table.read().collect()))["k7"] == -1
+    sizes = {d: spark.read.parquet(f"{root}/{d}").count() for d in os.listdir(root)}
+    assert len(sizes) < 9 and all(n <= 2 for d, n in sizes.items() if d.endswith("changes"))
+
+
+def _landed(spark, rows):
+    made = [(f"f{i}.tsv", i, 1, "A", 1, "True", text, "s", 1, "s", 1, "s", rule, None, landed) for i, (text, rule, landed) in enumerate(rows)]
+    return spark.createDataFrame(made, TXN_FEED_SCHEMA + ", landed_at string").withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
+
+
+def test_hours_are_published_once_when_they_close(spark):
+    run = tempfile.mkdtemp(prefix="stream-")
+    days = [
+        # The second row is dated far ahead, which must not close any hour.
+        [("2025-03-01 10:15:00", "r1 r2 r1", "2025-03-01 12:00:00"), ("2027-01-01 00:00:00", "r9", "2025-03-01 12:00:00"), ("n/a", "r1", None)],
+        # In time to the second, then late by a second and by less.
+        [("2025-03-01 10:59:59", "r1", "2025-03-04 11:00:00"), ("2025-03-01 10:20:00", "r1", "2025-03-04 11:00:01")],
+        [("2025-03-01 10:20:00", "", "2025-03-04 11:00:00.5"), ("2025-03-05 08:00:00", None, "2025-03-06 00:00:00")],
+        [("2025-03-01 10:30:00", "r1", "2025-03-20 00:00:00")],
+    ]
+    published = []
+    for day, rows in enumerate(days):
+        _landed(spark, rows).repartition(2).write.parquet(f"{run}/src/day-{day}")
+        closed_hours.publish_closed_hours(spark, f"{run}/src", f"{run}/out", f"{run}/state")
+        published.append({str(r.time_hour): (r.txn_count, r.rule_hits) for r in closed_hours.read_closed_hours(spark, f"{run}/out").collect()})
+    first = {"2025-03-01 10:00:00": (2, {"r1": 2, "r2": 1})}
+    second = first | {"2025-03-05 08:00:00": (1, {})}
+    assert published == [{}, {}, first, second]
+    closed_hours.end_stream(spark, f"{run}/src")
+    for _ in range(2):
+        closed_hours.publish_closed_hours(spark, f"{run}/src", f"{run}/out", f"{run}/state")
+        rows = closed_hours.read_closed_hours(spark, f"{run}/out").collect()
+        assert {str(r.time_hour): (r.txn_count, r.rule_hits) for r in rows} == second | {"2027-01-01 00:00:00": (1, {"r9": 1})}
+        late = closed_hours.read_late_rows(spark, f"{run}/out").collect()
+        assert sorted(str(r.landed_at) for r in late) == ["2025-03-04 11:00:00.500000", "2025-03-04 11:00:01", "2025-03-20 00:00:00"]
