@@ -1,20 +1,11 @@
 """Exact quantiles per group without holding a group in one task.
 
-Spark's exact ``percentile`` keeps one counter per distinct value and merges a
-group's counters in a single task, so a group that holds most of the rows (the
-non-fraud side, say) puts all of its distinct values into one task's memory.
-Here the work is spread out instead:
-
-1. rows are counted per (group, value), combining map-side, and the counts are
-   written once to the shared checkpoint folder;
-2. a hash-chosen sample of about ``SAMPLE_PER_BUCKET * buckets`` distinct values
-   per group, thinned to about ``buckets`` range edges, splits each group into
-   ranges of about equal numbers of distinct values. The sample depends only on
-   the values, so every reader of the edges computes the same ones;
-3. each distinct value gets the range bucket it falls in, and a window over the
-   per-bucket totals (``buckets`` rows per group) gives each bucket's first rank;
-4. only the buckets that hold a wanted rank are sorted, bucket by bucket, to
-   find the values at those ranks.
+Spark's exact ``percentile`` keeps one counter per distinct value and merges a group's
+counters in a single task, so a group that holds most of the rows (the non-fraud side, say)
+puts all of its distinct values into one task's memory. Here rows are counted per (group,
+value), combining map-side, and the counts are range-partitioned by group and value and written
+once. The totals of each range give the rank at which it starts, and the ranks inside it
+follow from a running sum over its own counts.
 
 The result equals ``percentile``: linear interpolation between the values at
 ranks floor(p*(n-1)) and ceil(p*(n-1)) of the n non-null values.
@@ -24,20 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelens.workspace import materialize
 
-# Range buckets per group; one bucket's distinct values are sorted in one task.
-QUANTILE_BUCKETS = 256
-# Sampled distinct values per bucket edge (only the balance of buckets depends on it).
-SAMPLE_PER_BUCKET = 4
-
 _G = "_q_group"
 _V = "_q_value"
 _C = "_q_count"
-_B = "_q_bucket"
+_R = "_q_range"
 
 
 def exact_quantiles(
@@ -46,14 +32,12 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     out: str = "q",
-    buckets: int = QUANTILE_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per group of ``by`` that has a non-null ``value``: the ``by``
     columns and ``out``, the array of exact quantiles of ``value`` (as double)
     at ``probs``, in that order."""
-    by = list(by)
-    result = _quantiles(_value_counts(df, by, value), probs, out, buckets)
-    return result.select(*[F.col(_G)[c].alias(c) for c in by], out)
+    return group_summary(df, by, value, probs, out, buckets).where(F.col("count") > 0).select(*by, out)
 
 
 def group_summary(
@@ -62,142 +46,74 @@ def group_summary(
     value: str,
     probs: Sequence[float],
     out: str = "q",
-    buckets: int = QUANTILE_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per group of ``by``: the ``by`` columns, ``n`` (rows), ``count`` and
     ``null_count`` (rows with a non-null / null ``value``), ``mean``, ``std``
     (sample), ``min`` and ``max`` of ``value`` as double, and ``out``, its exact
     quantiles at ``probs`` (null when the group has no non-null value).
 
-    The input is read once; everything else comes from the written per-value
-    counts. The deviation is summed around the mean in a second pass over those
-    counts, which keeps it as accurate as a pass over the rows."""
-    by = list(by)
-    counts = _value_counts(df, by, value)
-    v, c = F.col(_V), F.col(_C)
-    known = F.when(v.isNotNull(), c)
-    stats = counts.groupBy(_G).agg(
-        F.sum(c).alias("n"),
-        F.coalesce(F.sum(known), F.lit(0)).cast("bigint").alias("count"),
-        F.coalesce(F.sum(F.when(v.isNull(), c)), F.lit(0)).cast("bigint").alias("null_count"),
-        (F.sum(v * c) / F.sum(known)).alias("mean"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    )
-    spread = (
-        counts.join(stats.select(_G, "mean", "count"), on=_G)
-        .groupBy(_G)
-        .agg(F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"), F.first("count").alias("_k"))
-        .select(_G, F.when(F.col("_k") > 1, F.sqrt(F.col("_ss") / (F.col("_k") - 1))).alias("std"))
-    )
-    joined = stats.join(spread, on=_G, how="left").join(_quantiles(counts, probs, out, buckets), on=_G, how="left")
-    return joined.select(
-        *[F.col(_G)[c].alias(c) for c in by], "n", "count", "null_count", "mean", "std", "min", "max", out
-    )
-
-
-def _value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Rows per (group, value as double), null values included, written once:
-    every later step reads these counts, so the input (and whatever produced it)
-    runs a single time."""
-    # A struct key joins groups whose keys hold nulls as equal.
-    group = F.struct(*[F.col(c) for c in by]) if by else F.struct(F.lit(0).alias("_all"))
-    counts = df.groupBy(group.alias(_G), F.col(value).cast("double").alias(_V)).agg(
-        F.count(F.lit(1)).alias(_C)
-    )
-    return materialize(df.sparkSession, counts, "quantile-counts")
-
-
-def _bucket_of(with_edges: DataFrame, buckets: int) -> DataFrame:
-    """``_G, _V, _C, _B`` where ``_B`` is the number of entries of the sorted,
-    distinct ``_edges`` array below ``_V``.
-
-    A branchless binary search: one step per power of two, each a plain column
-    expression, so the search stays in generated code instead of running a
-    lambda over every edge for every value. The edge list holds fewer than
-    ``2 * buckets`` entries, which the steps cover."""
-    out = with_edges.select(_G, _V, _C, "_edges", F.lit(0).alias(_B))
-    step = 1 << (2 * buckets).bit_length()
-    while step >= 1:
-        ahead = F.col(_B) + F.lit(step)
-        # try_element_at is 1-based and gives null past the end, which keeps the position.
-        below = F.try_element_at(F.col("_edges"), ahead) < F.col(_V)
-        out = out.select(_G, _V, _C, "_edges", F.when(below, ahead).otherwise(F.col(_B)).alias(_B))
-        step >>= 1
-    return out.select(_G, _V, _C, _B)
-
-
-def _quantiles(all_counts: DataFrame, probs: Sequence[float], out: str, buckets: int) -> DataFrame:
-    """Per group key ``_G`` with a non-null value: ``out``, the exact quantiles."""
+    The input is read once; everything comes from the written per-value counts. ``buckets``
+    is the number of value ranges (default: the session's shuffle partitions). The deviation
+    is summed around the mean, which keeps it as accurate as a pass over the rows."""
     probs = [float(p) for p in probs]
     if not probs or any(p < 0.0 or p > 1.0 for p in probs):
         raise ValueError("probs must be a non-empty list of values in [0, 1]")
-    counts = all_counts.where(F.col(_V).isNotNull())
-
-    if buckets > 1:
-        # Keep distinct values whose hash falls on a stride sized from the group's
-        # distinct count: at most about 2 * SAMPLE_PER_BUCKET * buckets per group.
-        distinct = counts.groupBy(_G).agg(F.count(F.lit(1)).alias("_d"))
-        stride = F.greatest(F.lit(1), F.floor(F.col("_d") / F.lit(SAMPLE_PER_BUCKET * buckets)))
-        sample = counts.join(distinct, on=_G).where(F.pmod(F.xxhash64(_V), stride) == 0)
-        sampled = sample.groupBy(_G).agg(F.array_sort(F.collect_list(_V)).alias("_s"))
-        step = F.greatest(F.lit(1), F.floor(F.size("_s") / F.lit(buckets)))
-        edges = sampled.select(_G, F.filter("_s", lambda x, i: (i + 1) % step == 0).alias("_edges"))
-        bucketed = _bucket_of(counts.join(edges, on=_G), buckets)
-    else:
-        bucketed = counts.withColumn(_B, F.lit(0))
-
-    per_bucket = bucketed.groupBy(_G, _B).agg(F.sum(_C).alias("_bc"))
-    before = Window.partitionBy(_G).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
+    counts = _value_counts(df, list(by), value, buckets)
+    known = F.when(F.col(_V).isNotNull(), F.col(_C)).otherwise(0)
+
+    ranges = counts.groupBy(_G, _R).agg(
+        F.sum(_C).alias("n"), F.sum(known).alias("count"), F.sum(F.col(_V) * F.col(_C)).alias("total"), F.min(_V).alias("min"), F.max(_V).alias("max")
+    )
+    group = Window.partitionBy(_G)
+    earlier = group.orderBy(_R).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
         _G,
-        _B,
-        "_bc",
-        F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_before"),
-        F.sum("_bc").over(Window.partitionBy(_G)).alias("_n"),
+        _R,
+        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("n").over(group).alias("n"),
+        F.sum("count").over(group).alias("count"),
+        F.try_divide(F.sum("total").over(group), F.sum("count").over(group)).alias("mean"),
+        F.min("min").over(group).alias("min"),
+        F.max("max").over(group).alias("max"),
     )
 
-    # Wanted ranks: for each prob, the two ranks around p*(n-1), in the bucket holding each.
-    pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
-    wanted = (
-        per_bucket.select(
-            "*",
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(i).alias("i"),
-                            pos[i].alias("pos"),
-                            F.lit(side).alias("side"),
-                            (F.floor(pos[i]) if side == "lo" else F.ceil(pos[i])).cast("bigint").alias("rank"),
-                        )
-                        for i in range(len(probs))
-                        for side in ("lo", "hi")
-                    ]
-                )
-            ).alias("_w"),
-        )
-        .where((F.col("_w.rank") >= F.col("_before")) & (F.col("_w.rank") < F.col("_before") + F.col("_bc")))
-        .select(_G, _B, F.col("_w.*"), (F.col("_w.rank") - F.col("_before")).alias("_rel"))
+    upto = Window.partitionBy(_G, _R).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(ranges, [_G, _R]).withColumn("_end", F.col("_before") + F.sum(known).over(upto)).withColumn("_start", F.col("_end") - known)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col(_V)))
+
+    totals = ["n", "count", "mean", "min", "max"]
+    places = [F.lit(p) * (F.col("count") - 1) for p in probs]
+    squares = F.sum(F.col(_C) * (F.col(_V) - F.col("mean")) * (F.col(_V) - F.col("mean")))
+    ends = [f(at).alias(f"_{side}{i}") for i, place in enumerate(places) for side, f, at in (("lo", value_at, F.floor(place)), ("hi", value_at, F.ceil(place)))]
+    found = ranked.groupBy(_G, *totals).agg(squares.alias("_squares"), *ends)
+
+    def between(i: int, place: Column) -> Column:
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        return F.when(F.floor(place) == F.ceil(place), low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    quantiles = F.when(F.col("count") > 0, F.array(*[between(i, p) for i, p in enumerate(places)]))
+    return found.select(
+        *[F.col(_G)[c].alias(c) for c in by],
+        "n",
+        "count",
+        (F.col("n") - F.col("count")).alias("null_count"),
+        "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1))).alias("std"),
+        "min",
+        "max",
+        quantiles.alias(out),
     )
 
-    # Only the buckets holding a wanted rank (at most two per prob and group) are sorted.
-    candidates = bucketed.join(wanted.select(_G, _B).distinct(), on=[_G, _B], how="left_semi")
-    upto = Window.partitionBy(_G, _B).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = candidates.select(_G, _B, _V, _C, F.sum(_C).over(upto).alias("_cum"))
-    picked = wanted.join(ranked, on=[_G, _B]).where(
-        (F.col("_rel") >= F.col("_cum") - F.col(_C)) & (F.col("_rel") < F.col("_cum"))
-    )
 
-    per_prob = picked.groupBy(_G, "i").agg(
-        F.first("pos").alias("pos"),
-        F.max(F.when(F.col("side") == "lo", F.col(_V))).alias("_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col(_V))).alias("_hi"),
-    )
-    lo, hi = F.floor("pos"), F.ceil("pos")
-    q = F.when(lo == hi, F.col("_lo")).otherwise(
-        (hi - F.col("pos")) * F.col("_lo") + (F.col("pos") - lo) * F.col("_hi")
-    )
-    return per_prob.groupBy(_G).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", q.alias("q")))), lambda s: s["q"]).alias(out)
-    )
+def _value_counts(df: DataFrame, by: list[str], value: str, ranges: int | None) -> DataFrame:
+    """Rows per (group, value as double), null values included, with the number of the range
+    they lie in; written once, so the input (and whatever produced it) runs a single time."""
+    # A struct key joins groups whose keys hold nulls as equal.
+    group = F.struct(*[F.col(c) for c in by]) if by else F.struct(F.lit(0).alias("_all"))
+    counts = df.groupBy(group.alias(_G), F.col(value).cast("double").alias(_V)).agg(F.count(F.lit(1)).alias(_C))
+    order = [_G, _V]
+    spread = counts.repartitionByRange(ranges, *order) if ranges else counts.repartitionByRange(*order)
+    return materialize(df.sparkSession, spread.withColumn(_R, F.spark_partition_id()), "quantile-counts")

@@ -76,22 +76,10 @@ def test_group_summary_moments(spark):
     assert got["c"] == (0, 1, None, None)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 256])
-def test_bucket_search_counts_edges_below(spark, buckets):
-    from scorelens.operators.quantiles import _bucket_of
+def test_a_large_group_is_spread_over_ranges(spark):
+    from scorelens.operators.quantiles import _value_counts
 
-    rnd = random.Random(buckets)
-    rows = []
-    # Edge lists of every length the search must cover: empty, one entry, and
-    # just under 2 * buckets; values below, on, between and above the edges.
-    for size in sorted({0, 1, 2, max(1, 2 * buckets - 1)}):
-        edges = sorted(rnd.sample(range(-5000, 5000), size))
-        probes = sorted({e + d for e in edges for d in (-0.5, 0.0, 0.5)} | {-1e9, 1e9})
-        rows += [((str(size),), float(v), 1, [float(e) for e in edges]) for v in probes]
-    df = spark.createDataFrame(
-        rows, "_q_group struct<k:string>, _q_value double, _q_count long, _edges array<double>"
-    )
-    got = _bucket_of(df, buckets).join(df, ["_q_group", "_q_value", "_q_count"]).collect()
-    assert len(got) == len(rows)
-    for r in got:
-        assert r._q_bucket == sum(1 for e in r._edges if e < r._q_value)
+    rows = spark.range(20_000).selectExpr("'a' as g", "id % 5000 as x")
+    ranges = _value_counts(rows, ["g"], "x", 8).groupBy("_q_range").agg(F.count("*"), F.min("_q_value"), F.max("_q_value")).sort("_q_range").collect()
+    assert len(ranges) == 8 and max(r[1] for r in ranges) < 1_250
+    assert all(one[3] < other[2] for one, other in zip(ranges, ranges[1:]))
