@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.operators import rules
+from scorelens.operators import rule_review, rules
 from scorelens.plans.cleaning import PARSED_TIME_SQL, feed
 from scorelens.sources.tsv_report import read_tsv, write_tsv
 from scorelens.tables import RULE_BOOK, read_table
@@ -62,6 +62,21 @@ def rule_flag_columns(spark: SparkSession, folder: str, observed: bool = False)
     return rules.rule_flags(feed(spark, folder), sorted(codes))
 
 
+def rule_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """What every rule catches, alone or with others, and whether it fires outside its live period."""
+    return rule_review.scorecard(feed(spark, folder), read_table(spark, folder, RULE_BOOK))
+
+
+def rule_coverage_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules ranked by the further fraud that each adds to those before it."""
+    return rule_review.coverage_order(feed(spark, folder))
+
+
+def rule_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of rules that often fire together, and whether they point to fraud better than their parts."""
+    return rule_review.combinations(feed(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -72,6 +87,25 @@ RULE_LONG_SQL = f"""
 SELECT feed_file, line_no, unnest({_TOKENS}) AS rule FROM txn_feed WHERE hit_rule IS NOT NULL
 """
 
+RULE_SCORECARD_SQL = f"""
+WITH r AS (
+  SELECT COALESCE(is_fraud IN ('True', '1'), false) AS fraud, EVENT_VALUE, CAST({PARSED_TIME_SQL} AS DATE) AS day,
+         COALESCE({_TOKENS}, []) AS rules
+  FROM txn_feed),
+h AS (SELECT fraud, EVENT_VALUE, day, len(rules) = 1 AS sole, unnest(rules) AS rule FROM r),
+judged AS (
+  SELECT h.*, day IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM rule_book b WHERE b.rule_code = h.rule AND h.day >= b.added_on AND (b.retired_on IS NULL OR h.day <= b.retired_on)) AS off
+  FROM h),
+every AS (SELECT rule_code AS rule FROM rule_book UNION SELECT rule FROM h)
+SELECT e.rule, e.rule IN (SELECT rule_code FROM rule_book) AS in_rule_book, count(j.rule) AS hit_count,
+       count(*) FILTER (WHERE fraud) AS fraud_hits, CAST(COALESCE(sum(EVENT_VALUE) FILTER (WHERE fraud), 0) AS BIGINT) AS fraud_value,
+       COALESCE(count(*) FILTER (WHERE fraud) / NULLIF(count(j.rule), 0), 0) AS precision,
+       COALESCE(count(*) FILTER (WHERE fraud) / NULLIF((SELECT count(*) FROM r WHERE fraud), 0), 0) AS recall,
+       count(*) FILTER (WHERE fraud AND sole) AS sole_fraud_hits, count(*) FILTER (WHERE off) AS off_period_hits
+FROM every e LEFT JOIN judged j ON j.rule = e.rule GROUP BY e.rule
+"""
+
 HOURLY_VOLUME_SQL = f"""
 SELECT time_hour, count(*) AS txn_count
 FROM (SELECT {_HOUR} AS time_hour FROM txn_feed) WHERE time_hour IS NOT NULL GROUP BY time_hour
