@@ -34,3 +34,9 @@ def inventory(listing: DataFrame) -> DataFrame:
         F.col("kind").isNotNull() & ~skipped
     )
     return chosen.distinct()
+
+
+def first_landings(listing: DataFrame) -> DataFrame:
+    """``feed_file`` (archive members as ``<archive>/<member>``) and the wall-clock time at which it landed first."""
+    files = listing.select(F.concat_ws("/", "path", "member").alias("feed_file"), F.col("landed_at").cast("timestamp_ntz"))
+    return files.groupBy("feed_file").agg(F.min("landed_at").alias("landed_at"))

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelens.operators.clean import clean
-from scorelens.plans import loading
+from scorelens.plans import loading, nightly
 from scorelens.sources import delimited
 from scorelens.sources.committed import Attempt
 from scorelens.sources.files import read_archive_lines, read_plain_lines, readable_lines
+from scorelens.tables import TXN_FEED_SCHEMA
 
 HEAD = "SCORE\tstring_col_0\tEVENT_VALUE\tis_fraud\tEVENT_TIME\thit_rule"
 
@@ -275,3 +276,31 @@ def test_archive_rows_cleaned_in_member_order(spark, landing):
     lines = readable_lines(read_archive_lines(spark, landing, spark.createDataFrame([("in/2025/arc-1.tar.gz",)], "path string")))
     rows = clean(delimited.archive_rows(lines), order=("member", "line_no"))
     assert rows.count() == 4
+
+
+def test_nightly_load_survives_a_broken_run_and_new_thresholds(spark, monkeypatch):
+    rows = [(f, n, s, "A", 1, "True", None if n == 2 else "2025-03-02 10:00:00") for f, n, s in [("a.tsv", 1, 100), ("a.tsv", 2, 700), ("a.tsv", 2, 700), ("b/m.tsv", 1, 900), ("c.tsv", 1, 5)]]
+    raw = spark.createDataFrame(rows, "feed_file string, line_no long, SCORE long, string_col_0 string, EVENT_VALUE long, is_fraud string, EVENT_TIME string")
+    raw = raw.unionByName(spark.createDataFrame([("a.tsv", 9)], "feed_file string, line_no long"), allowMissingColumns=True)
+    others = {n: t for n, t in (c.split(" ") for c in TXN_FEED_SCHEMA.split(", ")) if n not in raw.columns}
+    raw = raw.withColumns({n: F.lit(None).cast(t) for n, t in others.items()}).select([c.split(" ")[0] for c in TXN_FEED_SCHEMA.split(", ")])
+    listing = [("b", "m.tsv", "2025-03-05 01:00:00"), ("b", "m.tsv", "2025-03-09 01:00:00"), ("a.tsv", None, "2025-03-03 01:00:00")]
+    listing = spark.createDataFrame(listing, "path string, member string, t string").withColumn("landed_at", F.col("t").cast("timestamp"))
+    out, commits = tempfile.mkdtemp(prefix="nightly-"), []
+    with monkeypatch.context() as broken:
+
+        def second_fails(self, commit=Attempt.commit):
+            commits.append(self.id)
+            if len(commits) == 2:
+                raise KeyboardInterrupt
+            commit(self)
+
+        broken.setattr(Attempt, "commit", second_fails)
+        with pytest.raises(KeyboardInterrupt):
+            nightly.load_landed_days(spark, raw, listing, out)
+    assert nightly.read_store(spark, out).count() == 2
+    for _ in range(2):
+        report = {str(r[0]): tuple(r)[1:] for r in nightly.load_landed_days(spark, raw, listing, out, (10, 800)).collect()}
+        assert report == {"2025-03-03": (1, 4, 1, 1, 2), "2025-03-05": (1, 1, 0, 0, 1), "None": (1, 1, 0, 0, 1)}
+        stored = sorted((r.feed_file, r.line_no, r.score_level, str(r.EVENT_TIME)[:10]) for r in nightly.read_store(spark, out).collect())
+        assert stored == [("a.tsv", 1, "low", "2025-03-02"), ("a.tsv", 2, "mid", "2025-03-02"), ("b/m.tsv", 1, "high", "2025-03-02"), ("c.tsv", 1, "low", "2025-03-02")]

@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same, duck, scale_folder
 
-MODULES = ["cleaning", "exploration", "evaluation", "monthly", "rule_stats", "feeds"]
+MODULES = ["cleaning", "exploration", "evaluation", "monthly", "rule_stats", "feeds", "nightly"]
 
 
 def _pairs():
