@@ -9,14 +9,19 @@ sums give for all words of a block in a few array operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Odd, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # Bytes handled at a time: bounds the memory that one very long text needs.
 BLOCK_BYTES = 1 << 17
+# Bytes of text in a batch of several texts, whose hashes take many times that memory.
+BATCH_BYTES = 1 << 21
 
 _BYTE_CODES = np.random.default_rng(20_011).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED_CODES = _BYTE_CODES.copy()
@@ -57,6 +62,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of some megabytes of text; a longer text has one of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(batch):
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + BATCH_BYTES, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def word_hashes(raw: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the place of its first word.
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from scorelens.llm import repeats
 from tests.llm.rows import ODD_TEXTS, documents, words
@@ -26,7 +27,8 @@ def brute_force(rows):
     return out
 
 
-def test_removed_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("blocks_together", [5_000, 2])
+def test_removed_bytes_equal_brute_force(spark, blocks_together):
     draw = random.Random(3)
     passages = [" ".join(words(i, 12 + 9 * i)) for i in range(6)]
     texts = [*ODD_TEXTS, "x" * 350, "ab" * 90, "é" * 51, passages[5], passages[5]]
@@ -37,7 +39,7 @@ def test_removed_bytes_equal_brute_force(spark):
             cut = draw.randint(0, len(passage) // 2)
             parts += [passage[cut : cut + draw.randint(80, 400)], " ".join(words(draw.randint(200, 10_000), 10))]
         texts.append("".join(parts))
-    found = repeats.remove_repeats(documents(spark, texts)).drop("kept")
+    found = repeats.remove_repeats(documents(spark, texts), blocks_together).drop("kept")
     assert sorted(map(tuple, found.collect())) == brute_force(list(enumerate(texts)))
 
 
@@ -50,3 +52,17 @@ def test_runs_of_a_long_text_cover_every_string_once(monkeypatch):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(documents(spark, ["x"]).limit(0)).collect() == []
+
+
+def test_strings_with_one_hash_are_told_apart_by_their_bytes(monkeypatch):
+    draw = random.Random(8)
+    texts = ["".join(draw.choice("ab") for _ in range(draw.randint(100, 160))).encode() for _ in range(30)]
+    blocks = texts + [t[draw.randint(0, len(t) - 100) :] for t in texts]
+    seen, expected = set(), []
+    for i, block in enumerate(blocks):
+        for at in range(len(block) - 99):
+            expected += [(i, at)] if block[at : at + 100] in seen else []
+            seen.add(block[at : at + 100])
+    assert [*zip(*repeats.seen_strings(blocks), strict=True)] == expected
+    monkeypatch.setattr(repeats, "span_hashes", lambda sums, starts, ends: starts.astype(np.uint64) % np.uint64(7))
+    assert [*zip(*repeats.seen_strings(blocks), strict=True)] == expected
