@@ -58,16 +58,33 @@ def materialize(spark: SparkSession, df, purpose: str):
     Cuts the lineage of an expensive intermediate that several results read,
     without holding it in executor memory; the copy lives on shared storage, so
     a lost executor costs a re-read, not a recomputation. The result is read lazily,
-    so the copy stays until the application ends and is deleted then.
+    so the copy stays until the application ends and is deleted then. Shuffle files go as
+    soon as the copy is written.
     """
     folder = run_folder(spark, purpose)
     path = join(folder, "data")
-    df.write.parquet(path)
+    with _shuffles_dropped(spark):
+        df.write.parquet(path)
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query that ends within the block, where it can."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    if before is None:
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def staged_copy(spark: SparkSession, df, purpose: str) -> Iterator:
     """Write ``df`` once as Parquet under a fresh run folder, yield the copy, and
