@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelens.llm import line_dedup, mixing, ngram_join, pieces, quality
+from scorelens.llm.columns import fresh_name
 from scorelens.tables import read_table
 from scorelens.workspace import materialize
 
@@ -21,8 +22,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus, and drop documents of which nothing is left."""
-    left = line_dedup.remove_repeated_passages(docs)
-    return left.where("n_removed = 0 or length(trim(text)) > 0").selectExpr(
+    counts = fresh_name("lines"), fresh_name("removed")
+    left = line_dedup.remove_repeated_passages(docs, counts=counts)
+    return left.where(f"{counts[1]} = 0 or length(trim(text)) > 0").selectExpr(
         *[f"cast(length(text) as {t}) as n_chars" if c == "n_chars" else f"`{c}`" for c, t in docs.dtypes]
     )
 

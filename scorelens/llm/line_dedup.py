@@ -59,11 +59,11 @@ def lines_left(text: Column, gone: Column) -> Column:
     return let(text_lines(text), keep)
 
 
-def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES, counts: tuple[str, str] = ("n_chunks", "n_removed")) -> DataFrame:
     """Replace each text by what is left of it and count its lines.
 
-    Takes ``doc_id`` and ``text`` and keeps all other columns; ``n_chunks`` (the text's
-    lines) and ``n_removed`` (those removed) are added. A line goes if it lies in a run of
+    Takes ``doc_id`` and ``text`` and keeps all other columns; the text's lines and those removed
+    are added under the names ``counts`` (columns of these names are replaced). A line goes if it lies in a run of
     ``least_lines`` full lines that also stands earlier: in a text with a smaller doc_id, or
     further up in the same text; a null doc_id comes last. Blank lines around a
     removed passage stay, so that the paragraphs next to it stay apart. Rows that repeat both
@@ -89,17 +89,18 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES) ->
     id_, hash_, gone = fresh_name("id"), fresh_name("hash"), fresh_name("removed")
     removed = materialize(spark, removed.toDF(id_, hash_, gone), "removed-lines")
     left = fresh_name("left")
-    names = [c for c in docs.columns if c not in ("n_chunks", "n_removed")]
+    names = [c for c in docs.columns if c not in counts]
+    n_all, n_removed = counts
     n_lines = F.coalesce(F.size(text_lines(F.col("text"))), F.lit(0))
     # Merged at every size: the list of removed lines grows with the corpus.
     return docs.join(
         removed.hint("merge"), F.col("doc_id").eqNullSafe(F.col(id_)) & (F.xxhash64("text") == F.col(hash_)), "left"
     ).select(
         *[docs[c] for c in names],
-        n_lines.alias("n_chunks"),
+        n_lines.alias(n_all),
         F.when(F.col(gone).isNotNull(), lines_left(F.col("text"), F.col(gone))).alias(left),
     ).select(
         *[F.when(F.col(left).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else F.col(f"`{c}`") for c in names],
-        "n_chunks",
-        F.when(F.col(left).isNull(), 0).otherwise(F.col("n_chunks") - F.size(left)).alias("n_removed"),
+        n_all,
+        F.when(F.col(left).isNull(), 0).otherwise(F.col(n_all) - F.size(left)).alias(n_removed),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelens.llm.columns import word_count
+from scorelens.llm.columns import fresh_name, word_count
 from scorelens.workspace import materialize
 
 # Weights of the sources in code point order, repeating.
@@ -143,10 +143,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     taken = mix_sources(docs, **options).where("size > 0")
     copies = taken.groupBy("doc_id", "size").agg(F.avg(F.col("taken") / F.col("size")).alias("ratio"))
-    copies = copies.select(F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_size"), F.floor(F.col("ratio") + 0.5).cast("int").alias("copies"))
+    id_, size, times = fresh_name("id"), fresh_name("size"), fresh_name("times")
+    copies = copies.select(F.col("doc_id").alias(id_), F.col("size").alias(size), F.floor(F.col("ratio") + 0.5).cast("int").alias(times))
     return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mix_id")) & (word_count() == F.col("mix_size")))
-        .where("copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        docs.join(copies, F.col("doc_id").eqNullSafe(F.col(id_)) & (word_count() == F.col(size)))
+        .where(F.col(times) > 0)
+        .withColumn(fresh_name("copy"), F.explode(F.sequence(F.lit(1), F.col(times))))
         .select(*[docs[c] for c in docs.columns])
     )
