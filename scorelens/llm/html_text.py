@@ -26,7 +26,7 @@ THRESHOLD = 90
 SILENT = "script style head title noscript template iframe svg select button textarea object"
 # Parts of a page around the article.
 FRAME = "nav header footer aside form menu dialog"
-# Words in a class or id that mark such parts.
+# Words in a container's class or id that mark such parts; blocks and spans of text keep theirs.
 FRAME_NAMES = (
     "ad ads advert advertisement banner sponsor promo menu navbar nav breadcrumb sidebar footer header cookie "
     "notice consent newsletter comment comments related share social"
@@ -41,11 +41,11 @@ VOID = "area base br col embed hr img input link meta source track wbr"
 _SILENT, _FRAME, _NAMES, _INLINE, _VOID, _HEADINGS, _PROSE, _ITEMS = (
     set(x.split()) for x in (SILENT, FRAME, FRAME_NAMES, INLINE, VOID, HEADINGS, PROSE, ITEMS)
 )
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+# A name with one of these and "header" is the article's own heading ("entry-header").
+_OWN = {"article", "entry", "post", "story", "content"}
+# A comment, script or style as a whole, or the start of a tag or declaration.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(?:(/?)([a-zA-Z][a-zA-Z0-9-]*)|[!?])", re.DOTALL | re.IGNORECASE)
+_TAG_PART = re.compile("[>\"']")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _BLANKS = re.compile(r"\s+")
 
@@ -65,11 +65,43 @@ class Page(NamedTuple):
 def _is_frame(tag: str, attributes: str) -> bool:
     if tag in _FRAME:
         return True
-    if tag in ("html", "body", "main") or not attributes:
+    if tag in ("html", "body", "main") or tag in _INLINE or tag in _PROSE or tag in _ITEMS or not attributes:
         return False
     names = " ".join(x for found in _NAMED.findall(attributes) for x in found).lower()
-    # An article's class often lists what belongs to it ("comments-open"), so only whole names count.
-    return not _NAMES.isdisjoint(re.split(r"[-_\d]*(?:\s+|$)" if tag == "article" else r"[^a-z]+", names))
+    if tag == "article":
+        # Its class often lists what belongs to it ("comments-open"), so only whole names count.
+        return not _NAMES.isdisjoint(re.split(r"[-_\d]*(?:\s+|$)", names))
+    found = [set(re.split(r"[^a-z]+", name)) for name in names.split()]
+    return any(x & _NAMES - ({"header"} if x & _OWN else set()) for x in found)
+
+
+def tags(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start and end of each piece of markup, whether it closes an element, its tag ('' for
+    comments, scripts, styles and declarations) and its attributes.
+
+    A quote that is never closed counts as a plain character, and is not looked for again, so
+    time grows with the page's length only.
+    """
+    missing: set[str] = set()
+    at = 0
+    while match := _MARKUP.search(html, at):
+        start, at = match.span()
+        if match[1] or match[0].startswith("<!--"):
+            yield start, at, False, "", ""
+            continue
+        begin = at
+        while part := _TAG_PART.search(html, at):
+            at = part.end()
+            if part[0] == ">":
+                break
+            if part[0] not in missing:
+                close = html.find(part[0], at)
+                at = close + 1 or at
+                missing |= {part[0]} if close < 0 else set()
+        else:
+            # No tag ends from here on: what is left is text.
+            return
+        yield start, at, bool(match[2]), (match[3] or "").lower(), html[begin : at - 1]
 
 
 def read_page(html: str) -> Page:
@@ -91,11 +123,10 @@ def read_page(html: str) -> Page:
         line.clear()
         linked = 0
 
-    for match in _MARKUP.finditer(html):
+    for start, end, closing, tag, attributes in tags(html):
         if not dropped:
-            add(html[at : match.start()])
-        at = match.end()
-        closing, tag, attributes = match[2], (match[3] or "").lower(), match[4] or ""
+            add(html[at:start])
+        at = end
         if not tag:
             continue
         if dropped:

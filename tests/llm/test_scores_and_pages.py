@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import pyarrow as pa
+import pytest
 
 from scorelens.llm import html_text, quality, toxicity
 from tests.llm.rows import ODD_TEXTS, documents, words
@@ -68,3 +71,23 @@ def test_long_texts_are_judged_by_all_of_their_text():
     features = model.features(texts)
     assert (features[1] > 0.8 * features[0]).all() and (features[0] > 0).all()
     assert (features[2] < -0.8 * features[0]).all() and (features[3] < -0.8 * features[0]).all()
+
+
+def test_names_of_text_blocks_drop_no_text():
+    page = (
+        '<article><div class="entry-header"><h1>Title</h1></div><h2 id="related-work">Related work</h2>'
+        '<p class="social-policy">On social policy, <span class="comment">as noted</span>, more.</p>'
+        '<div class="site-header">Shop</div><div class="related-posts"><p>Other</p></div></article>'
+    )
+    assert html_text.main_text(page) == "Title\nRelated work\nOn social policy, as noted, more."
+
+
+@pytest.mark.parametrize("part", ['<p title="x>word ', "<p title='", '<p a="b" c=\'', "<!", "<p ", "<", "<div><p>a b</p>", "<!--"])
+def test_time_for_broken_pages_grows_with_their_length(part):
+    began = time.perf_counter()
+    html_text.main_text("<p>start</p>" + part * (1_000_000 // len(part)))
+    assert time.perf_counter() - began < 5
+
+
+def test_unclosed_quotes_end_with_their_tag():
+    assert html_text.main_text("<p title='it\"s'>one</p><p class=\"x>two</p><p>three</p>") == "one\ntwo\nthree"
