@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from scorelens.llm import html_text, quality, toxicity
+from scorelens.llm.labels import fold
 from tests.llm.rows import ODD_TEXTS, documents, words
 
 PAGE = (
@@ -48,6 +51,24 @@ def test_toxic_clauses_and_their_context():
     assert score("I will kill you") > 0.3 and score("kill the process") == 0
 
 
+def test_matches_of_shared_stems_add_up():
+    grammar = toxicity.ToxicGrammar({}, {"blor": toxicity.SharedStem(0.0, 2.5, 0.003)})
+    score = lambda text: grammar.score(text, grammar.finder())
+    filler = "some harmless words. " * 60
+    assert score(filler) == 0 and score(filler + "a blorish day") < 0.3 < score(filler + "blorish blorhead. Blorb")
+    assert score(filler + "not blorish. They said blorhead") < score(filler + "so blorish. They see blorhead")
+
+
+def test_held_out_toxic_texts_are_found_in_every_language(spark):
+    docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
+    held_out = fold(F.col("doc_id"), 4) == 2
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~held_out)))
+    rows = scored.join(labels.where(held_out), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    shares = {(r.lang, r.toxic): r.found for r in rows.where("lang is not null").groupBy("lang", "toxic").agg(F.avg("predicted").alias("found")).collect()}
+    assert len(shares) == 8
+    assert all(found >= 0.9 if toxic else found <= 0.05 for (_, toxic), found in shares.items()), shares
+
+
 def test_classifiers_score_every_row(spark):
     good = [" ".join(words(i, 80)) for i in range(40)]
     bad = [" ".join(f"{w.upper()}!!" for w in words(i, 80)) + " zorgling fool" for i in range(40)]
