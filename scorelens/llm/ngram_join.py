@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelens.llm.components import components
-from scorelens.llm.wordhash import mix, shingle_hashes, text_bytes, word_hashes
-from scorelens.workspace import materialize
+from scorelens.llm.wordhash import mix, shingle_hashes, small_batches, text_bytes, word_hashes
+from scorelens.workspace import materialize, staged_copy
 
 SHINGLE_WORDS = 5
 CLASSES = 1 << 20
@@ -57,7 +57,7 @@ def _sets_and_counts(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, names = np.zeros(CLASSES, dtype=np.uint32), ["doc_id", "n_shingles", "set_id", "counts"]
         kind = None
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, marks, kind = [], [], batch.schema.field("doc_id").type
             for shingles in shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
@@ -83,7 +83,7 @@ def _index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             sizes, after = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
             for shingles in shingle_sets(batch["text"]):
@@ -106,16 +106,17 @@ def _postings(index: DataFrame) -> DataFrame:
     """Indexed shingles of several sets, each with the ``hubs`` of its shingle."""
     spark = index.sparkSession
     several = index.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-    several = materialize(spark, several.where("least <> most").select("shingle"), "shared-shingles")
-    found = materialize(spark, index.join(several.hint("merge"), "shingle").distinct(), "shared-places")
-
     # Fewest shingles before this one first; the low bits of the identifier decide between equals.
     before = F.shiftleft((F.col("n") - F.col("after")).cast("long"), 40) + F.col("set_id").bitwiseAND(F.lit((1 << 40) - 1))
     order = [F.col("set_id"), before]
     hubs = [F.struct(*[F.min_by(c, key).alias(c) for c in ("set_id", "n", "after")]) for key in order]
-    shared = found.groupBy("shingle").agg(F.array_distinct(F.array(*hubs)).alias("hubs"), F.min("n").alias("least_n"))
     possible = ENOUGH.format("after + 1").replace("n_a", "n").replace("n_b", "greatest(least_n, 0.75 * n)")
-    return materialize(spark, found.join(shared.hint("merge"), "shingle").where(possible).drop("least_n"), "postings")
+    with (
+        staged_copy(spark, several.where("least <> most").select("shingle"), "shared-shingles") as shared_ones,
+        staged_copy(spark, index.join(shared_ones.hint("merge"), "shingle").distinct(), "shared-places") as found,
+    ):
+        shared = found.groupBy("shingle").agg(F.array_distinct(F.array(*hubs)).alias("hubs"), F.min("n").alias("least_n"))
+        return materialize(spark, found.join(shared.hint("merge"), "shingle").where(possible).drop("least_n"), "postings")
 
 
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -137,7 +138,7 @@ def _shared_sets(docs: DataFrame, sets: DataFrame, postings: DataFrame) -> DataF
     searches for links compare these, so the texts move once."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = list(shingle_sets(batch["text"]))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
