@@ -1,14 +1,14 @@
 """Encode texts as SentencePiece ids with a lattice of pieces, and decode them.
 
-No piece of a table spans the end of a word, so a text is coded word by word and each
-different word once a task. Tables come in two kinds:
+No piece of a table spans the end of a word, so a text is coded word by word, and a
+worker process remembers the words it has coded for all of its tasks. Tables come in two kinds:
 
 * Pieces with likelihoods. The words' substrings up to the longest piece are matched with
   the table; the matches are the edges of a lattice over each word, and a fold over its
   positions keeps the best path to each (Viterbi), for all words of a batch together.
 * Pieces with ranks (byte-pair merges). Neighbouring parts of a word that form a piece are
   merged, the best rank first. The best path of the lattice can be another one, so such
-  words are merged one by one.
+  words are merged instead, one merge in each word of a batch at a time.
 
 Both give the ids that the SentencePiece library gives. Characters without a piece become
 their UTF-8 bytes.
@@ -18,26 +18,33 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from scorelens.llm.wordhash import small_batches
+
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Words remembered by one task before it starts afresh, and texts coded at a time.
-MOST_WORDS = 300_000
-STEP = 500
-# Characters from which a queue finds the next merge sooner than a look at all of them.
+# Words that a worker adds to its memory before it forgets those not met since the last time,
+# and lists decoded at a time.
+MOST_WORDS = 100_000
+STEP = 200
+# Characters from which a word is merged on its own.
 LONG_WORD = 100
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # A word with the spaces before it, or one line end.
 _WORDS = re.compile(r" *[^ \n]+|\n| +")
 _NO_PATH = float("-inf")
+# A part of a word is its character, or a number from here on; there are fewer than _PARTS.
+_CHARACTERS, _PARTS = 0x110000, 1 << 31
 
 
 def default_model() -> str:
@@ -60,25 +67,9 @@ def _points(text: str) -> np.ndarray:
 
 
 def merged_parts(word: str, scores: dict[str, float]) -> list[str]:
-    """Cut a word into characters and merge neighbours that form a piece, the best score
-    first and the leftmost of equals, until none do."""
-    if len(word) > LONG_WORD:
-        return _merged_long(word, scores)
-    parts = [*word]
-    joined = [scores.get(word[i : i + 2], _NO_PATH) for i in range(len(word) - 1)]
-    while joined and (best := max(joined)) > _NO_PATH:
-        i = joined.index(best)
-        del joined[i]
-        parts[i] += parts.pop(i + 1)
-        if i < len(joined):
-            joined[i] = scores.get(parts[i] + parts[i + 1], _NO_PATH)
-        if i:
-            joined[i - 1] = scores.get(parts[i - 1] + parts[i], _NO_PATH)
-    return parts
-
-
-def _merged_long(word: str, scores: dict[str, float]) -> list[str]:
-    """The same with a queue of possible merges, whose time grows little faster than the word."""
+    """Cut a word into characters and merge neighbours that form a piece, the best score first
+    and the leftmost of equals, until none do. A queue of possible merges keeps the time for
+    very long words in proportion."""
     size = len(word)
     # For the start of each part: its end (0 once it belongs to another), and the part before.
     end, before = [*range(1, size + 1)], [*range(-1, size - 1)]
@@ -99,6 +90,28 @@ def _merged_long(word: str, scores: dict[str, float]) -> list[str]:
     return [word[i:stop] for i, stop in enumerate(end) if stop]
 
 
+class KnownWords:
+    """The ids of words met lately, in two generations: a word met again moves to the new one."""
+
+    def __init__(self) -> None:
+        self.new: dict[str, tuple[int, ...]] = {}
+        self.old: dict[str, tuple[int, ...]] = {}
+
+    def learn(self, words: set[str], encode: Callable[[list[str]], list[tuple[int, ...]]]) -> None:
+        """Have all ``words`` in the new generation."""
+        if len(self.new) > MOST_WORDS:
+            self.old, self.new = self.new, {}
+        missing = words - self.new.keys()
+        met = missing & self.old.keys()
+        self.new.update(zip(met, map(self.old.__getitem__, met), strict=True))
+        unknown = sorted(missing - met)
+        self.new.update(zip(unknown, encode(unknown), strict=True))
+
+
+# By piece table, for as long as the process lives.
+_KNOWN: dict[str, KnownWords] = {}
+
+
 class PieceTable:
     """Pieces with ids and scores, by length; small enough to go with every task."""
 
@@ -107,7 +120,9 @@ class PieceTable:
 
         model = ModelProto()
         with open(model_file, "rb") as file:
-            model.ParseFromString(file.read())
+            content = file.read()
+        model.ParseFromString(content)
+        self.name = sha256(content).hexdigest()
         ids = range(len(model.pieces))
         kinds = ModelProto.SentencePiece
         self.byte_ids = np.array([i for i in ids if model.pieces[i].type == kinds.BYTE])
@@ -153,7 +168,83 @@ class PieceTable:
 
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each word."""
-        return [*map(self._merge, words)] if self.merges else self.best_paths(words)
+        if not self.merges:
+            return self.best_paths(words)
+        if max(map(len, words), default=0) <= LONG_WORD:
+            return [*self.merge_together(words)]
+        short = self.merge_together([w for w in words if len(w) <= LONG_WORD])
+        return [next(short) if len(w) <= LONG_WORD else self._merge(w) for w in words]
+
+    @cached_property
+    def _parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What words are merged with. Parts are numbered by ``_part``; a pair of them is one
+        number. Sorted pairs that form a piece, with its score and part; and each part's id."""
+        texts = sorted({*self.scores, *chain.from_iterable(self.scores)})
+        part = {text: ord(text) if len(text) == 1 else _CHARACTERS + i for i, text in enumerate(texts)}
+        pairs = {
+            part[text[:i]] * _PARTS + part[text[i:]]: (score, part[text])
+            for text, score in self.scores.items()
+            for i in range(1, len(text))
+            if text[:i] in part and text[i:] in part
+        }
+        keys = np.array(sorted(pairs), np.int64)
+        ids = np.full(_CHARACTERS + len(texts), -1, np.int32)
+        for text, piece in self.ids.items():
+            ids[part[text]] = piece
+        return keys, np.array([pairs[k][0] for k in keys.tolist()]), np.array([pairs[k][1] for k in keys.tolist()], np.int64), ids
+
+    def merge_together(self, words: list[str]) -> Iterator[tuple[int, ...]]:
+        """The ids of each word: in each round, every word merges its best pair."""
+        keys, values, made, ids = self._parts
+        if not words or not len(keys):
+            yield from map(self._merge, words)
+            return
+
+        def look_up(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            pairs = left * _PARTS + right
+            place = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
+            hit = keys[place] == pairs
+            return np.where(hit, values[place], _NO_PATH), made[place]
+
+        parts = _points("".join(words)).astype(np.int64)
+        owners = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        # For each part: what it forms with the next one of its word.
+        score, pair = np.full(len(parts), _NO_PATH), np.zeros(len(parts), np.int64)
+        inner = np.flatnonzero(owners[1:] == owners[:-1])
+        score[inner], pair[inner] = look_up(parts[inner], parts[inner + 1])
+        ready: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(parts):
+            first = np.flatnonzero(np.diff(owners, prepend=-1))
+            sizes = np.diff(first, append=len(parts))
+            best = np.repeat(np.maximum.reduceat(score, first), sizes)
+            done = best == _NO_PATH
+            if done.any():
+                ready.append((owners[done], parts[done]))
+                open_ = ~done
+                parts, owners, score, pair, best = (x[open_] for x in (parts, owners, score, pair, best))
+            at = np.flatnonzero(score == best)
+            at = at[np.diff(owners[at], prepend=-1) != 0]
+            parts[at] = pair[at]
+            keep = np.ones(len(parts), bool)
+            keep[at + 1] = False
+            at -= np.arange(len(at))
+            parts, owners, score, pair = (x[keep] for x in (parts, owners, score, pair))
+            score[at] = _NO_PATH
+            changed = np.concatenate([at, at - 1])
+            changed = changed[(changed >= 0) & (changed < len(parts) - 1)]
+            changed = changed[owners[changed] == owners[changed + 1]]
+            score[changed], pair[changed] = look_up(parts[changed], parts[changed + 1])
+        owners, parts = (np.concatenate(x) for x in zip(*ready, strict=True))
+        order = np.argsort(owners, kind="stable")
+        parts = parts[order]
+        found, ends = ids[parts].tolist(), np.cumsum(np.bincount(owners, minlength=len(words))).tolist()
+        unknown = {int(owners[order[i]]) for i in np.flatnonzero(ids[parts] < 0)}
+        for i, (begin, end) in enumerate(pairwise([0, *ends])):
+            if i in unknown:
+                each = ((x,) if x >= 0 else self._bytes(chr(p)) for x, p in zip(found[begin:end], parts[begin:end].tolist(), strict=True))
+                yield tuple(chain.from_iterable(each))
+            else:
+                yield tuple(found[begin:end])
 
     def _merge(self, word: str) -> tuple[int, ...]:
         parts = merged_parts(word, self.scores)
@@ -195,14 +286,12 @@ class PieceTable:
             out.append(tuple(chain.from_iterable(reversed(path))))
         return out
 
-    def encode(self, texts: list[str], known: dict[str, tuple[int, ...]]) -> pa.ListArray:
-        """Ids of each text; ``known`` remembers words between calls."""
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Ids of each text."""
         split = [_WORDS.findall(f" {text}") if text else [] for text in texts]
-        if len(known) > MOST_WORDS:
-            known.clear()
-        new = sorted({*chain.from_iterable(split)} - known.keys())
-        known.update(zip(new, self.encode_words(new), strict=True))
-        coded = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in split]
+        known = _KNOWN.setdefault(self.name, KnownWords())
+        known.learn({*chain.from_iterable(split)}, self.encode_words)
+        coded = [np.fromiter(chain.from_iterable(map(known.new.__getitem__, words)), np.int32) for words in split]
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in coded])]).astype(np.int32)
         values = np.concatenate(coded) if coded else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
@@ -219,12 +308,9 @@ def encode_texts(docs: DataFrame, table: PieceTable, output: str = "piece_ids")
     docs = docs.drop(output)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[int, ...]] = {}
-        for batch in batches:
-            for at in range(0, len(batch), STEP):
-                part = batch.slice(at, STEP)
-                texts = part.column(part.schema.get_field_index("text")).fill_null("").to_pylist()
-                yield part.append_column(output, table.encode(texts, known))
+        for part in small_batches(batches):
+            texts = part.column(part.schema.get_field_index("text")).fill_null("").to_pylist()
+            yield part.append_column(output, table.encode(texts))
 
     return docs.mapInArrow(encode, StructType([*docs.schema, StructField(output, ArrayType(IntegerType()))]))
 
@@ -237,7 +323,9 @@ def decode_texts(coded: DataFrame, table: PieceTable, ids: str = "piece_ids", ou
         for batch in batches:
             for at in range(0, len(batch), STEP):
                 part = batch.slice(at, STEP)
-                lists = part.column(part.schema.get_field_index(ids)).to_pylist()
-                yield part.append_column(output, pa.array([table.decode(x or []) for x in lists], pa.string()))
+                lists = part.column(part.schema.get_field_index(ids)).fill_null([])
+                flat, ends = lists.flatten().to_numpy().tolist(), np.cumsum(lists.value_lengths().to_numpy()).tolist()
+                texts = [table.decode(flat[begin:end]) for begin, end in pairwise([0, *ends])]
+                yield part.append_column(output, pa.array(texts, pa.string()))
 
     return coded.mapInArrow(decode, StructType([*coded.schema, StructField(output, StringType())]))

@@ -46,7 +46,7 @@ def test_texts_are_coded_as_by_the_library(table):
     # One word of many characters takes the way for long words.
     long_words = ["a" * 5_000, "".join(words(3, 400)), "é漢" * 300]
     texts = [t for t in [*TEXTS, *long_words] if pieces.SPACE not in t]
-    assert table.encode(texts, {}).to_pylist() == library.encode(texts)
+    assert table.encode(texts).to_pylist() == library.encode(texts)
 
 
 def test_likelihood_tables_take_the_best_path(tmp_path):
@@ -66,7 +66,7 @@ def test_likelihood_tables_take_the_best_path(tmp_path):
     table, library = pieces.PieceTable(str(path)), SentencePieceProcessor(model_file=str(path))
     scores = [p.score for p in model.pieces]
     for text in [" ".join(words(i, 100)) for i in range(5)]:
-        mine, theirs = table.encode([text], {}).to_pylist()[0], library.encode(text)
+        mine, theirs = table.encode([text]).to_pylist()[0], library.encode(text)
         assert abs(sum(scores[i] for i in mine) - sum(scores[i] for i in theirs)) < 1e-2
 
 
