@@ -26,8 +26,10 @@ SAMPLES = 128
 CLASSES = 1 << 15
 # Shingles handled at a time, so that a very long text needs no more memory.
 STEP = 4_096
-# Documents put in order within one task.
+# Documents put in order within one task; more where that would take over MOST_GROUPS tasks,
+# since the boundaries between groups go with every task.
 GROUP_ROWS = 20_000
+MOST_GROUPS = 10_000
 
 
 class WeightedSampler:
@@ -103,11 +105,11 @@ def _with_next(docs: DataFrame) -> DataFrame:
 
     Documents are dealt into groups between ids that occur, so each group's largest id is
     known beforehand and that document is also put at the end of the group above. The
-    largest of all follows the smallest. Texts travel compressed.
+    largest of all follows the smallest. Texts travel compressed, each group to a task of its own.
     """
     rows, top = docs.agg(F.count("*"), F.max("doc_id")).first()
     top = -1 if top is None else top
-    groups = max(1, rows // GROUP_ROWS)
+    groups = min(max(1, rows // GROUP_ROWS), MOST_GROUPS)
     shares = [i / groups for i in range(1, groups)]
     inner = docs.approxQuantile("doc_id", shares, 0.2 / groups) if shares else []
     ends = np.unique(np.array([*map(int, inner), top], dtype=np.int64))
@@ -119,7 +121,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
             ids = batch["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
             marks = pa.array(sampler.sample_all(texts), pa.binary())
             packed = pa.array([tool.compress(x.as_buffer()) for x in texts.cast(pa.large_binary())], pa.binary())
-            group = np.searchsorted(ends, ids)
+            group = np.searchsorted(ends, ids).astype(np.int32)
             own = pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(group), pa.array(np.zeros(len(ids), bool)), packed, marks],
                 ["doc_id", "group", "guest", "packed", "mark"],
@@ -132,8 +134,8 @@ def _with_next(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     packed = docs.select("doc_id", "text").mapInArrow(
-        pack, f"doc_id {kind}, group long, guest boolean, packed binary, mark binary"
-    )
+        pack, f"doc_id {kind}, group int, guest boolean, packed binary, mark binary"
+    ).repartitionById(len(ends), "group")
     order = Window.partitionBy("group").orderBy("guest", F.col("doc_id").desc_nulls_last(), "mark", "packed")
     return packed.select(
         "doc_id", "guest", "packed", "mark", F.lead("packed").over(order).alias("next_packed"), F.lead("mark").over(order).alias("next_mark")
