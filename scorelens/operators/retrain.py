@@ -94,7 +94,8 @@ def _with_log_odds(rows: DataFrame, weights: DataFrame, month: list[str]) -> Dat
         found = found.join(weights_of(name), [*month, f"_{name}"], "left")
     fired = rows.select(*month, "hit_rule").distinct().withColumn("_rule", F.explode(_rules()))
     strongest = fired.join(weights_of("rule"), [*month, "_rule"]).groupBy(*month, "hit_rule").agg(F.max("_rule_weight").alias("_rule_weight"))
-    found = found.join(strongest, [*month, "hit_rule"], "left")
+    # Written first, so that Spark knows its size: small, it is broadcast and no row has to move.
+    found = found.join(materialize(rows.sparkSession, strongest, "strongest-rules"), [*month, "hit_rule"], "left")
     parts = [F.coalesce(F.col(f"_{name}_weight"), F.lit(0.0)) for name in ADDED_ROWS]
     return found.select(*[F.col(c) for c in rows.columns], reduce(add, parts, F.col("_all_weight")).alias("log_odds"))
 
