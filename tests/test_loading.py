@@ -3,6 +3,7 @@ unreadable inputs, partition pruning, batches and the typed store."""
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
 import tarfile
@@ -304,3 +305,20 @@ def test_nightly_load_survives_a_broken_run_and_new_thresholds(spark, monkeypatc
         assert report == {"2025-03-03": (1, 4, 1, 1, 2), "2025-03-05": (1, 1, 0, 0, 1), "None": (1, 1, 0, 0, 1)}
         stored = sorted((r.feed_file, r.line_no, r.score_level, str(r.EVENT_TIME)[:10]) for r in nightly.read_store(spark, out).collect())
         assert stored == [("a.tsv", 1, "low", "2025-03-02"), ("a.tsv", 2, "mid", "2025-03-02"), ("b/m.tsv", 1, "high", "2025-03-02"), ("c.tsv", 1, "low", "2025-03-02")]
+
+
+def test_more_landing_days_need_no_more_jobs(spark):
+    def jobs(days):
+        rows = [(f"{d}.tsv", 1, 100, "A", 1, "True", "2025-03-02 10:00:00", "s", 1, "s", 1, "s", "r", None) for d in range(1, days + 1)]
+        listing = spark.createDataFrame([(f"{d}.tsv", None, dt.datetime(2025, 3, d, 12)) for d in range(1, days + 1)], "path string, member string, landed_at timestamp")
+        spark.sparkContext.setJobGroup(f"nightly-{days}", "")
+        log = nightly.load_landed_days(spark, spark.createDataFrame(rows, TXN_FEED_SCHEMA), listing, tempfile.mkdtemp(prefix="nightly-"))
+        ran = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"nightly-{days}"))
+        assert sorted(r.landed_on.day for r in log.collect()) == list(range(1, days + 1))
+        return ran
+
+    try:
+        few = jobs(2)
+        assert few and jobs(9) <= few + 5
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
