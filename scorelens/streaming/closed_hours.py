@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from scorelens.functions.parsing import parse_event_time
 from scorelens.functions.rules import rule_tokens
-from scorelens.functions.timeparts import truncate_time
 from scorelens.streaming.common import feed_stream, run_available
 from scorelens.streaming.rule_hourly import VOLUME
 from scorelens.tables import TXN_FEED_SCHEMA
@@ -26,28 +25,37 @@ OPEN_DAYS = 3
 # How much later than others a row may arrive that landed before them.
 DISORDER = "1 day"
 
+# Seconds since 1970 of a time before all hours.
+_BEFORE_ALL = -70_000_000_000
+
 _COUNTS_SCHEMA = "hour_ends timestamp, rule string, n bigint"
 
 
 def _utc(t: Column) -> Column:
     """A wall-clock time as an instant, as if the clock showed UTC; watermarks need instants."""
-    seconds = F.date_diff(t, F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
-    return F.timestamp_micros(seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long"))
+    # Names its argument once: Spark puts a whole expression, such as the parsing of a time, in
+    # the place of every mention of it.
+    return F.concat(t.cast("string"), F.lit("Z")).try_cast("timestamp")
+
+
+def _hour_end(t: Column) -> Column:
+    """The end of the hour that an instant lies in."""
+    return F.timestamp_seconds((F.floor(F.unix_seconds(t) / 3_600) + 1) * 3_600)
 
 
 def _with_clock(rows: DataFrame) -> DataFrame:
-    hour = truncate_time(parse_event_time("EVENT_TIME"), "hour")
-    return rows.withColumns({"clock": _utc(F.col("landed_at")), "hour_ends": _utc(hour) + F.expr("INTERVAL '1' HOUR")})
+    return rows.withColumns({"clock": _utc(F.col("landed_at")), "hour_ends": _hour_end(_utc(parse_event_time("EVENT_TIME")))})
 
 
-def _late(open_days: int) -> Column:
-    """Whether a row landed after its hour closed; null for rows without an hour or a landing time."""
-    return F.col("clock") > F.timestamp_micros(F.unix_micros("hour_ends") + open_days * 86_400_000_000)
+def _closes(open_days: int) -> Column:
+    """When a row's hour closes; null for rows without an hour."""
+    return F.timestamp_micros(F.unix_micros("hour_ends") + open_days * 86_400_000_000)
 
 
 def open_counts(landed: DataFrame, open_days: int = OPEN_DAYS, disorder: str = DISORDER) -> DataFrame:
     """The stream's rows in time, counted per hour, and per hour and rule, until the hour closes."""
-    in_time = _with_clock(landed).where(F.col("hour_ends").isNotNull() & ~F.coalesce(_late(open_days), F.lit(False)))
+    # Rows without a landing time are never late.
+    in_time = _with_clock(landed).where(F.coalesce("clock", F.timestamp_seconds(F.lit(_BEFORE_ALL))) <= _closes(open_days))
     keys = F.concat(F.array(F.lit(VOLUME)), F.coalesce(rule_tokens("hit_rule"), F.array().cast("array<string>")))
     # The hours' own times never close anything: their watermark lies far in the past.
     hours = in_time.select("hour_ends", F.explode(keys).alias("rule")).withWatermark("hour_ends", "36500 days")
@@ -73,7 +81,7 @@ def publish_closed_hours(
     finally:
         spark.conf.set(policy, before)
     landed = feed_stream(spark, source, schema=LANDED_FEED_SCHEMA)
-    late = _with_clock(landed).where(_late(open_days)).select(landed.columns)
+    late = _with_clock(landed).where(F.col("clock") > _closes(open_days)).select(landed.columns)
     run_available(late.writeStream.format("parquet").option("path", join(output_root, "late")), join(state_root, "late"), "late_rows")
 
 

@@ -132,3 +132,10 @@ def test_hours_are_published_once_when_they_close(spark):
         assert {str(r.time_hour): (r.txn_count, r.rule_hits) for r in rows} == second | {"2027-01-01 00:00:00": (1, {"r9": 1})}
         late = closed_hours.read_late_rows(spark, f"{run}/out").collect()
         assert sorted(str(r.landed_at) for r in late) == ["2025-03-04 11:00:00.500000", "2025-03-04 11:00:01", "2025-03-20 00:00:00"]
+
+
+def test_a_time_is_parsed_once_or_twice_for_its_hour(spark):
+    rows = _landed(spark, [("2025-03-01 10:15:00", "r1", "2025-03-01 12:00:00")])
+    plan = closed_hours.open_counts(rows)._jdf.queryExecution().optimizedPlan().toString()
+    # Parsing mentions the text twice; one parsing is in the filter and one in the result.
+    assert 0 < plan.count("regexp_replace(") <= 8
