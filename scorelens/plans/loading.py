@@ -61,6 +61,10 @@ OUTPUT_COLUMNS = (
     + ["score_level", "event_month"]
 )
 
+# Purpose of the copies of typed rows. Cleaning reads its input several times and tests every
+# field; on a copy that doesn't split and parse the lines again each time.
+TYPED = "typed-rows"
+
 # Inputs named in warnings; the report has them all.
 NAMED_INPUTS = 20
 
@@ -204,8 +208,9 @@ def load_archives_partitioned(
     directory per archive."""
 
     def write(lines: DataFrame, attempt: Attempt) -> None:
-        rows = clean(delimited.archive_rows(lines), thresholds, order=("member", "line_no"))
-        _write_rows(rows.withColumn(ARCHIVE_KEY, F.col("feed_file")), attempt, [ARCHIVE_KEY, "event_month", "score_level"])
+        with staged_copy(spark, delimited.archive_rows(lines), TYPED) as typed:
+            rows = clean(typed, thresholds, order=("member", "line_no"))
+            _write_rows(rows.withColumn(ARCHIVE_KEY, F.col("feed_file")), attempt, [ARCHIVE_KEY, "event_month", "score_level"])
 
     return _load(spark, landing_root, output_root, inputs, ARCHIVE_KINDS, "partitioned", write)
 
@@ -234,8 +239,9 @@ def load_archives_batched(
     per archive, whose columns are the same for every batch."""
 
     def write(lines: DataFrame, attempt: Attempt) -> None:
-        rows = clean(delimited.archive_rows(lines), thresholds, order=("member", "line_no"), batch_rows=batch_rows)
-        _write_rows(rows.withColumn(ARCHIVE_KEY, F.col("feed_file")), attempt, [ARCHIVE_KEY])
+        with staged_copy(spark, delimited.archive_rows(lines), TYPED) as typed:
+            rows = clean(typed, thresholds, order=("member", "line_no"), batch_rows=batch_rows)
+            _write_rows(rows.withColumn(ARCHIVE_KEY, F.col("feed_file")), attempt, [ARCHIVE_KEY])
 
     return _load(spark, landing_root, output_root, inputs, ARCHIVE_KINDS, "batched", write)
 
@@ -270,8 +276,9 @@ def load_archives_to_table(
     """
 
     def write(lines: DataFrame, attempt: Attempt) -> None:
-        rows = clean(delimited.archive_rows(lines), thresholds, scope=("feed_file", "member"))
-        _write_rows(rows.withColumn(TABLE_KEY, _table_name("feed_file")), attempt, [TABLE_KEY])
+        with staged_copy(spark, delimited.archive_rows(lines), TYPED) as typed:
+            rows = clean(typed, thresholds, scope=("feed_file", "member"))
+            _write_rows(rows.withColumn(TABLE_KEY, _table_name("feed_file")), attempt, [TABLE_KEY])
 
     report = _load(spark, landing_root, output_root, inputs, ARCHIVE_KINDS, "table", write)
     _register_tables(spark, output_root)
@@ -335,8 +342,9 @@ def convert_archives_to_store(
     blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in text if c not in STORE_ORDER}
 
     def write(lines: DataFrame, attempt: Attempt) -> None:
-        rows = store_rows(delimited.archive_rows(lines), thresholds).withColumn(ARCHIVE_KEY, F.col("feed_file"))
-        _write_rows(rows, attempt, [ARCHIVE_KEY], STORE_ORDER, **{"parquet.block.size": str(row_group_bytes)}, **blooms)
+        with staged_copy(spark, delimited.archive_rows(lines), TYPED) as typed:
+            rows = store_rows(typed, thresholds).withColumn(ARCHIVE_KEY, F.col("feed_file"))
+            _write_rows(rows, attempt, [ARCHIVE_KEY], STORE_ORDER, **{"parquet.block.size": str(row_group_bytes)}, **blooms)
         stored = attempt.read(ROWS, f"{_output_schema(STORE_DOUBLES)}, {ARCHIVE_KEY} string")
         widest = [F.max(F.char_length(c)).alias(c) for c in [*text, "score_level"]]
         attempt.write(stored.groupBy(ARCHIVE_KEY).agg(*widest), WIDTHS)
@@ -382,8 +390,9 @@ def load_with_quarantine(
         attempt.write(delimited.bad_lines(lines).hint("rebalance"), QUARANTINE)
         # Plain files have no member; the fill joins on it, so it is '' meanwhile.
         fitting = delimited.fitting_rows(lines).withColumn("member", F.coalesce("member", F.lit("")))
-        rows = clean(fitting, thresholds, scope=("feed_file", "member")).withColumn("member", F.nullif("member", F.lit("")))
-        _write_rows(rows.withColumn(FILE_KEY, F.col("feed_file")), attempt, [FILE_KEY])
+        with staged_copy(spark, fitting, TYPED) as typed:
+            rows = clean(typed, thresholds, scope=("feed_file", "member")).withColumn("member", F.nullif("member", F.lit("")))
+            _write_rows(rows.withColumn(FILE_KEY, F.col("feed_file")), attempt, [FILE_KEY])
 
         def count(found: DataFrame, name: str) -> DataFrame:
             counted = found.groupBy("feed_file", "member").agg(F.count("*").alias("n"))

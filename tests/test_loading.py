@@ -322,3 +322,23 @@ def test_more_landing_days_need_no_more_jobs(spark):
         assert few and jobs(9) <= few + 5
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def _row_plans(monkeypatch):
+    """The plans of the rows that loads write from now on."""
+    plans = []
+
+    def write(self, rows, table, *args, _write=Attempt.write, **options):
+        if table == loading.ROWS:
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        _write(self, rows, table, *args, **options)
+
+    monkeypatch.setattr(Attempt, "write", write)
+    return plans
+
+
+def test_archive_lines_are_split_before_cleaning(spark, landing, monkeypatch):
+    plans = _row_plans(monkeypatch)
+    for load in (loading.load_archives_batched, loading.load_archives_partitioned):
+        load(spark, landing, tempfile.mkdtemp(prefix="out-"))
+    assert len(plans) == 2 and not any("split(" in p for p in plans)
