@@ -180,8 +180,9 @@ def load_files_to_parquet(
     """Clean every plain delivered file (fill per file) into one output per file."""
 
     def write(lines: DataFrame, attempt: Attempt) -> None:
-        rows = clean(delimited.plain_file_rows(lines), thresholds)
-        _write_rows(rows.withColumn(FILE_KEY, F.col("feed_file")), attempt, [FILE_KEY])
+        with staged_copy(spark, delimited.plain_file_rows(lines), TYPED) as typed:
+            rows = clean(typed, thresholds)
+            _write_rows(rows.withColumn(FILE_KEY, F.col("feed_file")), attempt, [FILE_KEY])
 
     return _load(spark, landing_root, output_root, inputs, PLAIN_KINDS, "file", write)
 

@@ -342,3 +342,10 @@ def test_archive_lines_are_split_before_cleaning(spark, landing, monkeypatch):
     for load in (loading.load_archives_batched, loading.load_archives_partitioned):
         load(spark, landing, tempfile.mkdtemp(prefix="out-"))
     assert len(plans) == 2 and not any("split(" in p for p in plans)
+
+
+def test_lines_of_plain_files_are_split_before_cleaning(spark, landing, monkeypatch):
+    plans, out = _row_plans(monkeypatch), tempfile.mkdtemp(prefix="out-")
+    loading.load_files_to_parquet(spark, landing, out)
+    assert len(plans) == 1 and "split(" not in plans[0]
+    assert loading.union_outputs(spark, loading.output_folders(spark, out, loading.FILE_KEY)).count() == 4
