@@ -43,9 +43,10 @@ def clean_batch(batch: DataFrame, carry: DataFrame | None, thresholds=LOAD_THRES
     return add_band_and_month(parsed, thresholds)
 
 
-def _batch_carry(cleaned: DataFrame) -> DataFrame:
-    """Per file, the time of the latest line in this batch that has one."""
-    timed = cleaned.where(F.col("EVENT_TIME").isNotNull())
+def _batch_carry(batch: DataFrame) -> DataFrame:
+    """Per file, the time of the latest line in this batch that has one of its own. Files
+    without any keep what earlier batches have recorded."""
+    timed = fill_and_parse(batch.select("feed_file", "line_no", "EVENT_TIME")).where(F.col("EVENT_TIME").isNotNull())
     return timed.groupBy("feed_file").agg(F.max_by("EVENT_TIME", "line_no").alias("last_time"))
 
 
@@ -60,14 +61,9 @@ def append_cleaned(
     carried = RunningTable(spark, join(state_root, "carry"), ["feed_file"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_batch(batch, carried.read(before=batch_id), thresholds).persist()
-        try:
-            _overwrite(
-                cleaned.withColumn(BATCH_KEY, F.lit(batch_id)), output_root, ["event_month", "score_level", BATCH_KEY]
-            )
-            carried.merge(_batch_carry(cleaned), batch_id)
-        finally:
-            cleaned.unpersist()
+        cleaned = clean_batch(batch, carried.read(before=batch_id), thresholds)
+        _overwrite(cleaned.withColumn(BATCH_KEY, F.lit(batch_id)), output_root, ["event_month", "score_level", BATCH_KEY])
+        carried.merge(_batch_carry(batch), batch_id)
 
     writer = feed_stream(spark, source).writeStream.foreachBatch(process)
     run_available(writer, join(state_root, "checkpoint"), "clean_append")

@@ -139,3 +139,17 @@ def test_a_time_is_parsed_once_or_twice_for_its_hour(spark):
     plan = closed_hours.open_counts(rows)._jdf.queryExecution().optimizedPlan().toString()
     # Parsing mentions the text twice; one parsing is in the filter and one in the result.
     assert 0 < plan.count("regexp_replace(") <= 8
+
+
+def test_clean_append_carries_times_past_batches_without_any_and_keeps_no_batch_in_memory(spark, monkeypatch):
+    def persist(self, *args):
+        raise AssertionError("a batch may be larger than memory")
+
+    run = tempfile.mkdtemp(prefix="stream-")
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    for line, text in enumerate(["2025-03-01 10:15:00", None, "n/a"], 1):
+        row = ("a.tsv", line, 1, "A", 1, "True", text, "s", 1, "s", 1, "s", "r1", None)
+        spark.createDataFrame([row], TXN_FEED_SCHEMA).write.parquet(f"{run}/src/{line}")
+        clean_append.append_cleaned(spark, f"{run}/src", f"{run}/out", f"{run}/state")
+    times = {r.line_no: str(r.EVENT_TIME) for r in clean_append.read_appended(spark, f"{run}/out").collect()}
+    assert times == dict.fromkeys([1, 2, 3], "2025-03-01 10:15:00")
